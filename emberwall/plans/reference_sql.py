@@ -1,0 +1,8 @@
+"""DuckDB statements that compute some jobs' results straight from the raw tables.
+
+They re-derive the same rules without Spark (one regular expression per
+field instead of the parsed map), so agreement between the two is a test of
+the Spark jobs. Tables are referenced by name as views.
+"""
+
+ALL: dict[str, str] = {}
