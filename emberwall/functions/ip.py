@@ -95,55 +95,57 @@ def add_ip_keys(df, columns: dict[str, str]):
         v4_tail = F.regexp_extract(low, tail_re, 2)
         is6 = txt.contains(":") & txt.rlike("^[0-9A-Fa-f:.]+$")
         stage += [
-            F.coalesce(txt.rlike(IPV4_PATTERN), F.lit(False)).alias(f"__{p}_is4"),
-            F.coalesce(is6, F.lit(False)).alias(f"__{p}_is6"),
-            F.when(is6, low).alias(f"__{p}_low"),
-            F.when(is6, v4_tail).alias(f"__{p}_v4t"),
+            F.coalesce(txt.rlike(IPV4_PATTERN), F.lit(False)).alias(f"__ipk_{p}_is4"),
+            F.coalesce(is6, F.lit(False)).alias(f"__ipk_{p}_is6"),
+            F.when(is6, low).alias(f"__ipk_{p}_low"),
+            F.when(is6, v4_tail).alias(f"__ipk_{p}_v4t"),
         ]
     df = df.select("*", *stage)
     stage = []
     for p in columns:
-        low, v4t = F.col(f"__{p}_low"), F.col(f"__{p}_v4t")
+        low, v4t = F.col(f"__ipk_{p}_low"), F.col(f"__ipk_{p}_v4t")
         v4_hex = _ipv4_hex(v4t)
         s2 = F.when(
             v4t != "",
             F.concat(F.regexp_extract(low, tail_re, 1), F.substring(v4_hex, 1, 4), F.lit(":"), F.substring(v4_hex, 5, 4)),
         ).otherwise(low)
         stage += [
-            F.split(s2, "::", -1).alias(f"__{p}_halves"),
-            ((v4t == "") | v4t.rlike(IPV4_PATTERN)).alias(f"__{p}_v4ok"),
+            F.split(s2, "::", -1).alias(f"__ipk_{p}_halves"),
+            ((v4t == "") | v4t.rlike(IPV4_PATTERN)).alias(f"__ipk_{p}_v4ok"),
         ]
     df = df.select("*", *stage)
     stage = []
     empty = F.array().cast("array<string>")
     for p in columns:
-        halves = F.col(f"__{p}_halves")
+        halves = F.col(f"__ipk_{p}_halves")
         head = halves.getItem(0)
         tail = F.when(F.size(halves) == 2, halves.getItem(1))
         stage += [
-            F.when(head == "", empty).otherwise(F.split(head, ":", -1)).alias(f"__{p}_hg"),
-            F.when(tail.isNull() | (tail == ""), empty).otherwise(F.split(tail, ":", -1)).alias(f"__{p}_tg"),
+            F.when(head == "", empty).otherwise(F.split(head, ":", -1)).alias(f"__ipk_{p}_hg"),
+            F.when(tail.isNull() | (tail == ""), empty).otherwise(F.split(tail, ":", -1)).alias(f"__ipk_{p}_tg"),
         ]
     df = df.select("*", *stage)
     stage = []
     for p, c in columns.items():
-        hg, tg, halves = F.col(f"__{p}_hg"), F.col(f"__{p}_tg"), F.col(f"__{p}_halves")
+        hg, tg, halves = F.col(f"__ipk_{p}_hg"), F.col(f"__ipk_{p}_tg"), F.col(f"__ipk_{p}_halves")
         n = F.size(hg) + F.size(tg)
         groups_ok = F.forall(F.concat(hg, tg), lambda g: g.rlike("^[0-9a-f]{1,4}$"))
         count_ok = F.when(F.size(halves) == 2, n <= 7).when(F.size(halves) == 1, n == 8).otherwise(F.lit(False))
-        v6_ok = F.col(f"__{p}_is6") & F.col(f"__{p}_v4ok") & (F.size(halves) <= 2) & count_ok & groups_ok
+        v6_ok = F.col(f"__ipk_{p}_is6") & F.col(f"__ipk_{p}_v4ok") & (F.size(halves) <= 2) & count_ok & groups_ok
 
         def pad(groups):
             return F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), "")
 
         v6_hex = F.concat(pad(hg), F.repeat(F.lit("0000"), F.greatest(F.lit(0), 8 - n)), pad(tg))
-        is4 = F.col(f"__{p}_is4")
+        is4 = F.col(f"__ipk_{p}_is4")
         stage += [
             F.when(is4, F.lit(4)).when(v6_ok, F.lit(6)).alias(f"{p}_fam"),
             F.when(is4, _ipv4_hex(F.col(c))).when(v6_ok, v6_hex).alias(f"{p}_hex"),
         ]
-    df = df.select("*", *stage)
-    return df.drop(*[x for x in df.columns if x.startswith("__")])
+    # the keys leave through a one-row generator so that predicates on them are
+    # not rewritten into the whole expansion above (see operators.fortigate.boundary)
+    df = df.select("*", F.inline(F.array(F.struct(*stage))))
+    return df.drop(*[x for x in df.columns if x.startswith("__ipk_")])
 
 
 def ip_family(c) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emberwall.functions import ip as ipf
 from emberwall.functions.flow import add_or_null, rule_id_name, seconds_to_ns
-from emberwall.functions.kv import get, space_kv, to_long
+from emberwall.functions.kv import entries_to_map, get, space_kv_entries, to_long
 from emberwall.functions.syslog import envelope_columns
 from emberwall.functions.times import epoch_ms_prefix, local_time_to_utc, tz_defaulted
 
@@ -22,11 +22,24 @@ ROUTES = ["traffic", "utm", "event"]
 UNMATCHED = "_unmatched"
 
 
+def boundary(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
+    """Add columns behind an optimisation boundary.
+
+    The columns come out of a one-row generator, so predicates that use them
+    stay above it: an expensive parse is computed once per row instead of being
+    cloned into every pushed-down filter (which also keeps plans small).
+    """
+    packed = F.struct(*[c.alias(n) for n, c in cols.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def parse_fortigate(raw: DataFrame) -> DataFrame:
     """Add envelope columns and the vendor field map to a (raw, received_at, ...) frame."""
     env = envelope_columns(F.col("raw"), F.col("received_at"))
-    staged = raw.select("*", *[c.alias(name) for name, c in env.items()])
-    return staged.select("*", space_kv(F.col("message")).alias("fields"))
+    staged = boundary(raw, env)
+    staged = boundary(staged, {"__pairs": space_kv_entries(F.col("message"))})
+    return staged.select(*[c for c in staged.columns if c != "__pairs"],
+                         entries_to_map(F.col("__pairs")).alias("fields"))
 
 
 def _f(key: str) -> Column:

@@ -18,8 +18,19 @@ def table_path(table_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """One Parquet table of the folder, by name."""
-    return spark.read.parquet(table_path(table_dir, name))
+    """One Parquet table of the folder, by name.
+
+    Raw log tables stored as a few large row groups would give fewer scan
+    tasks than the cluster has cores; those are spread round-robin once so the
+    per-line parsing runs on every core. Large inputs already have more splits
+    than cores and are read as they are.
+    """
+    df = spark.read.parquet(table_path(table_dir, name))
+    if name in LOG_TABLES:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:
