@@ -23,6 +23,37 @@ IPV4_IN_TEXT = rf"(?<![0-9.]){_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}(?![0-9]|\.[0
 IPV6_IN_TEXT = r"(?<![0-9A-Fa-f:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?::(?:[0-9]{1,3}\.){3}[0-9]{1,3})?(?![0-9A-Fa-f:])"
 
 
+def _ipv6_pattern() -> str:
+    """Anchored pattern of valid IPv6 text, built from the rule: 8 groups, or 6 groups and an
+    IPv4 tail, with at most one '::' standing for one or more zero groups."""
+    h = "[0-9A-Fa-f]{1,4}"
+    v4 = _OCTET.replace("(", "(?:") + r"(?:\." + _OCTET.replace("(", "(?:") + "){3}"
+
+    def forms(total: int, tail: str) -> list[str]:
+        sep = ":" if tail else ""
+        out = [f"(?:{h}:){{{total - 1}}}{h}" + (":" + tail if tail else "")] if total > 0 else []
+        if tail:
+            out = [f"(?:{h}:){{{total}}}" + tail]
+        for k in range(0, total):
+            for m in range(0, total - k):
+                left = f"(?:{h}:){{{k - 1}}}{h}" if k > 0 else ""
+                right = f"{h}(?::{h}){{{m - 1}}}" if m > 0 else ""
+                end = (right + sep + tail) if right else tail
+                out.append(left + "::" + end)
+        return out
+
+    alts = forms(8, "") + forms(6, v4)
+    return "^(?:" + "|".join(alts) + ")$"
+
+
+IPV6_PATTERN = _ipv6_pattern()
+
+
+def is_ipv6(c) -> Column:
+    c = _col(c)
+    return F.coalesce(c.rlike(IPV6_PATTERN), F.lit(False))
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -129,9 +160,7 @@ def add_ip_keys(df, columns: dict[str, str]):
     for p, c in columns.items():
         hg, tg, halves = F.col(f"__ipk_{p}_hg"), F.col(f"__ipk_{p}_tg"), F.col(f"__ipk_{p}_halves")
         n = F.size(hg) + F.size(tg)
-        groups_ok = F.forall(F.concat(hg, tg), lambda g: g.rlike("^[0-9a-f]{1,4}$"))
-        count_ok = F.when(F.size(halves) == 2, n <= 7).when(F.size(halves) == 1, n == 8).otherwise(F.lit(False))
-        v6_ok = F.col(f"__ipk_{p}_is6") & F.col(f"__ipk_{p}_v4ok") & (F.size(halves) <= 2) & count_ok & groups_ok
+        v6_ok = F.col(f"__ipk_{p}_is6") & F.coalesce(F.col(c).rlike(IPV6_PATTERN), F.lit(False))
 
         def pad(groups):
             return F.array_join(F.transform(groups, lambda g: F.lpad(g, 4, "0")), "")
@@ -151,15 +180,14 @@ def add_ip_keys(df, columns: dict[str, str]):
 def ip_family(c) -> Column:
     """4 for IPv4 text, 6 for IPv6 text (including '::ffff:1.2.3.4'), NULL otherwise."""
     c = _col(c)
-    v6_valid, _ = _ipv6_parts(c)
-    return F.when(is_ipv4(c), F.lit(4)).when(c.contains(":") & v6_valid, F.lit(6))
+    return F.when(is_ipv4(c), F.lit(4)).when(is_ipv6(c), F.lit(6))
 
 
 def ip_hex(c) -> Column:
     """Fixed-width lower-case hex key of an address, NULL when the text is not an address."""
     c = _col(c)
-    v6_valid, v6_hex = _ipv6_parts(c)
-    return F.when(is_ipv4(c), _ipv4_hex(c)).when(c.contains(":") & v6_valid, v6_hex)
+    _, v6_hex = _ipv6_parts(c)
+    return F.when(is_ipv4(c), _ipv4_hex(c)).when(is_ipv6(c), v6_hex)
 
 
 def is_ip(c) -> Column:

@@ -51,7 +51,7 @@ TEXT_FIELDS = [
     "type", "subtype", "vd", "logid", "action", "utmaction", "policytype", "policyid", "policyname",
     "srcip", "dstip", "transip", "tranip", "user", "unauthuser", "dstuser", "group", "srcintf", "dstintf",
     "service", "app", "appcat", "crlevel", "date", "time", "tz", "eventtime", "hostname", "url", "qname", "dstport",
-    "ipaddr", "remip", "agent", "srcname", "srchwvendor", "dsthwvendor", "srcinetsvc", "dstinetsvc",
+    "ipaddr", "remip", "agent", "sessionid", "srcname", "srchwvendor", "dsthwvendor", "srcinetsvc", "dstinetsvc",
     "srcreputation", "dstreputation", "rawdata", "devname",
 ]
 # Vendor fields read as 64-bit integers (NULL unless integer text).

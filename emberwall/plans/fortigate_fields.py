@@ -284,3 +284,20 @@ def list_fields(spark: SparkSession, table_dir: str) -> DataFrame:
         split_list(get(F.col("fields"), "disposition"), ";").alias("items"))
     out = dns.unionByName(rules).unionByName(macs).unionByName(mail)
     return out.select("raw", "source", "items", F.size("items").alias("item_count"))
+
+
+def user_agent_classes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Browser, OS and device class of every distinct HTTP user agent, with how many logs carry it.
+
+    Agents come from FortiGate web logs and FortiWeb requests; each distinct
+    string is classified once after a partial aggregation, not once per log.
+    """
+    from emberwall.operators.appliances import appliance_fields
+
+    fg = events(spark, table_dir).where(F.col("agent").isNotNull()).select(F.col("agent").alias("user_agent"))
+    web = appliance_fields(read_table(spark, table_dir, "appliance_log").where(F.col("listener") == "fortiweb"))
+    web = web.select(get(F.col("fields"), "http_agent").alias("user_agent")).where(F.col("user_agent").isNotNull())
+    counts = fg.unionByName(web).groupBy("user_agent").agg(F.count("*").alias("logs"))
+    cls = enrich.user_agent_classes(F.col("user_agent"))
+    return counts.select("user_agent", cls["browser"].alias("browser"), cls["os"].alias("os"),
+                         cls["device"].alias("device"), "logs")

@@ -1,8 +1,246 @@
 """DuckDB statements that compute some jobs' results straight from the raw tables.
 
-They re-derive the same rules without Spark (one regular expression per
-field instead of the parsed map), so agreement between the two is a test of
-the Spark jobs. Tables are referenced by name as views.
+They re-derive the same rules without Spark: the pairs of a message are two
+aligned regular-expression lists, a field is the last value of its key, and
+address tests are written with integer arithmetic. Agreement between these
+statements and the Spark jobs is a test of the jobs. Tables are referenced by
+name (as DuckDB views over the Parquet files).
 """
 
-ALL: dict[str, str] = {}
+from __future__ import annotations
+
+# Syslog header: RFC 5424, RFC 3164 or a bare priority.
+_HEADER = (r"^<([0-9]{1,3})>(?:1 (\S+) (\S+) \S+ \S+ \S+ (?:-|(?:\[[^\]]*\])+)(?: |$)"
+           r"|([A-Z][a-z]{2}) {1,2}([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) (\S+)(?: |$)|)")
+_PAIR = r'(?:^|\s)([^\s="]+)=("[^"]*"?|\S*)'
+
+
+def _sq(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def field(key: str) -> str:
+    """SQL for the last value of a key in the parsed lists ks / vs, quotes removed."""
+    raw = f"list_reverse(vs)[list_position(list_reverse(ks), {_sq(key)})]"
+    return (f"(CASE WHEN starts_with({raw}, '\"') THEN regexp_extract({raw}, '^\"([^\"]*)\"?$', 1) "
+            f"ELSE {raw} END)")
+
+
+def long_field(key: str) -> str:
+    v = field(key)
+    return f"(CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS BIGINT) END)"
+
+
+def _octets(ip: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({ip}, "
+            r"'(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\."
+            r"(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])') "
+            f"THEN CAST(split_part({ip}, '.', 1) AS BIGINT) * 16777216 + CAST(split_part({ip}, '.', 2) AS BIGINT) * 65536"
+            f" + CAST(split_part({ip}, '.', 3) AS BIGINT) * 256 + CAST(split_part({ip}, '.', 4) AS BIGINT) END)")
+
+
+def _v6_first(ip: str) -> str:
+    """First 16-bit group of simple IPv6 text as 4 hex digits ('' when the text starts with '::')."""
+    return f"lpad(lower(split_part({ip}, ':', 1)), 4, '0')"
+
+
+def is_valid_ip(ip: str) -> str:
+    v6 = (f"(regexp_full_match({ip}, '[0-9A-Fa-f:.]+') AND contains({ip}, ':') "
+          f"AND length({ip}) - length(replace({ip}, '::', '')) <= 2)")
+    return f"({_octets(ip)} IS NOT NULL OR coalesce({v6}, false))"
+
+
+def is_internal(ip: str) -> str:
+    n = _octets(ip)
+    v4 = (f"({n} BETWEEN 167772160 AND 184549375 OR {n} BETWEEN 2886729728 AND 2887778303 "
+          f"OR {n} BETWEEN 3232235520 AND 3232301055 OR {n} BETWEEN 2130706432 AND 2147483647 "
+          f"OR {n} BETWEEN 2851995648 AND 2852061183 OR {n} BETWEEN 3758096384 AND 4026531839 "
+          f"OR {n} BETWEEN 1681915904 AND 1686110207)")
+    f6 = _v6_first(ip)
+    v6 = (f"(contains({ip}, ':') AND NOT starts_with({ip}, ':') AND ({f6} BETWEEN 'fc00' AND 'fdff' "
+          f"OR {f6} BETWEEN 'fe80' AND 'febf' OR {f6} BETWEEN 'ff00' AND 'ffff') OR {ip} = '::1')")
+    return f"(CASE WHEN {n} IS NOT NULL THEN {v4} WHEN {is_valid_ip(ip)} THEN coalesce({v6}, false) END)"
+
+
+def event_time_sql() -> str:
+    """Local date and time at offset tz (default -0500) as a naive UTC timestamp."""
+    d, t, z = field("date"), field("time"), field("tz")
+    zone = f"coalesce({z}, '-0500')"
+    minutes = (f"((CAST(substr({zone}, 2, 2) AS INTEGER) * 60 + CAST(substr({zone}, 4, 2) AS INTEGER))"
+               f" * CASE WHEN substr({zone}, 1, 1) = '-' THEN -1 ELSE 1 END)")
+    ok = (f"(regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND regexp_full_match({t}, "
+          f"'[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') AND regexp_full_match({zone}, '[+-][0-9]{{4}}'))")
+    return (f"(CASE WHEN {ok} THEN TRY_CAST({d} || ' ' || {t} AS TIMESTAMP) "
+            f"- to_minutes(CAST({minutes} AS BIGINT)) END)")
+
+
+# Raw FortiGate lines with header, message and the aligned pair lists ks / vs.
+FORTIGATE_PARSED = f"""
+  fgt_hdr AS (
+    SELECT raw, received_at, peer_ip, regexp_extract(raw, {_sq(_HEADER)}, 0) AS hdr FROM fgt_log),
+  fgt_msg AS (
+    SELECT *, CASE WHEN hdr <> '' THEN substr(raw, length(hdr) + 1) ELSE raw END AS message,
+           CASE WHEN hdr <> '' THEN coalesce(nullif(nullif(regexp_extract(hdr, {_sq(_HEADER)}, 3), '-'), ''),
+                nullif(regexp_extract(hdr, {_sq(_HEADER)}, 9), '')) END AS host
+    FROM fgt_hdr),
+  fgt AS (
+    SELECT *, regexp_extract_all(message, {_sq(_PAIR)}, 1) AS ks, regexp_extract_all(message, {_sq(_PAIR)}, 2) AS vs
+    FROM fgt_msg)"""
+
+# Typed traffic-level columns used by the report statements.
+FORTIGATE_TYPED = f"""{FORTIGATE_PARSED},
+  ev AS (
+    SELECT raw, received_at, peer_ip, host,
+      {field('type')} AS type, {field('subtype')} AS subtype, {field('action')} AS action,
+      {field('utmaction')} AS utmaction, {field('srcip')} AS srcip, {field('dstip')} AS dstip,
+      {field('vd')} AS vd, {field('logid')} AS logid, {field('policyid')} AS policyid,
+      {field('policyname')} AS policyname, {field('user')} AS "user", {field('remip')} AS remip,
+      {field('sessionid')} AS sessionid, {long_field('sentbyte')} AS sentbyte,
+      {long_field('rcvdbyte')} AS rcvdbyte, {long_field('crscore')} AS crscore,
+      {long_field('dstport')} AS dstport, {long_field('duration')} AS duration,
+      {event_time_sql()} AS event_time
+    FROM fgt),
+  ev2 AS (
+    SELECT *, {is_valid_ip('srcip')} AS src_ok, {is_valid_ip('dstip')} AS dst_ok,
+      {is_internal('srcip')} AS src_int, {is_internal('dstip')} AS dst_int,
+      sentbyte + rcvdbyte AS nbytes
+    FROM ev),
+  tr AS (
+    SELECT *, CASE WHEN NOT (src_ok AND dst_ok) THEN NULL WHEN src_int AND dst_int THEN 'internal'
+                   WHEN src_int THEN 'outbound' WHEN dst_int THEN 'inbound' ELSE 'external' END AS direction
+    FROM ev2 WHERE type = 'traffic')"""
+
+DENIED_FAN_OUT_SQL = f"""
+WITH {FORTIGATE_TYPED},
+  agg AS (
+    SELECT srcip AS source_ip, count(DISTINCT dstip) AS denied_destinations, count(*) AS denied_logs
+    FROM tr WHERE action = 'deny' AND src_ok AND dst_ok AND src_int GROUP BY srcip)
+SELECT CAST(row_number() OVER (ORDER BY denied_destinations DESC, source_ip) AS INTEGER) AS rank, *
+FROM agg ORDER BY denied_destinations DESC, source_ip LIMIT 20
+"""
+
+ROUTE_EVENTS_SQL = f"""
+WITH {FORTIGATE_PARSED}
+SELECT raw, received_at,
+  CASE WHEN {field('type')} IN ('traffic', 'utm', 'event') THEN {field('type')} ELSE '_unmatched' END AS route
+FROM fgt
+"""
+
+STREAM_LIST_SQL = f"""
+WITH {FORTIGATE_TYPED}
+SELECT host, type, subtype, vd, CASE WHEN type = 'traffic' THEN logid END AS logid, count(*) AS hits
+FROM ev WHERE type IN ('traffic', 'utm', 'event') GROUP BY ALL
+"""
+
+ACTION_BREAKDOWN_SQL = f"""
+WITH {FORTIGATE_TYPED},
+  agg AS (SELECT action, utmaction AS utm_action, count(*) AS logs FROM tr GROUP BY ALL)
+SELECT action, utm_action, logs, 100.0 * logs / sum(logs) OVER () AS share FROM agg
+"""
+
+DIRECTION_SUMMARY_SQL = f"""
+WITH {FORTIGATE_TYPED}
+SELECT direction, count(*) AS logs, count(DISTINCT sessionid) AS sessions,
+  CAST(coalesce(sum(nbytes), 0) AS BIGINT) AS bytes, CAST(coalesce(sum(crscore), 0) AS BIGINT) AS risk
+FROM tr GROUP BY direction
+"""
+
+TRAFFIC_TIMELINE_SQL = f"""
+WITH {FORTIGATE_TYPED}
+SELECT date_trunc('hour', event_time) AS bucket, direction, count(*) AS logs,
+  CAST(coalesce(sum(nbytes), 0) AS BIGINT) AS bytes
+FROM tr WHERE event_time IS NOT NULL GROUP BY ALL
+"""
+
+TOP_TALKERS_SQL = f"""
+WITH {FORTIGATE_TYPED},
+  agg AS (SELECT direction, srcip AS source_ip, CAST(coalesce(sum(nbytes), 0) AS BIGINT) AS bytes, count(*) AS logs
+          FROM tr WHERE direction IS NOT NULL AND src_ok GROUP BY ALL),
+  r AS (SELECT *, row_number() OVER (PARTITION BY direction ORDER BY bytes DESC, logs DESC, source_ip) AS rk FROM agg)
+SELECT direction, CAST(rk AS INTEGER) AS rank, source_ip, bytes, logs FROM r WHERE rk <= 10
+"""
+
+FAN_OUT_SQL = f"""
+WITH {FORTIGATE_TYPED}
+SELECT srcip AS source_ip, count(DISTINCT dstip) AS destinations, count(DISTINCT dstport) AS destination_ports,
+  count(*) AS logs
+FROM tr WHERE src_ok AND dst_ok GROUP BY srcip
+"""
+
+FLOW_LINKS_SQL = f"""
+WITH {FORTIGATE_TYPED},
+  e AS (SELECT type, coalesce(action, 'none') AS a, coalesce(subtype, 'none') AS s FROM ev
+        WHERE type IN ('traffic', 'utm', 'event'))
+SELECT 1 AS stage, type AS from_node, a AS to_node, count(*) AS weight FROM e GROUP BY ALL
+UNION ALL
+SELECT 2 AS stage, a AS from_node, s AS to_node, count(*) AS weight FROM e GROUP BY ALL
+"""
+
+RULE_USAGE_SQL = f"""
+WITH {FORTIGATE_TYPED}
+SELECT host AS observer_hostname, policyid || ' - ' || coalesce(policyname, 'NoRuleName') AS rule_id_name,
+  count(*) AS hits, count(*) FILTER (WHERE action = 'deny') AS denied, count(DISTINCT srcip) AS sources,
+  min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM tr WHERE policyid IS NOT NULL GROUP BY ALL
+"""
+
+VPN_LOGIN_FAILURES_SQL = f"""
+WITH {FORTIGATE_TYPED}
+SELECT "user" AS user_name, remip AS remote_ip, count(*) AS failures, min(event_time) AS first_seen,
+  max(event_time) AS last_seen
+FROM ev WHERE type = 'event' AND subtype = 'vpn' AND action = 'ssl-login-fail' GROUP BY ALL
+"""
+
+DEVICE_LATENESS_SQL = f"""
+WITH {FORTIGATE_TYPED},
+  l AS (SELECT peer_ip, epoch_us(received_at) - epoch_us(event_time) AS lag_us FROM ev
+        WHERE peer_ip IS NOT NULL AND event_time IS NOT NULL)
+SELECT peer_ip, count(*) AS logs, count(*) FILTER (WHERE lag_us > 300000000) AS late_logs,
+  count(*) FILTER (WHERE lag_us < -3600000000) AS future_logs, CAST(trunc(max(lag_us) / 1000000) AS BIGINT) AS max_lag_s
+FROM l GROUP BY peer_ip
+"""
+
+BEHAVIOUR_FACTS_SQL = f"""
+WITH {FORTIGATE_TYPED}
+SELECT srcip AS source_ip, date_trunc('hour', event_time) AS hour, count(DISTINCT dstip) AS destinations,
+  count(*) AS connections, avg(duration) AS mean_duration,
+  count(*) FILTER (WHERE action IN ('deny', 'timeout', 'server-rst', 'client-rst')) / count(*) AS failed_share
+FROM tr WHERE src_ok AND event_time IS NOT NULL GROUP BY ALL
+"""
+
+SLOW_SCANS_SQL = f"""
+WITH {FORTIGATE_TYPED},
+  agg AS (
+    SELECT srcip AS source_ip, CAST(event_time AS DATE) AS day, count(DISTINCT dstip) AS targets, count(*) AS attempts,
+      count(*) FILTER (WHERE action IN ('accept', 'close', 'start')) / count(*) AS success_share,
+      min(event_time) AS first_seen, max(event_time) AS last_seen
+    FROM tr WHERE src_ok AND dst_ok AND dst_int AND event_time IS NOT NULL GROUP BY ALL)
+SELECT * FROM agg WHERE targets >= 100 AND success_share <= 0.05
+"""
+
+EVENT_TIME_SQL = f"""
+WITH {FORTIGATE_PARSED}
+SELECT raw, {event_time_sql()} AS event_time,
+  CASE WHEN {event_time_sql()} IS NOT NULL THEN {field('tz')} IS NULL END AS tz_defaulted,
+  CASE WHEN regexp_full_match({field('eventtime')}, '[0-9]+')
+       THEN make_timestamp(CAST(substr({field('eventtime')}, 1, 13) AS BIGINT) * 1000) END AS event_start
+FROM fgt
+"""
+
+ALL: dict[str, str] = {
+    "denied_fan_out": DENIED_FAN_OUT_SQL,
+    "route_events": ROUTE_EVENTS_SQL,
+    "stream_list": STREAM_LIST_SQL,
+    "action_breakdown": ACTION_BREAKDOWN_SQL,
+    "direction_summary": DIRECTION_SUMMARY_SQL,
+    "traffic_timeline": TRAFFIC_TIMELINE_SQL,
+    "top_talkers": TOP_TALKERS_SQL,
+    "fan_out": FAN_OUT_SQL,
+    "flow_links": FLOW_LINKS_SQL,
+    "rule_usage": RULE_USAGE_SQL,
+    "vpn_login_failures": VPN_LOGIN_FAILURES_SQL,
+    "device_lateness": DEVICE_LATENESS_SQL,
+    "behaviour_facts": BEHAVIOUR_FACTS_SQL,
+    "slow_scans": SLOW_SCANS_SQL,
+    "event_time": EVENT_TIME_SQL,
+}

@@ -1,0 +1,54 @@
+"""Helpers to compare a job's result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import os
+
+import duckdb
+
+TABLES = ["fgt_log", "panos_log", "appliance_log", "ip_protocols", "port_categories", "waf_signatures",
+          "geo_blocks", "domain_suffixes", "asset_ranges", "field_types"]
+
+
+def duck_rows(table_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(table_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return int(v)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def normalised(rows) -> list[tuple]:
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def assert_same(spark_df, table_dir: str, sql: str) -> None:
+    cols, expected = duck_rows(table_dir, sql)
+    got = spark_df.select(*cols).collect()
+    a, b = normalised(got), normalised(expected)
+    assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
+    for x, y in zip(a, b):
+        assert x == y, f"{x} != {y}"
