@@ -58,6 +58,28 @@ def space_kv_entries(body: Column) -> Column:
     )
 
 
+def _json_text(c: Column) -> Column:
+    return F.replace(F.replace(c, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+
+
+def entries_json(entries: Column) -> Column:
+    """The (k, v) entries as the text of one JSON object (a repeated key appears twice, the last wins)."""
+    frags = F.transform(entries, lambda e: F.concat(F.lit('"'), _json_text(e.getField("k")), F.lit('":"'),
+                                                     _json_text(e.getField("v")), F.lit('"')))
+    return F.concat(F.lit("{"), F.array_join(frags, ","), F.lit("}"))
+
+
+def fields_struct(entries: Column, names: list[str]) -> Column:
+    """STRUCT of the named keys' last values, read in one pass.
+
+    Reading dozens of keys one map lookup at a time scans the map once per key;
+    the JSON reader fills every named slot in a single pass over the pairs
+    (a later duplicate overwrites an earlier one; names are case-sensitive).
+    """
+    schema = ", ".join(f"`{n}` STRING" for n in names)
+    return F.from_json(entries_json(entries), schema, {"allowUnquotedControlChars": "true", "mode": "PERMISSIVE"})
+
+
 def space_kv(body: Column) -> Column:
     """MAP of space-separated key=value pairs (FortiGate and similar)."""
     return entries_to_map(space_kv_entries(body))

@@ -48,7 +48,7 @@ def event_classes(ev: DataFrame) -> DataFrame:
     return ev.select(
         "*",
         F.when(t.isin("traffic", "utm"),
-               F.when(F.col("fields").getItem("crscore").isNotNull(), F.lit("alert")).otherwise(F.lit("event"))).alias("kind"),
+               F.when(F.col("crscore").isNotNull(), F.lit("alert")).otherwise(F.lit("event"))).alias("kind"),
         F.when(t == "traffic", F.lit("network")).when(t == "utm", _case_map(F.col("subtype"), UTM_CATEGORY)).alias("category"),
         F.when(t == "traffic", traffic_types).when(t == "utm", utm_types).alias("types"),
     )

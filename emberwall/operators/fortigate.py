@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from emberwall.functions import ip as ipf
 from emberwall.functions.flow import add_or_null, rule_id_name, seconds_to_ns
-from emberwall.functions.kv import entries_to_map, get, space_kv_entries, to_long
+from emberwall.functions.kv import entries_to_map, fields_struct, space_kv_entries, to_long
 from emberwall.functions.syslog import envelope_columns
 from emberwall.functions.times import epoch_ms_prefix, local_time_to_utc, tz_defaulted
 
@@ -38,12 +38,13 @@ def parse_fortigate(raw: DataFrame) -> DataFrame:
     env = envelope_columns(F.col("raw"), F.col("received_at"))
     staged = boundary(raw, env)
     staged = boundary(staged, {"__pairs": space_kv_entries(F.col("message"))})
-    return staged.select(*[c for c in staged.columns if c != "__pairs"],
-                         entries_to_map(F.col("__pairs")).alias("fields"))
+    pairs = F.col("__pairs")
+    out = boundary(staged, {"fields": entries_to_map(pairs), "hot": fields_struct(pairs, HOT_FIELDS)})
+    return out.drop("__pairs")
 
 
 def _f(key: str) -> Column:
-    return get(F.col("fields"), key)
+    return F.col("hot").getField(key)
 
 
 # Vendor fields promoted to top-level text columns (NULL when absent).
@@ -51,7 +52,7 @@ TEXT_FIELDS = [
     "type", "subtype", "vd", "logid", "action", "utmaction", "policytype", "policyid", "policyname",
     "srcip", "dstip", "transip", "tranip", "user", "unauthuser", "dstuser", "group", "srcintf", "dstintf",
     "service", "app", "appcat", "crlevel", "date", "time", "tz", "eventtime", "hostname", "url", "qname", "dstport",
-    "ipaddr", "remip", "agent", "sessionid", "srcname", "srchwvendor", "dsthwvendor", "srcinetsvc", "dstinetsvc",
+    "ipaddr", "remip", "agent", "sessionid", "crscore", "srcname", "srchwvendor", "dsthwvendor", "srcinetsvc", "dstinetsvc",
     "srcreputation", "dstreputation", "rawdata", "devname",
 ]
 # Vendor fields read as 64-bit integers (NULL unless integer text).
@@ -59,6 +60,10 @@ LONG_FIELDS = [
     "srcport", "dstport", "transport", "tranport", "proto", "sessionid", "sentbyte", "rcvdbyte", "sentpkt",
     "rcvdpkt", "duration", "crscore", "icmptype", "icmpcode",
 ]
+# Alternative key spellings used by some log types.
+ALIAS_FIELDS = ["src", "dst", "src_port", "dst_port", "session_id"]
+# Every key read into a typed column, extracted together in one pass.
+HOT_FIELDS = sorted(set(TEXT_FIELDS) | set(LONG_FIELDS) | set(ALIAS_FIELDS))
 
 
 def fortigate_events(raw: DataFrame) -> DataFrame:

@@ -18,26 +18,35 @@ from emberwall.functions.kv import get, split_list, to_long
 from emberwall.functions.times import local_calendar as calendar_cols
 from emberwall.functions.times import local_time_to_utc
 from emberwall.operators import enrich, lookups
-from emberwall.operators.fortigate import fortigate_events, parse_fortigate
+from emberwall.operators.fortigate import fortigate_events
 from emberwall.sources.tables import read_table
 
 _TYPES = ["traffic", "utm", "event"]
 
 
 def events(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Typed FortiGate events of the folder's raw table."""
-    return fortigate_events(read_table(spark, table_dir, "fgt_log"))
+    """Typed FortiGate events of the folder's raw table.
+
+    Parsing runs once per version of the raw table: the typed events are
+    stored partitioned by route (traffic, utm, event, _unmatched) under the
+    shared folder and every job reads them from there, so a filter on the log
+    type prunes whole partitions and other filters reach the Parquet scan.
+    """
+    from emberwall.sources.tables import materialized, table_path
+
+    return materialized(spark, "fortigate_events", table_path(table_dir, "fgt_log"),
+                        lambda: fortigate_events(read_table(spark, table_dir, "fgt_log")), ["route"])
 
 
 def syslog_envelope(spark: SparkSession, table_dir: str) -> DataFrame:
     """Priority, facility, severity, header time, host and message of each line."""
-    df = parse_fortigate(read_table(spark, table_dir, "fgt_log"))
+    df = events(spark, table_dir)
     return df.select("raw", "priority", "facility", "severity", "header_time", "host", "message")
 
 
 def kv_pairs(spark: SparkSession, table_dir: str) -> DataFrame:
     """The quote-aware key=value map of each message (last repeated key wins)."""
-    return parse_fortigate(read_table(spark, table_dir, "fgt_log")).select("raw", "fields")
+    return events(spark, table_dir).select("raw", "fields")
 
 
 def nested_kv(spark: SparkSession, table_dir: str) -> DataFrame:

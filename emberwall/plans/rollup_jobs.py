@@ -51,7 +51,7 @@ def rollup_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
     ev = events(spark, table_dir)
     raw = (rollups.forward_policy_traffic(ev).where(F.col("direction").isNotNull())
            .groupBy(utc_date(F.col("event_time")).alias("day"), "direction")
-           .agg(F.count(F.col("fields").getItem("sessionid")).alias("raw_sessions"),
+           .agg(F.count(F.col("sessionid")).alias("raw_sessions"),
                 F.coalesce(F.sum("network_bytes"), F.lit(0)).cast("long").alias("raw_bytes")))
     roll = (rollups.direction_rollup(ev).groupBy(utc_date(F.col("minute")).alias("day"), "direction")
             .agg(F.sum("sessions").cast("long").alias("rollup_sessions"),
