@@ -89,7 +89,7 @@ def fortigate_events(raw: DataFrame) -> DataFrame:
                                                      "di": "destination_text"})
     t = F.col("type")
     route = F.when(t.isin(*ROUTES), t).otherwise(F.lit(UNMATCHED))
-    dataset = F.when(t.isin(*ROUTES), F.concat(F.lit("fortinet.fortigate."), t, F.lit("."), F.coalesce(F.col("subtype"), F.lit(""))))
+    dataset = F.when(t.isin(*ROUTES), F.concat(F.lit("fortinet.fortigate."), t, F.lit("."), F.col("subtype")))
     src_ok = F.when(F.col("src_fam").isNotNull(), F.col("srcip"))
     dst_ok = F.when(F.col("dst_fam").isNotNull(), F.col("dstip"))
     src_int = ipf.internal_from_key(F.col("src_hex"), F.col("src_fam"))

@@ -108,41 +108,50 @@ def prefix_lengths(parsed_ranges: DataFrame) -> list[tuple[int, int]]:
 
 def longest_prefix_lookup(df: DataFrame, hex_col: str, fam_col: str, ranges: DataFrame,
                           value_cols: list[str], prefix: str, eligible: Column | None = None) -> DataFrame:
-    """Attach value_cols of the longest containing range (NULL on a miss) as prefix + name.
+    """Attach value_cols of the longest containing range (NULL on a miss) as prefix + name."""
+    return longest_prefix_lookups(df, [(hex_col, fam_col, prefix, eligible)], ranges, value_cols)
 
-    One broadcast (size-checked) equi-join per prefix length on the masked
-    network key; the longest length that matches wins via coalesce.
+
+def longest_prefix_lookups(df: DataFrame, targets: list[tuple], ranges: DataFrame,
+                           value_cols: list[str]) -> DataFrame:
+    """Longest-prefix lookups of several address columns against one range table.
+
+    targets holds (hex column, family column, output prefix, eligibility or
+    None). The range table is parsed once and stored as a checkpoint; then,
+    per address and per prefix length present (longest first), one
+    size-checked broadcast equi-join on the masked network key. The first
+    length that hits supplies every value, even a NULL one.
     """
-    parsed = parse_ranges(ranges)
+    from emberwall.sources.tables import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    parsed = parse_ranges(ranges).select("family", "prefix_len", "network", *value_cols).checkpoint()
     lengths = prefix_lengths(parsed)
-    dim_all = parsed.select("family", "prefix_len", "network", *value_cols)
-    dim_all = bounded_broadcast(dim_all)
-    hexkey, fam = F.col(hex_col), F.col(fam_col)
-    if eligible is not None:
-        hexkey = F.when(eligible, hexkey)
-    matched = []
+    dim_all = bounded_broadcast(parsed)
     out = df
-    for i, (family, plen) in enumerate(lengths):
-        tag = f"__lp{i}"
-        key = F.when(fam == family, ipf.mask_hex_literal(hexkey, family, plen))
-        dim = dim_all.where((F.col("family") == family) & (F.col("prefix_len") == plen)).select(
-            F.col("network").alias(f"{tag}_k"), F.lit(True).alias(f"{tag}_hit"),
-            *[F.col(v).alias(f"{tag}_{v}") for v in value_cols])
-        out = out.join(dim, key == F.col(f"{tag}_k"), "left").drop(f"{tag}_k")
-        matched.append(tag)
-    sel = []
-    for v in value_cols:
-        if matched:
-            # the first (longest) matching prefix supplies every value, even a NULL one
+    for t_idx, (hex_col, fam_col, prefix, eligible) in enumerate(targets):
+        hexkey, fam = F.col(hex_col), F.col(fam_col)
+        if eligible is not None:
+            hexkey = F.when(eligible, hexkey)
+        tags = []
+        for i, (family, plen) in enumerate(lengths):
+            tag = f"__lp{t_idx}_{i}"
+            key = F.when(fam == family, ipf.mask_hex_literal(hexkey, family, plen))
+            dim = dim_all.where((F.col("family") == family) & (F.col("prefix_len") == plen)).select(
+                F.col("network").alias(f"{tag}_k"), F.lit(True).alias(f"{tag}_hit"),
+                *[F.col(v).alias(f"{tag}_{v}") for v in value_cols])
+            out = out.join(dim, key == F.col(f"{tag}_k"), "left").drop(f"{tag}_k")
+            tags.append(tag)
+        sel = []
+        for v in value_cols:
             expr = None
-            for tag in matched:
+            for tag in tags:
                 hit = F.col(f"{tag}_hit").isNotNull()
                 expr = F.when(hit, F.col(f"{tag}_{v}")) if expr is None else expr.when(hit, F.col(f"{tag}_{v}"))
-            sel.append(expr.alias(prefix + v))
-        else:
-            sel.append(F.lit(None).alias(prefix + v))
-    drop = [c for c in out.columns if c.startswith("__lp")]
-    return out.select("*", *sel).drop(*drop)
+            sel.append((expr if expr is not None else F.lit(None)).alias(prefix + v))
+        out = out.select("*", *sel)
+        out = out.drop(*[c for c in out.columns if c.startswith("__lp")])
+    return out
 
 
 # ---------------------------------------------------------------- domains

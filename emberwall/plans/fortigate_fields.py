@@ -198,8 +198,8 @@ def geo_enrichment(spark: SparkSession, table_dir: str) -> DataFrame:
     )
     geo = read_table(spark, table_dir, "geo_blocks")
     vals = ["country", "city", "asn", "org"]
-    out = lookups.longest_prefix_lookup(keyed, "sl_hex", "sl_fam", geo, vals, "source_")
-    out = lookups.longest_prefix_lookup(out, "dl_hex", "dl_fam", geo, vals, "destination_")
+    out = lookups.longest_prefix_lookups(keyed, [("sl_hex", "sl_fam", "source_", None),
+                                                 ("dl_hex", "dl_fam", "destination_", None)], geo, vals)
     return out.select("raw", "source_lookup_ip", "source_country", "source_asn", "destination_country",
                       "destination_city", "destination_asn", "destination_org")
 
@@ -209,8 +209,9 @@ def asset_context(spark: SparkSession, table_dir: str) -> DataFrame:
     ev = events(spark, table_dir).where(F.col("type") == "traffic").select("raw", "src_hex", "src_fam",
                                                                             "dst_hex", "dst_fam")
     ranges = read_table(spark, table_dir, "asset_ranges")
-    out = lookups.longest_prefix_lookup(ev, "src_hex", "src_fam", ranges, ["role", "critical"], "source_")
-    out = lookups.longest_prefix_lookup(out, "dst_hex", "dst_fam", ranges, ["role", "critical"], "destination_")
+    out = lookups.longest_prefix_lookups(ev, [("src_hex", "src_fam", "source_", None),
+                                              ("dst_hex", "dst_fam", "destination_", None)],
+                                         ranges, ["role", "critical"])
     return out.select("raw", "source_role", "source_critical", "destination_role", "destination_critical")
 
 
@@ -232,7 +233,7 @@ def protocol_names(spark: SparkSession, table_dir: str) -> DataFrame:
     fg = lookups.add_transport(fg, protos, "proto_n")
     fg = fg.select(F.lit("fortigate").alias("product"), "raw", F.col("proto_n").alias("iana_number"), "transport")
     pa = panos_records(read_table(spark, table_dir, "panos_log")).where(F.col("log_type").isin("TRAFFIC", "THREAT"))
-    pa = pa.select("raw", F.lower(F.col("f").getItem(28)).alias("transport"))
+    pa = pa.select("raw", F.nullif(F.lower(F.col("f").getItem(28)), F.lit("")).alias("transport"))
     pa = lookups.add_protocol_number(pa, protos, "transport")
     pa = pa.select(F.lit("panos").alias("product"), "raw", "iana_number", "transport")
     return fg.unionByName(pa)

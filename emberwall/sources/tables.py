@@ -99,3 +99,11 @@ def materialized(spark: SparkSession, name: str, source_path: str, build, partit
     df = build()
     df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols).parquet(target)
     return spark.read.parquet(target)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make DataFrame.checkpoint() write under the shared folder; return that folder."""
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path

@@ -146,3 +146,87 @@ def test_json_body(spark, table_dir):
         f = brute.json_fields(body)
         exp[(r["raw"], f is not None, None if f is None else tuple(sorted(f.items())))] += 1
     assert got == exp
+
+
+def _longest(blocks, text):
+    a = brute.ip(text)
+    if a is None:
+        return None
+    best = None
+    for net, row in blocks:
+        if net.version == a.version and a in net and (best is None or net.prefixlen > best[0].prefixlen):
+            best = (net, row)
+    return best[1] if best else None
+
+
+def _blocks(table_dir, name):
+    import ipaddress
+
+    return [(ipaddress.ip_network(r["cidr"], strict=False), r) for r in brute.rows(table_dir, name)]
+
+
+def test_asset_context(spark, table_dir):
+    blocks = _blocks(table_dir, "asset_ranges")
+    got = _bag(fortigate_fields.asset_context(spark, table_dir).collect())
+    exp = []
+    for r in brute.rows(table_dir, "fgt_log"):
+        f = brute.fields(r["raw"])
+        if f.get("type") != "traffic":
+            continue
+        s, d = _longest(blocks, f.get("srcip")), _longest(blocks, f.get("dstip"))
+        exp.append((r["raw"], s and s["role"], s and s["critical"], d and d["role"], d and d["critical"]))
+    assert got == _bag(exp)
+
+
+def test_geo_enrichment(spark, table_dir):
+    blocks = _blocks(table_dir, "geo_blocks")
+    got = _bag(fortigate_fields.geo_enrichment(spark, table_dir).collect())
+    exp = []
+    for r in brute.rows(table_dir, "fgt_log"):
+        f = brute.fields(r["raw"])
+        if f.get("type") != "traffic":
+            continue
+        nat, src = f.get("transip"), f.get("srcip")
+        pick = nat if brute.ip_class(nat) == "public" else src if brute.ip_class(src) == "public" else None
+        s = _longest(blocks, pick) if pick else None
+        dst = f.get("dstip")
+        d = _longest(blocks, dst) if brute.ip_class(dst) == "public" else None
+        exp.append((r["raw"], pick, s and s["country"], s and s["asn"], d and d["country"], d and d["city"],
+                    d and d["asn"], d and d["org"]))
+    assert got == _bag(exp)
+
+
+def test_registered_domains(spark, table_dir):
+    rules = {r["suffix"].lower(): r["kind"] for r in brute.rows(table_dir, "domain_suffixes")}
+    got = _bag(fortigate_fields.registered_domains(spark, table_dir).collect())
+    exp = []
+    for r in brute.rows(table_dir, "fgt_log"):
+        f = brute.fields(r["raw"])
+        name = f.get("qname") if f.get("qname") is not None else f.get("hostname")
+        if name is None:
+            continue
+        name = name.lower()
+        if name.endswith("."):
+            name = name[:-1]
+        labels = name.split(".")
+        if name == "" or brute.ip(name) is not None:
+            exp.append((r["raw"], name, None, None, None))
+            continue
+        depth = None
+        for k in range(len(labels), 0, -1):
+            cand = ".".join(labels[-k:])
+            if rules.get(cand) == "exception":
+                depth = k - 1
+                break
+        if depth is None:
+            for k in range(len(labels), 0, -1):
+                cand, parent = ".".join(labels[-k:]), ".".join(labels[-(k - 1):]) if k > 1 else None
+                if rules.get(cand) == "plain" or (parent is not None and rules.get(parent) == "wildcard"):
+                    depth = k
+                    break
+        depth = depth or 1
+        suffix = ".".join(labels[-depth:])
+        reg = ".".join(labels[-(depth + 1):]) if len(labels) > depth else None
+        sub = ".".join(labels[:len(labels) - depth - 1]) if len(labels) > depth + 1 else None
+        exp.append((r["raw"], name, suffix, reg, sub))
+    assert got == _bag(exp)
