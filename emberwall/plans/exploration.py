@@ -23,7 +23,7 @@ FAILED_ACTIONS = ["deny", "timeout", "server-rst", "client-rst"]
 
 
 def _traffic(spark: SparkSession, table_dir: str) -> DataFrame:
-    return events(spark, table_dir).where(F.col("type") == "traffic")
+    return events(spark, table_dir).where(F.col("route") == "traffic")
 
 
 def _bytes_sum() -> Column:
@@ -48,9 +48,9 @@ def denied_fan_out(spark: SparkSession, table_dir: str, top: int = 20) -> DataFr
 
 def stream_list(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct log streams (host, type, subtype, vd, traffic logid) with hit counts."""
-    ev = events(spark, table_dir).where(F.col("type").isin(*_TYPES))
+    ev = events(spark, table_dir).where((F.col("route") != "_unmatched"))
     return ev.groupBy("host", "type", "subtype", "vd",
-                      F.when(F.col("type") == "traffic", F.col("logid")).alias("logid")).agg(F.count("*").alias("hits"))
+                      F.when(F.col("route") == "traffic", F.col("logid")).alias("logid")).agg(F.count("*").alias("hits"))
 
 
 def facet_values(spark: SparkSession, table_dir: str, top: int = 25) -> DataFrame:
@@ -81,7 +81,7 @@ def facet_values(spark: SparkSession, table_dir: str, top: int = 25) -> DataFram
 
 def field_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Which vendor fields occur per log type, how often, and their catalog type."""
-    ev = events(spark, table_dir).where(F.col("type").isin(*_TYPES))
+    ev = events(spark, table_dir).where((F.col("route") != "_unmatched"))
     pairs = ev.select(F.col("type").alias("log_type"), F.explode("fields").alias("field", "value"))
     agg = pairs.groupBy("log_type", "field").agg(F.count("*").alias("rows"),
                                                  F.count_if(F.col("value") != "").alias("non_empty"))
@@ -155,7 +155,7 @@ def fan_out_approx(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def flow_links(spark: SparkSession, table_dir: str) -> DataFrame:
     """Weighted type -> action and action -> subtype links for Sankey views."""
-    ev = events(spark, table_dir).where(F.col("type").isin(*_TYPES))
+    ev = events(spark, table_dir).where((F.col("route") != "_unmatched"))
     a = F.coalesce(F.col("action"), F.lit("none"))
     s = F.coalesce(F.col("subtype"), F.lit("none"))
     links = ev.select(F.explode(F.array(

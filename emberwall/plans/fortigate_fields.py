@@ -72,13 +72,13 @@ def ip_classes(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def traffic_direction(spark: SparkSession, table_dir: str) -> DataFrame:
     """internal / outbound / inbound / external per traffic log from its two endpoints."""
-    ev = events(spark, table_dir).where(F.col("type") == "traffic")
+    ev = events(spark, table_dir).where(F.col("route") == "traffic")
     return ev.select("raw", "source_internal", "destination_internal", "direction")
 
 
 def ip_locality(spark: SparkSession, table_dir: str) -> DataFrame:
     """IPv4 locality of source, destination and both NAT addresses of traffic logs."""
-    ev = events(spark, table_dir).where(F.col("type") == "traffic")
+    ev = events(spark, table_dir).where(F.col("route") == "traffic")
     keyed = ipf.add_ip_keys(ev.select("raw", "srcip", "dstip", "transip", "tranip"),
                             {"s": "srcip", "d": "dstip", "sn": "transip", "dn": "tranip"})
     return keyed.select(
@@ -90,7 +90,7 @@ def ip_locality(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def community_id(spark: SparkSession, table_dir: str) -> DataFrame:
     """Community ID v1 (seed 0) of every traffic log."""
-    ev = events(spark, table_dir).where(F.col("type") == "traffic")
+    ev = events(spark, table_dir).where(F.col("route") == "traffic")
     cid = community_id_from_keys(F.col("src_hex"), F.col("src_fam"), F.col("dst_hex"), F.col("dst_fam"),
                                  F.col("proto_n"), F.col("srcport_n"), F.col("dstport_n"),
                                  F.col("icmptype_n"), F.col("icmpcode_n"))
@@ -99,7 +99,7 @@ def community_id(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def flow_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
     """Byte and packet totals and duration in nanoseconds of every traffic log."""
-    ev = events(spark, table_dir).where(F.col("type") == "traffic")
+    ev = events(spark, table_dir).where(F.col("route") == "traffic")
     return ev.select("raw", F.col("sentbyte_n").alias("source_bytes"), F.col("rcvdbyte_n").alias("destination_bytes"),
                      "network_bytes", F.col("sentpkt_n").alias("source_packets"),
                      F.col("rcvdpkt_n").alias("destination_packets"), "network_packets", "duration_ns")
@@ -107,7 +107,7 @@ def flow_metrics(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def flow_labels(spark: SparkSession, table_dir: str) -> DataFrame:
     """transport/port label, rule id-name label and short log id of each FortiGate event."""
-    ev = events(spark, table_dir).where(F.col("type").isin(*_TYPES))
+    ev = events(spark, table_dir).where((F.col("route") != "_unmatched"))
     ev = lookups.add_transport(ev, read_table(spark, table_dir, "ip_protocols"), "proto_n")
     tp = F.when(F.col("transport").isNotNull() & F.col("dstport").isNotNull(),
                 F.concat(F.col("transport"), F.lit("/"), F.col("dstport")))
@@ -145,7 +145,7 @@ def url_parts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def related_entities(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct addresses and user names each event mentions."""
-    ev = events(spark, table_dir).where(F.col("type").isin(*_TYPES))
+    ev = events(spark, table_dir).where((F.col("route") != "_unmatched"))
     return enrich.related_entities(ev).select("raw", "related_ip", "related_user")
 
 
@@ -156,7 +156,7 @@ def route_events(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stream_identity(spark: SparkSession, table_dir: str) -> DataFrame:
     """Stream id from the low-cardinality labels of each event."""
-    ev = events(spark, table_dir).where(F.col("type").isin(*_TYPES))
+    ev = events(spark, table_dir).where((F.col("route") != "_unmatched"))
     return ev.select("raw", enrich.stream_id(ev).alias("stream_id"))
 
 
@@ -175,7 +175,7 @@ def provenance_stamp(spark: SparkSession, table_dir: str, tags: list[str] | None
 
 def service_categories(spark: SparkSession, table_dir: str) -> DataFrame:
     """Service category of each traffic log from transport and destination port."""
-    ev = events(spark, table_dir).where(F.col("type") == "traffic")
+    ev = events(spark, table_dir).where(F.col("route") == "traffic")
     ev = lookups.add_transport(ev, read_table(spark, table_dir, "ip_protocols"), "proto_n")
     ev = lookups.add_service_category(ev, read_table(spark, table_dir, "port_categories"), "transport", "dstport_n")
     return ev.select("raw", "transport", F.col("dstport_n").alias("destination_port"), "category")
@@ -183,7 +183,7 @@ def service_categories(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def geo_enrichment(spark: SparkSession, table_dir: str) -> DataFrame:
     """Country, city, AS and org of public source (NAT preferred) and destination addresses."""
-    ev = events(spark, table_dir).where(F.col("type") == "traffic")
+    ev = events(spark, table_dir).where(F.col("route") == "traffic")
     keyed = ipf.add_ip_keys(ev.select("raw", "srcip", "dstip", "transip"),
                             {"s": "srcip", "d": "dstip", "n": "transip"})
     cls = {p: ipf.ip_class_from_key(F.col(f"{p}_hex"), F.col(f"{p}_fam")) for p in ["s", "d", "n"]}
@@ -206,7 +206,7 @@ def geo_enrichment(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def asset_context(spark: SparkSession, table_dir: str) -> DataFrame:
     """Site role and criticality of source and destination by the longest matching range."""
-    ev = events(spark, table_dir).where(F.col("type") == "traffic").select("raw", "src_hex", "src_fam",
+    ev = events(spark, table_dir).where(F.col("route") == "traffic").select("raw", "src_hex", "src_fam",
                                                                             "dst_hex", "dst_fam")
     ranges = read_table(spark, table_dir, "asset_ranges")
     out = lookups.longest_prefix_lookups(ev, [("src_hex", "src_fam", "source_", None),
@@ -261,7 +261,7 @@ def _catalog(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def catalog_typing(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per (event, vendor field) typed by the field catalog."""
-    ev = events(spark, table_dir).where(F.col("type").isin(*_TYPES))
+    ev = events(spark, table_dir).where((F.col("route") != "_unmatched"))
     pairs = ev.select("raw", F.col("type").alias("log_type"), F.explode("fields").alias("field", "value"))
     cat = lookups.bounded_broadcast(_catalog(spark, table_dir).select(
         F.col("log_type").alias("__lt"), F.col("field").alias("__f"), F.col("data_type").alias("__dt")))
