@@ -227,6 +227,88 @@ SELECT raw, {event_time_sql()} AS event_time,
 FROM fgt
 """
 
+EVENT_SELECTION_SQL = f"""
+WITH {FORTIGATE_TYPED}
+SELECT raw, event_time, action, dstport AS destination_port FROM ev
+WHERE type = 'traffic' AND action IN ('deny', 'timeout') AND (vd IS NULL OR vd <> 'vd-guest')
+  AND dstport IN (445, 22, 3389)
+  AND event_time >= TIMESTAMP '2026-02-03 00:00:00' AND event_time < TIMESTAMP '2026-02-05 00:00:00'
+"""
+
+FLOW_LABELS_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  protos AS (SELECT number, lower(nullif(trim(keyword), '')) AS transport FROM ip_protocols),
+  e AS (SELECT raw, {field('type')} AS type, {long_field('proto')} AS proto, {field('dstport')} AS dstport,
+               {field('policyid')} AS policyid, {field('policyname')} AS policyname, {field('logid')} AS logid
+        FROM fgt)
+SELECT raw, p.transport,
+  CASE WHEN p.transport IS NOT NULL AND dstport IS NOT NULL THEN p.transport || '/' || dstport END AS transport_port,
+  CASE WHEN policyid IS NOT NULL THEN policyid || ' - ' || coalesce(policyname, 'NoRuleName') END AS rule_id_name,
+  CASE WHEN logid IS NOT NULL THEN right(logid, 6) END AS log_id_short
+FROM e LEFT JOIN protos p ON p.number = e.proto
+WHERE type IN ('traffic', 'utm', 'event')
+"""
+
+STREAM_IDENTITY_SQL = f"""
+WITH {FORTIGATE_TYPED}
+SELECT raw, concat_ws(',', CASE WHEN host IS NOT NULL THEN 'host=' || host END,
+                       CASE WHEN type = 'traffic' AND logid IS NOT NULL THEN 'logid=' || logid END,
+                       CASE WHEN subtype IS NOT NULL THEN 'subtype=' || subtype END,
+                       'type=' || type,
+                       CASE WHEN vd IS NOT NULL THEN 'vd=' || vd END) AS stream_id
+FROM ev WHERE type IN ('traffic', 'utm', 'event')
+"""
+
+TRAFFIC_DIRECTION_SQL = f"""
+WITH {FORTIGATE_TYPED}
+SELECT raw, CASE WHEN src_ok AND dst_ok THEN src_int END AS source_internal,
+  CASE WHEN src_ok AND dst_ok THEN dst_int END AS destination_internal, direction
+FROM tr
+"""
+
+PROTOCOL_LOOKUP_LOAD_SQL = """
+SELECT number, nullif(trim(keyword), '') AS keyword, lower(nullif(trim(keyword), '')) AS transport FROM ip_protocols
+"""
+
+_DIRECTION_KEYS = """date_trunc('minute', event_time) AS minute, direction, srcip AS source_ip,
+    transip AS source_nat_ip, "user" AS user_name, "group" AS group_name, crlevel AS risk_level,
+    dstip AS destination_ip, dstport AS destination_port, tranip AS destination_nat_ip,
+    tranport AS destination_nat_port, srcintf AS ingress_interface, dstintf AS egress_interface,
+    host AS observer_hostname,
+    CASE WHEN policyid IS NOT NULL THEN policyid || ' - ' || coalesce(policyname, 'NoRuleName') END AS rule_id_name,
+    proto AS iana_number, service, app AS application, appcat AS app_category, action, utmaction AS utm_action,
+    vd AS vdom"""
+
+DIRECTION_ROLLUP_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  ev AS (
+    SELECT raw, host, {field('type')} AS type, {field('subtype')} AS subtype, {field('policytype')} AS policytype,
+      {field('logid')} AS logid, {field('srcip')} AS srcip, {field('dstip')} AS dstip, {field('transip')} AS transip,
+      {field('tranip')} AS tranip, {field('user')} AS "user", {field('group')} AS "group",
+      {field('crlevel')} AS crlevel, {long_field('dstport')} AS dstport, {long_field('tranport')} AS tranport,
+      {field('srcintf')} AS srcintf, {field('dstintf')} AS dstintf, {field('policyid')} AS policyid,
+      {field('policyname')} AS policyname, {long_field('proto')} AS proto, {field('service')} AS service,
+      {field('app')} AS app, {field('appcat')} AS appcat, {field('action')} AS action,
+      {field('utmaction')} AS utmaction, {field('vd')} AS vd, {field('sessionid')} AS sessionid,
+      {long_field('sentbyte')} AS sentbyte, {long_field('rcvdbyte')} AS rcvdbyte, {long_field('duration')} AS duration,
+      {long_field('crscore')} AS crscore, {event_time_sql()} AS event_time
+    FROM fgt),
+  ev2 AS (
+    SELECT *, {is_valid_ip('srcip')} AS src_ok, {is_valid_ip('dstip')} AS dst_ok,
+      {is_internal('srcip')} AS src_int, {is_internal('dstip')} AS dst_int FROM ev),
+  f AS (
+    SELECT *, CASE WHEN NOT (src_ok AND dst_ok) THEN NULL WHEN src_int AND dst_int THEN 'internal'
+                   WHEN src_int THEN 'outbound' WHEN dst_int THEN 'inbound' ELSE 'external' END AS direction
+    FROM ev2
+    WHERE type = 'traffic' AND subtype = 'forward' AND policytype = 'policy' AND logid IS DISTINCT FROM '0000000020')
+SELECT {_DIRECTION_KEYS},
+  count(sessionid) AS sessions, CAST(coalesce(sum(sentbyte + rcvdbyte), 0) AS BIGINT) AS bytes_sum,
+  CAST(coalesce(sum(sentbyte), 0) AS BIGINT) AS sent_sum, CAST(coalesce(sum(rcvdbyte), 0) AS BIGINT) AS received_sum,
+  CAST(coalesce(sum(CAST(duration AS HUGEINT) * 1000000000), 0) AS DECIMAL(38, 0)) AS duration_ns_sum,
+  max(crscore) AS risk_max
+FROM f WHERE direction IS NOT NULL GROUP BY ALL
+"""
+
 ALL: dict[str, str] = {
     "denied_fan_out": DENIED_FAN_OUT_SQL,
     "route_events": ROUTE_EVENTS_SQL,
@@ -243,4 +325,10 @@ ALL: dict[str, str] = {
     "behaviour_facts": BEHAVIOUR_FACTS_SQL,
     "slow_scans": SLOW_SCANS_SQL,
     "event_time": EVENT_TIME_SQL,
+    "event_selection": EVENT_SELECTION_SQL,
+    "flow_labels": FLOW_LABELS_SQL,
+    "stream_identity": STREAM_IDENTITY_SQL,
+    "traffic_direction": TRAFFIC_DIRECTION_SQL,
+    "protocol_lookup_load": PROTOCOL_LOOKUP_LOAD_SQL,
+    "direction_rollup": DIRECTION_ROLLUP_SQL,
 }
