@@ -34,13 +34,16 @@ def boundary(df: DataFrame, cols: dict[str, Column]) -> DataFrame:
 
 
 def parse_fortigate(raw: DataFrame) -> DataFrame:
-    """Add envelope columns and the vendor field map to a (raw, received_at, ...) frame."""
+    """Add envelope columns, the ordered key=value pairs, the typed-field struct and the field map.
+
+    'pairs' keeps every pair in message order; 'fields' is the map view of it
+    in which a repeated key keeps its last value.
+    """
     env = envelope_columns(F.col("raw"), F.col("received_at"))
     staged = boundary(raw, env)
-    staged = boundary(staged, {"__pairs": space_kv_entries(F.col("message"))})
-    pairs = F.col("__pairs")
-    out = boundary(staged, {"fields": entries_to_map(pairs), "hot": fields_struct(pairs, HOT_FIELDS)})
-    return out.drop("__pairs")
+    staged = boundary(staged, {"pairs": space_kv_entries(F.col("message"))})
+    staged = boundary(staged, {"hot": fields_struct(F.col("pairs"), HOT_FIELDS)})
+    return staged.select("*", entries_to_map(F.col("pairs")).alias("fields"))
 
 
 def _f(key: str) -> Column:

@@ -32,3 +32,11 @@ def select_events(ev: DataFrame, start: str | None, end: str | None, labels: dic
     if where is not None:
         cond = cond & F.coalesce(F.expr(where) if isinstance(where, str) else where, F.lit(False))
     return ev.where(cond)
+
+
+def union_events(*frames: DataFrame) -> DataFrame:
+    """Bag union of event frames by column name; columns missing from a frame become NULL."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -20,10 +20,32 @@ from emberwall.functions.times import local_time_to_utc
 from emberwall.operators import enrich, lookups
 from emberwall.operators.fortigate import fortigate_events
 from emberwall.sources.tables import read_table
+from emberwall.plans.sql_text import FORTIGATE_PARSED, FORTIGATE_TYPED, event_time_sql, field, long_field
 
 _TYPES = ["traffic", "utm", "event"]
 
 
+def _source_digest(*modules) -> str:
+    """Digest of the parsing code, so a stored event table is rebuilt whenever the rules change."""
+    import hashlib
+    import inspect
+
+    h = hashlib.sha1()
+    for m in modules:
+        h.update(inspect.getsource(m).encode("utf-8"))
+    return h.hexdigest()[:12]
+
+
+def _parser_version() -> str:
+    from emberwall.functions import flow, ip, kv, syslog, times
+    from emberwall.operators import fortigate
+
+    return _source_digest(fortigate, ip, kv, syslog, times, flow)
+
+
+_PARSER_VERSION = _parser_version()
+
+
 def events(spark: SparkSession, table_dir: str) -> DataFrame:
     """Typed FortiGate events of the folder's raw table.
 
@@ -34,8 +56,13 @@ def events(spark: SparkSession, table_dir: str) -> DataFrame:
     """
     from emberwall.sources.tables import materialized, table_path
 
-    return materialized(spark, "fortigate_events", table_path(table_dir, "fgt_log"),
-                        lambda: fortigate_events(read_table(spark, table_dir, "fgt_log")), ["route"])
+    from emberwall.functions.kv import entries_to_map
+
+    stored = materialized(spark, "fortigate_events", table_path(table_dir, "fgt_log"),
+                          lambda: fortigate_events(read_table(spark, table_dir, "fgt_log")).drop("fields", "hot"),
+                          ["route"], version=_PARSER_VERSION)
+    # the map view is rebuilt from the stored pairs only by jobs that use it
+    return stored.select("*", entries_to_map(F.col("pairs")).alias("fields"))
 
 
 def syslog_envelope(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -311,3 +338,52 @@ def user_agent_classes(spark: SparkSession, table_dir: str) -> DataFrame:
     cls = enrich.user_agent_classes(F.col("user_agent"))
     return counts.select("user_agent", cls["browser"].alias("browser"), cls["os"].alias("os"),
                          cls["device"].alias("device"), "logs")
+
+
+# DuckDB statements over the raw tables (views named like the tables) that restate
+# results of the jobs above; tests compare each job with its statement.
+ROUTE_EVENTS_SQL = f"""
+WITH {FORTIGATE_PARSED}
+SELECT raw, received_at,
+  CASE WHEN {field('type')} IN ('traffic', 'utm', 'event') THEN {field('type')} ELSE '_unmatched' END AS route
+FROM fgt
+"""
+EVENT_TIME_SQL = f"""
+WITH {FORTIGATE_PARSED}
+SELECT raw, {event_time_sql()} AS event_time,
+  CASE WHEN {event_time_sql()} IS NOT NULL THEN {field('tz')} IS NULL END AS tz_defaulted,
+  CASE WHEN regexp_full_match({field('eventtime')}, '[0-9]+')
+       THEN make_timestamp(CAST(substr({field('eventtime')}, 1, 13) AS BIGINT) * 1000) END AS event_start
+FROM fgt
+"""
+FLOW_LABELS_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  protos AS (SELECT number, lower(nullif(trim(keyword), '')) AS transport FROM ip_protocols),
+  e AS (SELECT raw, {field('type')} AS type, {long_field('proto')} AS proto, {field('dstport')} AS dstport,
+               {field('policyid')} AS policyid, {field('policyname')} AS policyname, {field('logid')} AS logid
+        FROM fgt)
+SELECT raw, p.transport,
+  CASE WHEN p.transport IS NOT NULL AND dstport IS NOT NULL THEN p.transport || '/' || dstport END AS transport_port,
+  CASE WHEN policyid IS NOT NULL THEN policyid || ' - ' || coalesce(policyname, 'NoRuleName') END AS rule_id_name,
+  CASE WHEN logid IS NOT NULL THEN right(logid, 6) END AS log_id_short
+FROM e LEFT JOIN protos p ON p.number = e.proto
+WHERE type IN ('traffic', 'utm', 'event')
+"""
+STREAM_IDENTITY_SQL = f"""
+WITH {FORTIGATE_TYPED}
+SELECT raw, concat_ws(',', CASE WHEN host IS NOT NULL THEN 'host=' || host END,
+                       CASE WHEN type = 'traffic' AND logid IS NOT NULL THEN 'logid=' || logid END,
+                       CASE WHEN subtype IS NOT NULL THEN 'subtype=' || subtype END,
+                       'type=' || type,
+                       CASE WHEN vd IS NOT NULL THEN 'vd=' || vd END) AS stream_id
+FROM ev WHERE type IN ('traffic', 'utm', 'event')
+"""
+TRAFFIC_DIRECTION_SQL = f"""
+WITH {FORTIGATE_TYPED}
+SELECT raw, CASE WHEN src_ok AND dst_ok THEN src_int END AS source_internal,
+  CASE WHEN src_ok AND dst_ok THEN dst_int END AS destination_internal, direction
+FROM tr
+"""
+PROTOCOL_LOOKUP_LOAD_SQL = """
+SELECT number, nullif(trim(keyword), '') AS keyword, lower(nullif(trim(keyword), '')) AS transport FROM ip_protocols
+"""

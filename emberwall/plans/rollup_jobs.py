@@ -10,6 +10,7 @@ from emberwall.operators import lookups, rollups
 from emberwall.plans.fortigate_fields import events
 from emberwall.sources import sinks
 from emberwall.sources.tables import read_table
+from emberwall.plans.sql_text import FORTIGATE_PARSED, event_time_sql, field, is_internal, is_valid_ip, long_field
 
 DIRECTION_COLUMNS = ["minute"] + [n for n, _ in rollups.DIRECTION_KEYS] + [
     "sessions", "bytes_sum", "sent_sum", "received_sum", "duration_ns_sum", "risk_max"]
@@ -62,3 +63,45 @@ def rollup_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
                     "raw_bytes", F.coalesce("rollup_bytes", F.lit(0)).cast("long").alias("rollup_bytes"),
                     ((F.col("raw_sessions") == F.coalesce("rollup_sessions", F.lit(0)))
                      & (F.col("raw_bytes") == F.coalesce("rollup_bytes", F.lit(0)))).alias("matches"))
+
+
+# DuckDB statements over the raw tables (views named like the tables) that restate
+# results of the jobs above; tests compare each job with its statement.
+_DIRECTION_KEYS = """date_trunc('minute', event_time) AS minute, direction, srcip AS source_ip,
+    transip AS source_nat_ip, "user" AS user_name, "group" AS group_name, crlevel AS risk_level,
+    dstip AS destination_ip, dstport AS destination_port, tranip AS destination_nat_ip,
+    tranport AS destination_nat_port, srcintf AS ingress_interface, dstintf AS egress_interface,
+    host AS observer_hostname,
+    CASE WHEN policyid IS NOT NULL THEN policyid || ' - ' || coalesce(policyname, 'NoRuleName') END AS rule_id_name,
+    proto AS iana_number, service, app AS application, appcat AS app_category, action, utmaction AS utm_action,
+    vd AS vdom"""
+
+DIRECTION_ROLLUP_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  ev AS (
+    SELECT raw, host, {field('type')} AS type, {field('subtype')} AS subtype, {field('policytype')} AS policytype,
+      {field('logid')} AS logid, {field('srcip')} AS srcip, {field('dstip')} AS dstip, {field('transip')} AS transip,
+      {field('tranip')} AS tranip, {field('user')} AS "user", {field('group')} AS "group",
+      {field('crlevel')} AS crlevel, {long_field('dstport')} AS dstport, {long_field('tranport')} AS tranport,
+      {field('srcintf')} AS srcintf, {field('dstintf')} AS dstintf, {field('policyid')} AS policyid,
+      {field('policyname')} AS policyname, {long_field('proto')} AS proto, {field('service')} AS service,
+      {field('app')} AS app, {field('appcat')} AS appcat, {field('action')} AS action,
+      {field('utmaction')} AS utmaction, {field('vd')} AS vd, {field('sessionid')} AS sessionid,
+      {long_field('sentbyte')} AS sentbyte, {long_field('rcvdbyte')} AS rcvdbyte, {long_field('duration')} AS duration,
+      {long_field('crscore')} AS crscore, {event_time_sql()} AS event_time
+    FROM fgt),
+  ev2 AS (
+    SELECT *, {is_valid_ip('srcip')} AS src_ok, {is_valid_ip('dstip')} AS dst_ok,
+      {is_internal('srcip')} AS src_int, {is_internal('dstip')} AS dst_int FROM ev),
+  f AS (
+    SELECT *, CASE WHEN NOT (src_ok AND dst_ok) THEN NULL WHEN src_int AND dst_int THEN 'internal'
+                   WHEN src_int THEN 'outbound' WHEN dst_int THEN 'inbound' ELSE 'external' END AS direction
+    FROM ev2
+    WHERE type = 'traffic' AND subtype = 'forward' AND policytype = 'policy' AND logid IS DISTINCT FROM '0000000020')
+SELECT {_DIRECTION_KEYS},
+  count(sessionid) AS sessions, CAST(coalesce(sum(sentbyte + rcvdbyte), 0) AS BIGINT) AS bytes_sum,
+  CAST(coalesce(sum(sentbyte), 0) AS BIGINT) AS sent_sum, CAST(coalesce(sum(rcvdbyte), 0) AS BIGINT) AS received_sum,
+  CAST(coalesce(sum(CAST(duration AS HUGEINT) * 1000000000), 0) AS DECIMAL(38, 0)) AS duration_ns_sum,
+  max(crscore) AS risk_max
+FROM f WHERE direction IS NOT NULL GROUP BY ALL
+"""

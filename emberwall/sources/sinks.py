@@ -44,8 +44,10 @@ def write_partitioned(spark: SparkSession, df: DataFrame, job: str, partition_co
     return spark.read.schema(schema).parquet(path).select(*df.columns)
 
 
-def export_ndjson(spark: SparkSession, df: DataFrame, job: str, path: str | None = None) -> str:
-    """Write newline-delimited JSON (NULL fields omitted) and return the folder."""
+def export_ndjson(spark: SparkSession, df: DataFrame, job: str, path: str | None = None,
+                  exclude: list[str] | None = None) -> str:
+    """Write newline-delimited JSON (NULL fields omitted, `exclude` columns left out) and return the folder."""
     path = path or run_dir(spark, job)
-    df.write.mode("errorifexists").option("ignoreNullFields", "true").json(path)
+    out = df.drop(*(exclude or []))
+    out.write.mode("errorifexists").option("ignoreNullFields", "true").json(path)
     return path

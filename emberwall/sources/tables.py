@@ -77,17 +77,19 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(key.encode("utf-8")).hexdigest()[:20]
 
 
-def materialized(spark: SparkSession, name: str, source_path: str, build, partition_cols: list[str]) -> DataFrame:
+def materialized(spark: SparkSession, name: str, source_path: str, build, partition_cols: list[str],
+                 version: str = "") -> DataFrame:
     """A derived table written once per input version under the shared folder, then read back.
 
     `build()` returns the DataFrame to store. The table lives at
-    <shared>/emberwall/derived/<name>-<input fingerprint>; a complete copy
+    <shared>/emberwall/derived/<name>-<input fingerprint and version>; a complete copy
     (one with _SUCCESS) is reused by every later job on the same input, so the
     expensive derivation runs once and later jobs get Parquet pruning and
     predicate pushdown. Concurrent writers each write their own folder.
     """
     root = os.path.join(shared_dir(spark), "emberwall", "derived")
-    prefix = f"{name}-{fingerprint(spark, source_path)}"
+    key = hashlib.sha1(f"{fingerprint(spark, source_path)}|{version}".encode("utf-8")).hexdigest()[:20]
+    prefix = f"{name}-{key}"
     fs, rp = _fs_path(spark, root)
     if fs.exists(rp):
         for st in fs.listStatus(rp):
@@ -107,3 +109,33 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def read_logs(spark: SparkSession, path: str, product: str | None = None, streaming: bool = False,
+              fmt: str = "parquet") -> DataFrame:
+    """Raw log lines as (raw, received_at, peer_ip[, listener]) from landed files, batch or streaming.
+
+    Parquet and JSON inputs keep their columns; plain text files give one line
+    per row with the file's arrival as NULL receive time. `product` stamps the
+    listener column for appliance feeds.
+    """
+    from pyspark.sql import functions as F
+
+    if fmt == "text":
+        reader = spark.readStream if streaming else spark.read
+        df = reader.text(path).select(F.col("value").alias("raw"), F.lit(None).cast("timestamp").alias("received_at"),
+                                      F.lit(None).cast("string").alias("peer_ip"))
+    else:
+        schema = spark.read.format(fmt).load(path).schema
+        df = (spark.readStream.schema(schema).format(fmt).load(path) if streaming
+              else spark.read.format(fmt).load(path))
+    if product is not None:
+        df = df.withColumn("listener", F.lit(product))
+    return df
+
+
+def read_lookup(spark: SparkSession, path: str, schema: str, fmt: str = "csv") -> DataFrame:
+    """A typed lookup table from CSV (header row, quoted fields with commas) or Parquet."""
+    if fmt == "csv":
+        return spark.read.schema(schema).option("header", True).option("escape", '"').option("mode", "PERMISSIVE").csv(path)
+    return spark.read.schema(schema).format(fmt).load(path)
