@@ -187,3 +187,62 @@ def json_fields(body: str):
 
 def timegm(t: dt.datetime) -> int:
     return calendar.timegm(t.timetuple())
+
+
+def cef(raw: str):
+    """(header fields, extension dict) of a CEF record, or None without 'CEF:'."""
+    pos = raw.find("CEF:")
+    if pos < 0:
+        return None
+    rec = raw[pos + 4:]
+    fields, cur, i = [], "", 0
+    while len(fields) < 7 and i < len(rec):
+        ch = rec[i]
+        if ch == "\\" and i + 1 < len(rec):
+            cur += rec[i:i + 2]
+            i += 2
+            continue
+        if ch == "|":
+            fields.append(cur)
+            cur = ""
+        else:
+            cur += ch
+        i += 1
+    if len(fields) < 7:
+        return None
+    ext = rec[i:]
+    out = {}
+    keys = list(re.finditer(r"(?:^|(?<=\s))([A-Za-z0-9]+)=", ext))
+    starts = []
+    for m in keys:
+        # a key= preceded by an escaped context belongs to the value
+        if m.start() > 0 and ext[m.start() - 1] == "\\":
+            continue
+        starts.append(m)
+    for j, m in enumerate(starts):
+        end = starts[j + 1].start() if j + 1 < len(starts) else len(ext)
+        val = ext[m.end():end].rstrip()
+        out[m.group(1)] = re.sub(r"\\([\\=|])", r"\1", val)
+    unesc = [re.sub(r"\\([\\=|])", r"\1", f) for f in fields]
+    return unesc, out
+
+
+def adc_fields(body: str) -> dict:
+    out = {}
+    for item in re.findall(r'(?:[^,"]|"[^"]*"?)+', body):
+        if "=" in item:
+            k, v = item.split("=", 1)
+            out.pop(k, None)
+            out[k] = v.replace('"', "")
+    return out
+
+
+def edr_fields(body: str) -> dict:
+    out = {}
+    for item in body.split(";"):
+        if ":" in item:
+            k, v = item.split(":", 1)
+            k, v = k.strip(), v.strip()
+            out.pop(k, None)
+            out[k] = v
+    return out

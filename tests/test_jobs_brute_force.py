@@ -230,3 +230,37 @@ def test_registered_domains(spark, table_dir):
         sub = ".".join(labels[:len(labels) - depth - 1]) if len(labels) > depth + 1 else None
         exp.append((r["raw"], name, suffix, reg, sub))
     assert got == _bag(exp)
+
+
+def test_cef_fields(spark, table_dir):
+    got = Counter((r.raw, r.device_product, r.name, r.severity, tuple(sorted(r.extension.items())))
+                  for r in appliance_jobs.cef_fields(spark, table_dir).collect())
+    exp = Counter()
+    for r in brute.rows(table_dir, "appliance_log"):
+        if r["listener"] != "cortex":
+            continue
+        c = brute.cef(r["raw"])
+        if c is None:
+            exp[(r["raw"], None, None, None, ())] += 1
+        else:
+            h, ext = c
+            exp[(r["raw"], h[2], h[5], h[6], tuple(sorted(ext.items())))] += 1
+    assert got == exp
+
+
+def test_kv_dialects(spark, table_dir):
+    import re
+
+    got = Counter((r.listener, r.raw, tuple(sorted(r.fields.items())))
+                  for r in appliance_jobs.kv_dialects(spark, table_dir).collect())
+    exp = Counter()
+    for r in brute.rows(table_dir, "appliance_log"):
+        if r["listener"] == "fortiadc":
+            f = brute.adc_fields(re.sub(r"^<[0-9]{1,3}>", "", r["raw"]))
+        elif r["listener"] == "fortiedr":
+            body = re.sub(r"^<[0-9]{1,3}>1 \S+ \S+ \S+ \S+ \S+ (?:-|(?:\[[^\]]*\])+) ?", "", r["raw"])
+            f = brute.edr_fields(body)
+        else:
+            continue
+        exp[(r["listener"], r["raw"], tuple(sorted(f.items())))] += 1
+    assert got == exp
