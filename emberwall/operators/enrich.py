@@ -111,10 +111,10 @@ def reject_tags(ev: DataFrame) -> DataFrame:
     return ev.select("*", tags.alias("tags"), (env_fail | kv_fail | time_fail).alias("rejected"))
 
 
-def provenance(ev: DataFrame, tags: list[str], ingested_at) -> DataFrame:
-    """event_created (receive time), event_ingested (one value per run) and constant tags."""
+def provenance(ev: DataFrame, tags: list[str], ingested_at: Column) -> DataFrame:
+    """event_created (receive time), event_ingested (one value per run, e.g. current_timestamp()) and tags."""
     return ev.select("*", F.col("received_at").alias("event_created"),
-                     F.lit(ingested_at).cast("timestamp").alias("event_ingested"),
+                     ingested_at.cast("timestamp").alias("event_ingested"),
                      F.array(*[F.lit(t) for t in tags]).alias("tags"))
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from emberwall.functions import ip as ipf
 from emberwall.functions.kv import get, split_list, to_long
-from emberwall.functions.syslog import envelope_columns
 from emberwall.functions.times import epoch_seconds_text
 from emberwall.operators import appliances as ap
 from emberwall.operators import lookups
@@ -310,8 +309,3 @@ def edr_detections(spark: SparkSession, table_dir: str) -> DataFrame:
     joined = base.join(rules, cond, "left")
     return joined.select(*[base[k] for k in keys], "events", "processes",
                          F.coalesce(rules["rules"], F.lit(0)).cast("long").alias("rules"))
-
-
-def syslog_host(raw_col):
-    """Envelope host name of a syslog line."""
-    return envelope_columns(raw_col, F.lit(None).cast("timestamp"))["host"]

@@ -12,13 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from emberwall.functions.kv import split_list
 from emberwall.operators import lookups
 from emberwall.plans.fortigate_fields import _catalog, events
 from emberwall.sources.tables import read_table
 from emberwall.plans.sql_text import FORTIGATE_TYPED
 
-_TYPES = ["traffic", "utm", "event"]
 # Actions that count as a failed connection attempt.
 FAILED_ACTIONS = ["deny", "timeout", "server-rst", "client-rst"]
 
@@ -239,11 +237,6 @@ def event_selection(spark: SparkSession, table_dir: str, start: str = "2026-02-0
     return out.select("raw", "event_time", "action", F.col("dstport_n").alias("destination_port"))
 
 
-def list_dns_answers(ev: DataFrame) -> DataFrame:
-    """DNS answers of UTM dns events as trimmed arrays."""
-    return ev.select("*", split_list(F.col("ipaddr"), ",").alias("dns_answers"))
-
-
 # DuckDB statements over the raw tables (views named like the tables) that restate
 # results of the jobs above; tests compare each job with its statement.
 DENIED_FAN_OUT_SQL = f"""

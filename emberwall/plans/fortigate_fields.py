@@ -7,8 +7,6 @@ distinct address list and the size-checked lookup joins.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,9 +192,8 @@ def reject_split(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def provenance_stamp(spark: SparkSession, table_dir: str, tags: list[str] | None = None) -> DataFrame:
     """Creation time, one ingest time per run and constant deployment tags."""
-    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     ev = read_table(spark, table_dir, "fgt_log")
-    out = enrich.provenance(ev, tags or ["tenant-a"], now)
+    out = enrich.provenance(ev, tags or ["tenant-a"], F.current_timestamp())
     return out.select("raw", "event_created", "event_ingested", "tags")
 
 
