@@ -43,7 +43,10 @@ def strip_ws(c: Column) -> Column:
 
 
 def _unquote(v: Column) -> Column:
-    return F.when(v.startswith('"'), F.regexp_extract(v, r'^"([^"]*)"?$', 1)).otherwise(v)
+    """A quoted token without its quotes; the closing quote may be missing (a truncated line)."""
+    inner = v.substr(F.lit(2), F.length(v))
+    return F.when(v.startswith('"'), F.when(inner.endswith('"'), inner.substr(F.lit(1), F.length(inner) - 1))
+                  .otherwise(inner)).otherwise(v)
 
 
 def space_kv_entries(body: Column) -> Column:

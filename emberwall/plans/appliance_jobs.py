@@ -13,6 +13,7 @@ from emberwall.operators import lookups
 from emberwall.operators.panos import layout_map, panos_events, panos_records
 from emberwall.sources import sinks
 from emberwall.sources.tables import read_table
+from emberwall.plans.sql_text import APPLIANCE_BODIES, field, kv_lists, plain_field, semicolon_lists
 
 
 def _appliance(spark: SparkSession, table_dir: str, *listeners: str) -> DataFrame:
@@ -309,3 +310,64 @@ def edr_detections(spark: SparkSession, table_dir: str) -> DataFrame:
     joined = base.join(rules, cond, "left")
     return joined.select(*[base[k] for k in keys], "events", "processes",
                          F.coalesce(rules["rules"], F.lit(0)).cast("long").alias("rules"))
+
+
+# DuckDB statements over the raw tables (views named like the tables) that restate
+# results of the jobs above; tests compare each job with its statement.
+_WAF_ROWS = f"""{APPLIANCE_BODIES},
+  web AS (
+    SELECT raw, listener, body, {kv_lists("body")} FROM app WHERE listener IN ('fortiweb', 'fortiappsec')),
+  waf AS (
+    SELECT raw,
+      CASE WHEN listener = 'fortiweb' THEN json_extract_string(body, '$.type') ELSE {field("type")} END AS type,
+      CASE WHEN listener = 'fortiweb' THEN json_extract_string(body, '$.log_id') ELSE {field("log_id")} END AS log_id,
+      CASE WHEN listener = 'fortiweb' THEN json_extract_string(body, '$.http_host') ELSE {field("http_host")} END
+        AS http_host,
+      CASE WHEN listener = 'fortiweb' THEN json_extract_string(body, '$.src') ELSE {field("src_ip")} END AS source_ip,
+      CASE WHEN listener = 'fortiweb' THEN json_extract_string(body, '$.action') ELSE {field("action")} END AS action,
+      CASE WHEN listener = 'fortiweb' THEN json_extract_string(body, '$.http_retcode')
+           ELSE {field("http_retcode")} END AS retcode
+    FROM web
+    WHERE listener = 'fortiappsec' OR (regexp_matches(body, '^\\s*\\{{.*\\}}\\s*$') AND json_valid(body))),
+  named AS (SELECT w.*, s.description FROM waf w LEFT JOIN waf_signatures s ON s.log_id = w.log_id
+            WHERE w.type = 'attack')"""
+
+WAF_ATTACK_NAMES_SQL = f"""
+WITH {_WAF_ROWS}
+SELECT raw, log_id, description FROM named
+"""
+
+WAF_ATTACK_SUMMARY_SQL = f"""
+WITH {_WAF_ROWS}
+SELECT description AS attack_name, http_host, source_ip, count(*) AS attacks,
+  count(*) FILTER (WHERE action = 'Alert_Deny' OR TRY_CAST(retcode AS BIGINT) = 403) AS blocked
+FROM named GROUP BY ALL
+"""
+
+MAIL_DISPOSITIONS_SQL = f"""
+WITH {APPLIANCE_BODIES},
+  mail AS (SELECT raw, {kv_lists("body")} FROM app WHERE listener = 'fortimail'),
+  m AS (SELECT raw, {field("direction")} AS direction, lower({field("hfrom")}) AS sender,
+          list_distinct(list_filter(list_transform(string_split({field("disposition")}, ';'), lambda x: trim(x)),
+                                    lambda x: x <> '')) AS items
+        FROM mail),
+  e AS (SELECT direction, sender, unnest(items) AS disposition_item FROM m)
+SELECT direction, disposition_item, count(*) AS messages, count(DISTINCT sender) AS senders FROM e GROUP BY ALL
+"""
+
+EDR_DETECTIONS_SQL = f"""
+WITH {APPLIANCE_BODIES},
+  edr AS (SELECT raw, {semicolon_lists("edr_body")} FROM app WHERE listener = 'fortiedr'),
+  d AS (SELECT raw, {plain_field("Device Name")} AS device_name, {plain_field("Classification")} AS classification,
+          {plain_field("Severity")} AS severity, {plain_field("Process Name")} AS process,
+          list_filter(list_transform(string_split({plain_field("Rules List")}, ','), lambda x: trim(x)), lambda x: x <> '')
+            AS rules
+        FROM edr WHERE {plain_field("Message Type")} = 'Security Event'),
+  base AS (SELECT device_name, classification, severity, count(*) AS events, count(DISTINCT process) AS processes
+           FROM d GROUP BY ALL),
+  r AS (SELECT device_name, classification, severity, count(DISTINCT rule) AS rules
+        FROM (SELECT device_name, classification, severity, unnest(rules) AS rule FROM d) GROUP BY ALL)
+SELECT b.device_name, b.classification, b.severity, b.events, b.processes, CAST(coalesce(r.rules, 0) AS BIGINT) AS rules
+FROM base b LEFT JOIN r ON b.device_name IS NOT DISTINCT FROM r.device_name
+  AND b.classification IS NOT DISTINCT FROM r.classification AND b.severity IS NOT DISTINCT FROM r.severity
+"""
