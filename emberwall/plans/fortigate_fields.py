@@ -18,7 +18,8 @@ from emberwall.functions.times import local_time_to_utc
 from emberwall.operators import enrich, lookups
 from emberwall.operators.fortigate import fortigate_events
 from emberwall.sources.tables import read_table
-from emberwall.plans.sql_text import FORTIGATE_PARSED, FORTIGATE_TYPED, event_time_sql, field, long_field
+from emberwall.plans.sql_text import (FORTIGATE_PARSED, FORTIGATE_TYPED, checked_sum, event_time_sql, field, locality,
+                                      long_field)
 
 _TYPES = ["traffic", "utm", "event"]
 
@@ -384,3 +385,57 @@ FROM tr
 PROTOCOL_LOOKUP_LOAD_SQL = """
 SELECT number, nullif(trim(keyword), '') AS keyword, lower(nullif(trim(keyword), '')) AS transport FROM ip_protocols
 """
+
+LOCAL_CALENDAR_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  c AS (SELECT raw, {field('date')} AS d, {field('time')} AS t FROM fgt),
+  ok AS (SELECT raw, TRY_CAST(d || ' ' || t AS TIMESTAMP) AS ts FROM c
+         WHERE regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND regexp_full_match(t, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}'))
+SELECT raw, strftime(ts, '%H') AS local_hour, strftime(ts, '%A') AS local_weekday, strftime(ts, '%W') AS local_week
+FROM ok WHERE ts IS NOT NULL
+"""
+
+IP_LOCALITY_SQL = f"""
+WITH {FORTIGATE_PARSED}
+SELECT raw, {locality(field('srcip'))} AS source_locality, {locality(field('dstip'))} AS destination_locality,
+  {locality(field('transip'))} AS source_nat_locality, {locality(field('tranip'))} AS destination_nat_locality
+FROM fgt WHERE {field('type')} = 'traffic'
+"""
+
+FLOW_METRICS_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  m AS (SELECT raw, {long_field('sentbyte')} AS sb, {long_field('rcvdbyte')} AS rb, {long_field('sentpkt')} AS sp,
+          {long_field('rcvdpkt')} AS rp, {long_field('duration')} AS d FROM fgt WHERE {field('type')} = 'traffic')
+SELECT raw, sb AS source_bytes, rb AS destination_bytes, {checked_sum('sb', 'rb')} AS network_bytes,
+  sp AS source_packets, rp AS destination_packets, {checked_sum('sp', 'rp')} AS network_packets,
+  TRY_CAST(CAST(d AS HUGEINT) * 1000000000 AS BIGINT) AS duration_ns
+FROM m
+"""
+
+SERVICE_CATEGORIES_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  protos AS (SELECT number, lower(nullif(trim(keyword), '')) AS transport FROM ip_protocols),
+  pc AS (SELECT DISTINCT lower(transport) AS t, port, category FROM port_categories),
+  e AS (SELECT raw, {long_field('proto')} AS proto, {long_field('dstport')} AS dstport FROM fgt
+        WHERE {field('type')} = 'traffic'),
+  t AS (SELECT e.*, p.transport FROM e LEFT JOIN protos p ON p.number = e.proto)
+SELECT raw, transport, dstport AS destination_port,
+  CASE WHEN transport IS NULL THEN NULL
+       ELSE coalesce((SELECT any_value(category) FROM pc WHERE pc.t = t.transport AND pc.port = t.dstport
+                      AND t.transport IN ('tcp', 'udp')),
+                     (SELECT any_value(category) FROM pc WHERE pc.t = t.transport AND pc.port IS NULL
+                      AND t.transport NOT IN ('tcp', 'udp')),
+                     'uncategorized') END AS category
+FROM t
+"""
+
+REJECT_SPLIT_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  r AS (SELECT raw, hdr = '' AS env_fail, len(ks) = 0 AS kv_fail, {event_time_sql()} IS NULL AS time_fail,
+          {event_time_sql()} IS NOT NULL AND {field('tz')} IS NULL AS tz_def FROM fgt)
+SELECT raw,
+  list_filter(['_envelope_failure', '_kv_failure', '_time_failure', '_tz_defaulted'],
+              lambda x, i: [env_fail, kv_fail, time_fail, tz_def][i]) AS tags,
+  env_fail OR kv_fail OR time_fail AS rejected
+FROM r
+"""
