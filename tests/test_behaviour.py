@@ -83,3 +83,26 @@ def test_behaviour_facts_counts(spark):
     r = behaviour.behaviour_facts_of(events_of(spark, lines)).where(F.col("source_ip") == "10.0.0.1").first()
     assert (r.destinations, r.connections, r.mean_duration, r.failed_share) == (3, 12, 5.0, 0.25)
     assert r.hour == BASE
+
+
+def test_lateral_chains_match_brute_force_on_random_edges(spark):
+    import random
+
+    rnd = random.Random(11)
+    hosts = [f"10.0.9.{i}" for i in range(1, 9)]
+    edges = []
+    for _ in range(160):
+        a, b = rnd.choice(hosts), rnd.choice(hosts)
+        t = BASE + dt.timedelta(seconds=rnd.randrange(0, 6 * 3600, 60))
+        edges.append((a, b, t))
+    lines = [line(t, a, b, rnd.choice([22, 445, 3389])) for a, b, t in edges]
+    got = {tuple(r) for r in behaviour.lateral_chains_of(events_of(spark, lines)).collect()}
+    uniq = {(a, b, t) for a, b, t in edges if a != b}
+    best = {}
+    for a, b, t1 in uniq:
+        for b2, c, t2 in uniq:
+            if b2 == b and len({a, b, c}) == 3 and t1 < t2 <= t1 + dt.timedelta(hours=1):
+                key = (a, b, c)
+                if key not in best or (t1, t2) < best[key]:
+                    best[key] = (t1, t2)
+    assert got == {(a, b, c, t1, t2) for (a, b, c), (t1, t2) in best.items()}
