@@ -36,10 +36,12 @@ def _source_digest(*modules) -> str:
 
 
 def _parser_version() -> str:
+    import sys
+
     from emberwall.functions import flow, ip, kv, syslog, times
     from emberwall.operators import fortigate
 
-    return _source_digest(fortigate, ip, kv, syslog, times, flow)
+    return _source_digest(fortigate, ip, kv, syslog, times, flow, sys.modules[__name__])
 
 
 _PARSER_VERSION = _parser_version()
@@ -57,11 +59,18 @@ def events(spark: SparkSession, table_dir: str) -> DataFrame:
 
     from emberwall.functions.kv import entries_to_map
 
-    stored = materialized(spark, "fortigate_events", table_path(table_dir, "fgt_log"),
-                          lambda: fortigate_events(read_table(spark, table_dir, "fgt_log")).drop("fields", "hot"),
-                          ["route"], version=_PARSER_VERSION)
-    # the map view is rebuilt from the stored pairs only by jobs that use it
-    return stored.select("*", entries_to_map(F.col("pairs")).alias("fields"))
+    def build():
+        ev = fortigate_events(read_table(spark, table_dir, "fgt_log"))
+        # the message is the tail of the raw line: store where it starts instead of a second copy
+        start = (F.length("raw") - F.length("message")).alias("message_offset")
+        return ev.select(*[c for c in ev.columns if c not in ("fields", "hot", "message")], start)
+
+    stored = materialized(spark, "fortigate_events", table_path(table_dir, "fgt_log"), build, ["route"],
+                          version=_PARSER_VERSION)
+    # the message and the map view are rebuilt only by jobs that use them
+    message = F.substring(F.col("raw"), F.col("message_offset") + 1, 1 << 30)
+    return stored.select(*[c for c in stored.columns if c != "message_offset"], message.alias("message"),
+                         entries_to_map(F.col("pairs")).alias("fields"))
 
 
 def syslog_envelope(spark: SparkSession, table_dir: str) -> DataFrame:

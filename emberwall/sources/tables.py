@@ -86,6 +86,7 @@ def materialized(spark: SparkSession, name: str, source_path: str, build, partit
     (one with _SUCCESS) is reused by every later job on the same input, so the
     expensive derivation runs once and later jobs get Parquet pruning and
     predicate pushdown. Concurrent writers each write their own folder.
+    Partition columns should have few values (such as a log route).
     """
     root = os.path.join(shared_dir(spark), "emberwall", "derived")
     key = hashlib.sha1(f"{fingerprint(spark, source_path)}|{version}".encode("utf-8")).hexdigest()[:20]
@@ -99,7 +100,9 @@ def materialized(spark: SparkSession, name: str, source_path: str, build, partit
                 return spark.read.parquet(cand.toString())
     target = os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:8]}")
     df = build()
-    df.hint("rebalance", *partition_cols).write.partitionBy(*partition_cols).parquet(target)
+    # written straight from the tasks that derive it: no shuffle of the derived rows; partition
+    # columns here have few values, so each task writes only a handful of files
+    df.write.partitionBy(*partition_cols).parquet(target)
     return spark.read.parquet(target)
 
 
