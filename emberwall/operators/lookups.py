@@ -126,8 +126,11 @@ def longest_prefix_lookups(df: DataFrame, targets: list[tuple], ranges: DataFram
 
     ensure_checkpoint_dir(df.sparkSession)
     parsed = parse_ranges(ranges).select("family", "prefix_len", "network", *value_cols).checkpoint()
-    lengths = prefix_lengths(parsed)
-    dim_all = bounded_broadcast(parsed)
+    # one small job gives both the prefix lengths present and the table size
+    stats = parsed.groupBy("family", "prefix_len").count().collect()
+    lengths = sorted(((r["family"], r["prefix_len"]) for r in stats), key=lambda x: (-x[1], x[0]))
+    total = sum(r["count"] for r in stats)
+    dim_all = F.broadcast(parsed) if total <= MAX_BROADCAST_ROWS else parsed
     out = df
     for t_idx, (hex_col, fam_col, prefix, eligible) in enumerate(targets):
         hexkey, fam = F.col(hex_col), F.col(fam_col)
