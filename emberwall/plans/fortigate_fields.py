@@ -448,3 +448,70 @@ SELECT raw,
   env_fail OR kv_fail OR time_fail AS rejected
 FROM r
 """
+
+EVENT_CLASSES_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  e AS (SELECT raw, {field('type')} AS type, {field('subtype')} AS subtype, {field('action')} AS action,
+          {field('utmaction')} AS utmaction, {field('app')} AS app, {field('crscore')} AS crscore FROM fgt)
+SELECT raw, CASE WHEN crscore IS NOT NULL THEN 'alert' ELSE 'event' END AS kind,
+  CASE WHEN type = 'traffic' THEN 'network'
+       ELSE CASE subtype WHEN 'virus' THEN 'malware' WHEN 'webfilter' THEN 'web' WHEN 'waf' THEN 'web'
+                         WHEN 'ips' THEN 'intrusion_detection' WHEN 'ssl' THEN 'certificate' WHEN 'dlp' THEN 'file'
+                         WHEN 'file-filter' THEN 'file' WHEN 'cifs' THEN 'file' WHEN 'emailfilter' THEN 'email' END
+  END AS category,
+  CASE WHEN type = 'traffic' THEN list_filter(['connection',
+         CASE WHEN action = 'deny' OR utmaction = 'block' THEN 'denied' ELSE 'allowed' END,
+         CASE WHEN action = 'start' THEN 'start' ELSE 'end' END,
+         CASE WHEN action IN ('dns', 'ip-conn') THEN 'error' END,
+         CASE WHEN app IS NOT NULL THEN 'protocol' END], lambda x: x IS NOT NULL)
+       ELSE CASE WHEN action IN ('pass', 'detected', 'passthrough', 'permit', 'monitored') THEN ['allowed']
+                 WHEN action IN ('block', 'blocked', 'dropped') THEN ['denied'] ELSE []::VARCHAR[] END
+  END AS types
+FROM e WHERE type IN ('traffic', 'utm')
+"""
+
+_ABSOLUTE_URL = r"^([A-Za-z][A-Za-z0-9+.-]*)://(?:([^@/?#]*)@)?(\[[^\]]*\]|[^:/?#]*)(?::([0-9]*))?(/[^?#]*)?(?:\?([^#]*))?(?:#(.*))?$"
+_RELATIVE_URL = r"^(/[^?#]*)(?:\?([^#]*))?(?:#(.*))?$"
+
+URL_PARTS_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  u AS (SELECT {field('url')} AS url, {field('hostname')} AS hostname FROM fgt),
+  k AS (SELECT url, hostname, regexp_matches(url, '{_ABSOLUTE_URL}') AS abs,
+          NOT regexp_matches(url, '{_ABSOLUTE_URL}') AND regexp_matches(url, '{_RELATIVE_URL}') AS rel
+        FROM u WHERE url IS NOT NULL)
+SELECT url AS original,
+  CASE WHEN abs THEN lower(nullif(regexp_extract(url, '{_ABSOLUTE_URL}', 1), '')) END AS scheme,
+  CASE WHEN abs THEN nullif(regexp_extract(url, '{_ABSOLUTE_URL}', 2), '') END AS "user",
+  CASE WHEN abs THEN nullif(regexp_extract(url, '{_ABSOLUTE_URL}', 3), '') ELSE hostname END AS domain,
+  CASE WHEN abs THEN TRY_CAST(nullif(regexp_extract(url, '{_ABSOLUTE_URL}', 4), '') AS INTEGER) END AS port,
+  CASE WHEN abs THEN nullif(regexp_extract(url, '{_ABSOLUTE_URL}', 5), '')
+       WHEN rel THEN nullif(regexp_extract(url, '{_RELATIVE_URL}', 1), '') END AS path,
+  CASE WHEN abs THEN nullif(regexp_extract(url, '{_ABSOLUTE_URL}', 6), '')
+       WHEN rel THEN nullif(regexp_extract(url, '{_RELATIVE_URL}', 2), '') END AS query,
+  CASE WHEN abs THEN nullif(regexp_extract(url, '{_ABSOLUTE_URL}', 7), '')
+       WHEN rel THEN nullif(regexp_extract(url, '{_RELATIVE_URL}', 3), '') END AS fragment
+FROM k
+"""
+
+_CATALOG = """
+  cat AS (
+    SELECT log_type, field, data_type FROM (
+      SELECT *, row_number() OVER (PARTITION BY log_type, field ORDER BY
+        list_transform(string_split(version, '.'), lambda x: TRY_CAST(x AS INTEGER)) DESC,
+        CASE data_type WHEN 'number' THEN 1 WHEN 'ip' THEN 2 WHEN 'date' THEN 3 WHEN 'string' THEN 4 ELSE 5 END) AS rn
+      FROM field_types) WHERE rn = 1)"""
+
+FIELD_PROFILE_SQL = f"""
+WITH {FORTIGATE_PARSED}, {_CATALOG},
+  p AS (SELECT raw, {field('type')} AS log_type, ks, vs, generate_subscripts(ks, 1) AS i FROM fgt),
+  last AS (SELECT log_type, ks[i] AS field, vs[i] AS v, raw, i,
+             i = len(ks) - list_position(list_reverse(ks), ks[i]) + 1 AS is_last,
+             ks FROM p WHERE log_type IN ('traffic', 'utm', 'event')),
+  vals AS (SELECT log_type, field,
+             CASE WHEN starts_with(v, '"') THEN regexp_extract(v, '^"([^"]*)"?$', 1) ELSE v END AS value
+           FROM last WHERE is_last),
+  agg AS (SELECT log_type, field, count(*) AS rows, count(*) FILTER (WHERE value <> '') AS non_empty
+          FROM vals GROUP BY ALL)
+SELECT a.log_type, a.field, a.rows, a.non_empty, c.data_type AS catalog_type
+FROM agg a LEFT JOIN cat c ON c.log_type = a.log_type AND c.field = a.field
+"""
