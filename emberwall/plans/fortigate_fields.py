@@ -492,26 +492,3 @@ SELECT url AS original,
        WHEN rel THEN nullif(regexp_extract(url, '{_RELATIVE_URL}', 3), '') END AS fragment
 FROM k
 """
-
-_CATALOG = """
-  cat AS (
-    SELECT log_type, field, data_type FROM (
-      SELECT *, row_number() OVER (PARTITION BY log_type, field ORDER BY
-        list_transform(string_split(version, '.'), lambda x: TRY_CAST(x AS INTEGER)) DESC,
-        CASE data_type WHEN 'number' THEN 1 WHEN 'ip' THEN 2 WHEN 'date' THEN 3 WHEN 'string' THEN 4 ELSE 5 END) AS rn
-      FROM field_types) WHERE rn = 1)"""
-
-FIELD_PROFILE_SQL = f"""
-WITH {FORTIGATE_PARSED}, {_CATALOG},
-  p AS (SELECT raw, {field('type')} AS log_type, ks, vs, generate_subscripts(ks, 1) AS i FROM fgt),
-  last AS (SELECT log_type, ks[i] AS field, vs[i] AS v, raw, i,
-             i = len(ks) - list_position(list_reverse(ks), ks[i]) + 1 AS is_last,
-             ks FROM p WHERE log_type IN ('traffic', 'utm', 'event')),
-  vals AS (SELECT log_type, field,
-             CASE WHEN starts_with(v, '"') THEN regexp_extract(v, '^"([^"]*)"?$', 1) ELSE v END AS value
-           FROM last WHERE is_last),
-  agg AS (SELECT log_type, field, count(*) AS rows, count(*) FILTER (WHERE value <> '') AS non_empty
-          FROM vals GROUP BY ALL)
-SELECT a.log_type, a.field, a.rows, a.non_empty, c.data_type AS catalog_type
-FROM agg a LEFT JOIN cat c ON c.log_type = a.log_type AND c.field = a.field
-"""
