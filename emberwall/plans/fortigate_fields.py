@@ -18,8 +18,8 @@ from emberwall.functions.times import local_time_to_utc
 from emberwall.operators import enrich, lookups
 from emberwall.operators.fortigate import fortigate_events
 from emberwall.sources.tables import read_table
-from emberwall.plans.sql_text import (FORTIGATE_PARSED, FORTIGATE_TYPED, checked_sum, event_time_sql, field, locality,
-                                      long_field)
+from emberwall.plans.sql_text import (FORTIGATE_PARSED, FORTIGATE_TYPED, checked_sum, event_time_sql, field,
+                                      is_valid_ip, locality, long_field)
 
 _TYPES = ["traffic", "utm", "event"]
 
@@ -492,3 +492,26 @@ SELECT url AS original,
        WHEN rel THEN nullif(regexp_extract(url, '{_RELATIVE_URL}', 3), '') END AS fragment
 FROM k
 """
+
+CATALOG_TYPING_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  cat AS (
+    SELECT log_type, field, data_type FROM (
+      SELECT *, row_number() OVER (PARTITION BY log_type, field ORDER BY
+        list_transform(string_split(version, '.'), lambda x: TRY_CAST(x AS INTEGER)) DESC,
+        CASE data_type WHEN 'number' THEN 1 WHEN 'ip' THEN 2 WHEN 'date' THEN 3 WHEN 'string' THEN 4 ELSE 5 END) AS rn
+      FROM field_types) WHERE rn = 1),
+  p AS (SELECT raw, {field('type')} AS log_type, ks, vs, generate_subscripts(ks, 1) AS i FROM fgt),
+  last AS (SELECT raw, log_type, ks[i] AS field,
+             CASE WHEN starts_with(vs[i], '"') THEN regexp_extract(vs[i], '^"([^"]*)"?$', 1) ELSE vs[i] END AS value
+           FROM p WHERE log_type IN ('traffic', 'utm', 'event')
+             AND i = len(ks) - list_position(list_reverse(ks), ks[i]) + 1),
+  typed AS (SELECT l.*, coalesce(c.data_type, 'string') AS data_type
+            FROM last l LEFT JOIN cat c ON c.log_type = l.log_type AND c.field = l.field)
+SELECT raw, log_type, field, data_type,
+  CASE WHEN data_type = 'number' AND regexp_full_match(value, '[+-]?[0-9]+') THEN TRY_CAST(value AS BIGINT) END
+    AS as_long,
+  CASE WHEN data_type = 'ip' AND {is_valid_ip('value')} THEN value END AS as_ip,
+  CASE WHEN data_type IN ('string', 'date') THEN value END AS as_text
+FROM typed
+"""
