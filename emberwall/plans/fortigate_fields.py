@@ -515,3 +515,27 @@ SELECT raw, log_type, field, data_type,
   CASE WHEN data_type IN ('string', 'date') THEN value END AS as_text
 FROM typed
 """
+
+_UNQUOTED_VS = "list_transform(vs, lambda v: CASE WHEN starts_with(v, '\"') THEN regexp_extract(v, '^\"([^\"]*)\"?$', 1) ELSE v END)"
+
+KV_PAIRS_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  u AS (SELECT raw, ks, {_UNQUOTED_VS} AS uv FROM fgt)
+SELECT raw,
+  map(list_filter(ks, lambda k, i: i = len(ks) - list_position(list_reverse(ks), k) + 1),
+      list_filter(uv, lambda v, i: i = len(ks) - list_position(list_reverse(ks), ks[i]) + 1)) AS fields
+FROM u
+"""
+
+NESTED_KV_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  r AS (SELECT raw, {field('rawdata')} AS rawdata FROM fgt),
+  items AS (SELECT raw, list_filter(string_split(rawdata, '|'), lambda x: contains(x, '=')) AS it FROM r
+            WHERE rawdata IS NOT NULL),
+  kv AS (SELECT raw, list_transform(it, lambda x: replace(split_part(x, '=', 1), '-', '_')) AS k,
+           list_transform(it, lambda x: substr(x, strpos(x, '=') + 1)) AS v FROM items)
+SELECT raw,
+  map(list_filter(k, lambda x, i: i = len(k) - list_position(list_reverse(k), x) + 1),
+      list_filter(v, lambda y, i: i = len(k) - list_position(list_reverse(k), k[i]) + 1)) AS rawdata
+FROM kv
+"""
