@@ -18,8 +18,8 @@ from emberwall.functions.times import local_time_to_utc
 from emberwall.operators import enrich, lookups
 from emberwall.operators.fortigate import fortigate_events
 from emberwall.sources.tables import read_table
-from emberwall.plans.sql_text import (FORTIGATE_PARSED, FORTIGATE_TYPED, checked_sum, event_time_sql, field,
-                                      is_valid_ip, locality, long_field)
+from emberwall.plans.sql_text import (_HEADER, FORTIGATE_PARSED, FORTIGATE_TYPED, _sq, checked_sum, event_time_sql,
+                                      field, is_valid_ip, locality, long_field)
 
 _TYPES = ["traffic", "utm", "event"]
 
@@ -539,3 +539,36 @@ SELECT raw,
       list_filter(v, lambda y, i: i = len(k) - list_position(list_reverse(k), k[i]) + 1)) AS rawdata
 FROM kv
 """
+
+SYSLOG_ENVELOPE_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  g AS (SELECT raw, received_at, hdr, message, host,
+          regexp_extract(hdr, {_sq(_HEADER)}, 1) AS pri, regexp_extract(hdr, {_sq(_HEADER)}, 2) AS ts,
+          regexp_extract(hdr, {_sq(_HEADER)}, 4) AS mon, regexp_extract(hdr, {_sq(_HEADER)}, 5) AS dd,
+          regexp_extract(hdr, {_sq(_HEADER)}, 6) AS hh, regexp_extract(hdr, {_sq(_HEADER)}, 7) AS mi,
+          regexp_extract(hdr, {_sq(_HEADER)}, 8) AS ss FROM fgt)
+SELECT raw, CAST(nullif(pri, '') AS INTEGER) AS priority, CAST(nullif(pri, '') AS INTEGER) // 8 AS facility,
+  CAST(nullif(pri, '') AS INTEGER) % 8 AS severity,
+  CASE WHEN ts NOT IN ('', '-') THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(ts, '(Z|z|[+-][0-9]{{2}}:?[0-9]{{2}})$')
+                                                               THEN ts ELSE ts || 'Z' END AS TIMESTAMPTZ))
+       WHEN mon <> '' THEN TRY_CAST(make_timestamp(year(timezone('UTC', received_at)),
+                                                (strpos('JanFebMarAprMayJunJulAugSepOctNovDec', mon) + 2) // 3,
+                                                CAST(dd AS BIGINT), CAST(hh AS BIGINT), CAST(mi AS BIGINT),
+                                                CAST(ss AS DOUBLE)) AS TIMESTAMP) END AS header_time,
+  host, message
+FROM g
+"""
+
+RELATED_ENTITIES_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  e AS (SELECT raw, {field('type')} AS type,
+          list_concat([{field('srcip')}, {field('dstip')}, {field('transip')}, {field('tranip')}, {field('remip')}],
+                      coalesce(list_filter(list_transform(string_split({field('ipaddr')}, ','), lambda x: trim(x)),
+                                           lambda x: x <> ''), [])) AS ips,
+          [{field('user')}, {field('unauthuser')}, {field('dstuser')}] AS users FROM fgt),
+  f AS (SELECT raw, list_filter(ips, lambda x: x IS NOT NULL AND {is_valid_ip('x')}) AS vi,
+          list_filter(users, lambda x: x IS NOT NULL AND x <> '') AS vu FROM e WHERE type IN ('traffic', 'utm', 'event'))
+SELECT raw, list_filter(vi, lambda x, i: list_position(vi, x) = i) AS related_ip,
+  list_filter(vu, lambda x, i: list_position(vu, x) = i) AS related_user
+FROM f
+"""
