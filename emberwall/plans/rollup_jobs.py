@@ -10,7 +10,7 @@ from emberwall.operators import lookups, rollups
 from emberwall.plans.fortigate_fields import events
 from emberwall.sources import sinks
 from emberwall.sources.tables import read_table
-from emberwall.plans.sql_text import FORTIGATE_PARSED, event_time_sql, field, is_internal, is_valid_ip, long_field
+from emberwall.plans.sql_text import FORTIGATE_PARSED, event_time_sql, field, is_internal, is_valid_ip, locality, long_field
 
 DIRECTION_COLUMNS = ["minute"] + [n for n, _ in rollups.DIRECTION_KEYS] + [
     "sessions", "bytes_sum", "sent_sum", "received_sum", "duration_ns_sum", "risk_max"]
@@ -105,3 +105,37 @@ SELECT {_DIRECTION_KEYS},
   max(crscore) AS risk_max
 FROM f WHERE direction IS NOT NULL GROUP BY ALL
 """
+
+LOCALITY_ROLLUP_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  protos AS (SELECT number, lower(nullif(trim(keyword), '')) AS transport FROM ip_protocols),
+  pc AS (SELECT DISTINCT lower(transport) AS t, port, category FROM port_categories),
+  ev AS (
+    SELECT host, {field('type')} AS type, {field('subtype')} AS subtype, {field('policytype')} AS policytype,
+      {field('logid')} AS logid, {field('srcip')} AS srcip, {field('dstip')} AS dstip, {field('srcintf')} AS srcintf,
+      {field('dstintf')} AS dstintf, {field('policyid')} AS policyid, {field('policyname')} AS policyname,
+      {field('service')} AS service, {long_field('proto')} AS proto, {long_field('dstport')} AS dstport,
+      {field('app')} AS app, {field('appcat')} AS appcat, {field('action')} AS action, {field('utmaction')} AS utmaction,
+      {field('vd')} AS vd, {field('sessionid')} AS sessionid, {long_field('crscore')} AS crscore,
+      {long_field('sentbyte')} AS sentbyte, {long_field('rcvdbyte')} AS rcvdbyte, {event_time_sql()} AS event_time,
+      {locality(field('srcip'))} AS sl, {locality(field('dstip'))} AS dl
+    FROM fgt),
+  f AS (
+    SELECT ev.*, p.transport FROM ev LEFT JOIN protos p ON p.number = ev.proto
+    WHERE type = 'traffic' AND subtype = 'forward' AND policytype = 'policy' AND logid IS DISTINCT FROM '0000000020'
+      AND sl IN ('private', 'public') AND dl IN ('private', 'public')),
+  c AS (
+    SELECT f.*, coalesce(
+      (SELECT any_value(category) FROM pc WHERE pc.t = f.transport AND pc.port = f.dstport AND f.transport IN ('tcp', 'udp')),
+      (SELECT any_value(category) FROM pc WHERE pc.t = f.transport AND pc.port IS NULL AND f.transport NOT IN ('tcp', 'udp')),
+      'uncategorized') AS protocol_category
+    FROM f)
+SELECT sl || '2' || dl AS pair, date_trunc('minute', event_time) AS minute, srcip AS source_ip, dstip AS destination_ip,
+  srcintf AS ingress_interface, dstintf AS egress_interface,
+  CASE WHEN policyid IS NOT NULL THEN policyid || ' - ' || coalesce(policyname, 'NoRuleName') END AS rule_id_name,
+  service, protocol_category, app AS application, appcat AS app_category, action, utmaction AS utm_action,
+  host AS observer_hostname, vd AS vdom,
+  count(sessionid) AS sessions, CAST(coalesce(sum(crscore), 0) AS BIGINT) AS risk_sum,
+  CAST(coalesce(sum(sentbyte + rcvdbyte), 0) AS BIGINT) AS bytes_sum
+FROM c GROUP BY ALL
+"""
