@@ -264,3 +264,26 @@ def test_kv_dialects(spark, table_dir):
             continue
         exp[(r["listener"], r["raw"], tuple(sorted(f.items())))] += 1
     assert got == exp
+
+
+def test_facet_cascade(spark, table_dir):
+    from emberwall.plans import exploration
+
+    rows = []
+    for r in brute.rows(table_dir, "fgt_log"):
+        f = brute.fields(r["raw"])
+        if f.get("type") != "traffic":
+            continue
+        s, d = brute.internal(f.get("srcip")), brute.internal(f.get("dstip"))
+        dirn = None if s is None or d is None else (
+            "internal" if s and d else "outbound" if s else "inbound" if d else "external")
+        rows.append((brute.envelope(r["raw"])["host"], f.get("vd"), f.get("subtype"), dirn))
+    exp, sel = [], rows
+    for i, facet in enumerate(["host", "vd", "subtype", "direction"]):
+        c = Counter(r[i] for r in sel if r[i] is not None)
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:25]
+        exp += [(facet, k + 1, v, n) for k, (v, n) in enumerate(ranked)]
+        if not ranked:
+            break
+        sel = [r for r in sel if r[i] == ranked[0][0]]
+    assert sorted(tuple(r) for r in exploration.facet_values(spark, table_dir).collect()) == sorted(exp)
