@@ -371,3 +371,36 @@ SELECT b.device_name, b.classification, b.severity, b.events, b.processes, CAST(
 FROM base b LEFT JOIN r ON b.device_name IS NOT DISTINCT FROM r.device_name
   AND b.classification IS NOT DISTINCT FROM r.classification AND b.severity IS NOT DISTINCT FROM r.severity
 """
+
+
+def _layout_value_sql(name: str) -> str:
+    """SQL CASE over the log type picking a named PAN-OS field from the shifted cell list c."""
+    from emberwall.operators.panos import LAYOUTS
+
+    arms = [f"WHEN '{t}' THEN c[{layout.index(name) + 1}]" for t, layout in LAYOUTS.items() if name in layout]
+    return f"nullif(CASE log_type {' '.join(arms)} END, '')"
+
+
+def _int_sql(text: str) -> str:
+    return f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END)"
+
+
+PANOS_INGEST_SQL = f"""
+WITH cells AS (
+    SELECT raw, received_at,
+      list_transform(regexp_extract_all(
+          regexp_replace(raw, '^<[0-9]{{1,3}}>[A-Z][a-z]{{2}} {{1,2}}[0-9]{{1,2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} \\S+ ', ''),
+          '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+        lambda x: CASE WHEN starts_with(x, '"') AND ends_with(x, '"') AND length(x) > 1
+                       THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+    FROM panos_log),
+  shifted AS (SELECT raw, received_at, CASE WHEN f[1] = '1' THEN f[2:] ELSE f END AS c FROM cells),
+  typed AS (SELECT raw, received_at, c, c[3] AS log_type FROM shifted)
+SELECT raw, received_at, log_type,
+  CASE WHEN log_type IS NOT NULL AND log_type <> '' THEN 'panos.' || lower(log_type) ELSE '_unmatched' END AS dataset,
+  {_layout_value_sql('src')} AS source_ip, {_layout_value_sql('dst')} AS destination_ip,
+  {_int_sql(_layout_value_sql('sport'))} AS source_port, {_int_sql(_layout_value_sql('dport'))} AS destination_port,
+  lower({_layout_value_sql('proto')}) AS transport, {_layout_value_sql('action')} AS action,
+  {_int_sql(_layout_value_sql('sessionid'))} AS session_id, {_int_sql(_layout_value_sql('bytes'))} AS network_bytes
+FROM typed
+"""
