@@ -18,8 +18,8 @@ from emberwall.functions.times import local_time_to_utc
 from emberwall.operators import enrich, lookups
 from emberwall.operators.fortigate import fortigate_events
 from emberwall.sources.tables import read_table
-from emberwall.plans.sql_text import (_HEADER, FORTIGATE_PARSED, FORTIGATE_TYPED, _sq, checked_sum, event_time_sql,
-                                      field, is_valid_ip, locality, long_field)
+from emberwall.plans.sql_text import (_HEADER, FORTIGATE_PARSED, FORTIGATE_TYPED, PANOS_CELLS, _sq, checked_sum,
+                                      event_time_sql, field, is_valid_ip, locality, long_field)
 
 _TYPES = ["traffic", "utm", "event"]
 
@@ -572,3 +572,15 @@ SELECT raw, list_filter(vi, lambda x, i: list_position(vi, x) = i) AS related_ip
   list_filter(vu, lambda x, i: list_position(vu, x) = i) AS related_user
 FROM f
 """
+
+PROTOCOL_NAMES_SQL = f"""
+WITH {FORTIGATE_PARSED}, {PANOS_CELLS},
+  protos AS (SELECT number, lower(nullif(trim(keyword), '')) AS transport FROM ip_protocols),
+  fg AS (SELECT raw, {long_field('proto')} AS iana_number FROM fgt
+         WHERE list_position(ks, 'proto') IS NOT NULL),
+  pa AS (SELECT raw, lower(nullif(c[29], '')) AS transport FROM shifted WHERE c[3] IN ('TRAFFIC', 'THREAT'))
+SELECT 'fortigate' AS product, fg.raw, fg.iana_number, p.transport FROM fg LEFT JOIN protos p ON p.number = fg.iana_number
+UNION ALL
+SELECT 'panos' AS product, pa.raw, CAST(p.number AS BIGINT) AS iana_number, pa.transport
+FROM pa LEFT JOIN protos p ON p.transport = pa.transport
+"""
