@@ -13,7 +13,7 @@ from emberwall.operators import lookups
 from emberwall.operators.panos import layout_map, panos_events, panos_records
 from emberwall.sources import sinks
 from emberwall.sources.tables import read_table
-from emberwall.plans.sql_text import APPLIANCE_BODIES, field, kv_lists, plain_field, semicolon_lists
+from emberwall.plans.sql_text import APPLIANCE_BODIES, PANOS_CELLS, field, kv_lists, plain_field, semicolon_lists
 
 
 def _appliance(spark: SparkSession, table_dir: str, *listeners: str) -> DataFrame:
@@ -404,3 +404,20 @@ SELECT raw, received_at, log_type,
   {_int_sql(_layout_value_sql('sessionid'))} AS session_id, {_int_sql(_layout_value_sql('bytes'))} AS network_bytes
 FROM typed
 """
+
+
+def _layout_map_sql() -> str:
+    """SQL CASE over the log type building the map of named, non-empty cells of that layout."""
+    from emberwall.operators.panos import LAYOUTS, named_layout
+
+    arms = []
+    for t, layout in LAYOUTS.items():
+        entries = ", ".join(f"{{'k': '{n}', 'v': c[{i + 1}]}}" for i, n in named_layout(layout))
+        arms.append(f"WHEN '{t}' THEN map_from_entries(list_filter([{entries}], lambda e: e.v IS NOT NULL AND e.v <> ''))")
+    return f"CASE c[3] {' '.join(arms)} ELSE MAP {{}} END"
+
+
+PANOS_LAYOUTS_SQL = f"""
+WITH {PANOS_CELLS}
+SELECT raw, c[3] AS log_type, CAST(len(c) AS INTEGER) AS field_count, {_layout_map_sql()} AS fields FROM shifted
+"""
