@@ -421,3 +421,38 @@ PANOS_LAYOUTS_SQL = f"""
 WITH {PANOS_CELLS}
 SELECT raw, c[3] AS log_type, CAST(len(c) AS INTEGER) AS field_count, {_layout_map_sql()} AS fields FROM shifted
 """
+
+
+# CEF records: seven header cells ('\|' is a literal bar) and the extension split before each ' key='.
+_CEF_ROWS = r"""
+  cef0 AS (
+    SELECT raw, received_at, CASE WHEN strpos(raw, 'CEF:') > 0 THEN substr(raw, strpos(raw, 'CEF:')) END AS rec
+    FROM appliance_log WHERE listener = 'cortex'),
+  cef1 AS (
+    SELECT raw, received_at, rec, regexp_extract(rec, '^CEF:(?:(?:[^|\\]|\\.)*\|){7}', 0) AS hdr FROM cef0),
+  cef2 AS (
+    SELECT raw, received_at, nullif(hdr, '') AS hdr,
+      list_transform(regexp_extract_all(substr(hdr, 5), '((?:[^|\\]|\\.)*)\|', 1),
+                     lambda x: regexp_replace(x, '\\([\\=|])', '\1', 'g')) AS h,
+      CASE WHEN hdr <> '' THEN substr(rec, length(hdr) + 1) END AS ext FROM cef1),
+  cef3 AS (
+    SELECT raw, received_at, hdr, h,
+      list_filter(string_split(regexp_replace(coalesce(ext, ''), '\s+([A-Za-z0-9]+)=', chr(1) || '\1=', 'g'), chr(1)),
+                  lambda x: regexp_matches(x, '^[A-Za-z0-9]+=')) AS items FROM cef2),
+  cef AS (
+    SELECT raw, received_at, hdr, h,
+      list_transform(items, lambda x: split_part(x, '=', 1)) AS ks,
+      list_transform(items, lambda x: regexp_replace(rtrim(substr(x, strpos(x, '=') + 1)), '\\([\\=|])', '\1', 'g'))
+        AS vs FROM cef3)"""
+
+_LAST = "list_filter({v}, lambda y, i: i = len(ks) - list_position(list_reverse(ks), ks[i]) + 1)"
+
+CEF_FIELDS_SQL = f"""
+WITH {_CEF_ROWS}
+SELECT raw, h[1] AS cef_version, h[2] AS device_vendor, h[3] AS device_product, h[4] AS device_version,
+  h[5] AS signature_id, h[6] AS name, h[7] AS severity,
+  CASE WHEN hdr IS NULL THEN MAP {{}} ELSE
+    map(list_filter(ks, lambda k, i: i = len(ks) - list_position(list_reverse(ks), k) + 1), {_LAST.format(v='vs')}) END
+    AS extension
+FROM cef
+"""
