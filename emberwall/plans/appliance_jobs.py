@@ -456,3 +456,37 @@ SELECT raw, h[1] AS cef_version, h[2] AS device_vendor, h[3] AS device_product,
     AS extension
 FROM cef
 """
+
+
+def _cef_value(key: str) -> str:
+    return f"list_reverse(vs)[list_position(list_reverse(ks), '{key}')]"
+
+
+def _pascal_sql(text: str) -> str:
+    words = f"string_split(trim(regexp_replace(lower({text}), '[^a-z0-9]+', ' ', 'g')), ' ')"
+    return f"array_to_string(list_transform({words}, lambda w: upper(left(w, 1)) || substr(w, 2)), '')"
+
+
+def _custom_entries_sql() -> str:
+    items = [(f"cs{i}", f"cs{i}Label") for i in range(1, 7)] + [(f"fs{i}", f"fs{i}Label") for i in range(1, 3)]
+    parts = []
+    for val, lab in items:
+        key = f"coalesce({_pascal_sql(_cef_value(lab))}, '{lab}')"
+        parts.append(f"CASE WHEN {_cef_value(val)} IS NOT NULL THEN {{'k': {key}, 'v': {_cef_value(val)}}} END")
+    return f"list_filter([{', '.join(parts)}], lambda e: e IS NOT NULL)"
+
+
+CORTEX_INGEST_SQL = f"""
+WITH {_CEF_ROWS},
+  c AS (SELECT raw, h, ks, vs, {_custom_entries_sql()} AS ent FROM cef)
+SELECT raw, {_cef_value('src')} AS source_ip,
+  CASE WHEN regexp_full_match({_cef_value('spt')}, '[+-]?[0-9]+') THEN TRY_CAST({_cef_value('spt')} AS BIGINT) END
+    AS source_port,
+  {_cef_value('shost')} AS host_name, {_cef_value('suser')} AS user_name, {_cef_value('filePath')} AS file_path,
+  {_cef_value('fileHash')} AS file_sha256, {_cef_value('mitreTactic')} AS tactic, {_cef_value('act')} AS action,
+  h[7] AS severity,
+  map(list_transform(list_filter(ent, lambda e, i: i = len(ent) - list_position(list_reverse(list_transform(ent, lambda x: x.k)), e.k) + 1), lambda e: e.k),
+      list_transform(list_filter(ent, lambda e, i: i = len(ent) - list_position(list_reverse(list_transform(ent, lambda x: x.k)), e.k) + 1), lambda e: e.v))
+    AS custom
+FROM c
+"""
