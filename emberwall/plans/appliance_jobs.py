@@ -13,7 +13,8 @@ from emberwall.operators import lookups
 from emberwall.operators.panos import layout_map, panos_events, panos_records
 from emberwall.sources import sinks
 from emberwall.sources.tables import read_table
-from emberwall.plans.sql_text import APPLIANCE_BODIES, PANOS_CELLS, field, kv_lists, plain_field, semicolon_lists
+from emberwall.plans.sql_text import (APPLIANCE_BODIES, PANOS_CELLS, field, is_valid_ip, kv_lists, plain_field,
+                                      semicolon_lists)
 
 
 def _appliance(spark: SparkSession, table_dir: str, *listeners: str) -> DataFrame:
@@ -490,3 +491,100 @@ SELECT raw, {_cef_value('src')} AS source_ip,
     AS custom
 FROM c
 """
+
+
+def _int_text(text: str) -> str:
+    return f"(CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS BIGINT) END)"
+
+
+def _epoch_text(text: str) -> str:
+    return f"(CASE WHEN regexp_full_match({text}, '[0-9]{{1,12}}') THEN make_timestamp(CAST({text} AS BIGINT) * 1000000) END)"
+
+
+def _valid_or_null(text: str) -> str:
+    return f"(CASE WHEN {is_valid_ip(text)} THEN {text} END)"
+
+
+_OCT = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
+_V4_IN_TEXT = rf"(?:^|[^0-9.])({_OCT}\.{_OCT}\.{_OCT}\.{_OCT})(?:$|[^0-9.]|\.$|\.[^0-9])"
+
+FORTICLIENT_INGEST_SQL = f"""
+WITH {APPLIANCE_BODIES},
+  k AS (SELECT raw, {kv_lists('body')} FROM app WHERE listener = 'forticlient')
+SELECT raw, {_epoch_text(field('timestamp'))} AS event_time, {field('hostname')} AS host_name,
+  {field('deviceip')} AS host_ip, {field('user')} AS user_name,
+  coalesce({field('processname')}, {field('srcname')}) AS process_name, {field('srcip')} AS source_ip,
+  {_valid_or_null(field('dstip'))} AS destination_ip, {field('remotename')} AS remote_name,
+  {_int_text(field('vulnid'))} AS vulnerability_id, {field('vulnseverity')} AS vulnerability_severity,
+  nullif(regexp_extract(coalesce({field('msg')}, ''), '{_V4_IN_TEXT}', 1), '') AS msg_ip
+FROM k
+"""
+
+_ADC_LISTS = """list_transform(list_filter(regexp_extract_all(body, '(?:[^,"]|"[^"]*"?)+', 0),
+                                           lambda x: contains(x, '=')), lambda x: split_part(x, '=', 1)) AS ks,
+           list_transform(list_filter(regexp_extract_all(body, '(?:[^,"]|"[^"]*"?)+', 0),
+                                      lambda x: contains(x, '=')),
+                          lambda x: replace(substr(x, strpos(x, '=') + 1), '"', '')) AS vs"""
+
+FORTIADC_INGEST_SQL = f"""
+WITH {APPLIANCE_BODIES},
+  k AS (SELECT raw, {_ADC_LISTS} FROM app WHERE listener = 'fortiadc')
+SELECT raw,
+  CASE WHEN regexp_full_match({plain_field('date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+        AND regexp_full_match({plain_field('time')}, '[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+       THEN TRY_CAST({plain_field('date')} || ' ' || {plain_field('time')} AS TIMESTAMP) END AS event_time,
+  CASE WHEN {plain_field('type')} IS NOT NULL AND {plain_field('subtype')} IS NOT NULL
+       THEN 'fortinet.fortiadc.' || {plain_field('type')} || '.' || {plain_field('subtype')} ELSE '_unmatched' END
+    AS dataset,
+  {plain_field('src')} AS source_ip, {_int_text(plain_field('src_port'))} AS source_port,
+  {plain_field('dst')} AS destination_ip, {_int_text(plain_field('dst_port'))} AS destination_port,
+  {_int_text(plain_field('proto'))} AS iana_number, {plain_field('policy')} AS policy, {plain_field('fqdn')} AS fqdn,
+  {plain_field('resip')} AS resolved_ip
+FROM k
+"""
+
+FORTISANDBOX_INGEST_SQL = f"""
+WITH {APPLIANCE_BODIES},
+  k AS (SELECT raw, {kv_lists('body')} FROM app WHERE listener = 'fortisandbox')
+SELECT raw, {field('fname')} AS file_name, {field('md5')} AS file_md5, {field('sha1')} AS file_sha1,
+  {field('sha256')} AS file_sha256, {_int_text(field('sizebin'))} AS file_size,
+  {_epoch_text(field('scanstart'))} AS scan_start, {_epoch_text(field('scanend'))} AS scan_end,
+  {field('rating')} AS verdict, coalesce({field('srcip')}, {field('cip')}) AS source_ip,
+  coalesce({field('dstip')}, {field('sip')}) AS destination_ip
+FROM k
+"""
+
+FORTIAPPSEC_INGEST_SQL = f"""
+WITH {APPLIANCE_BODIES},
+  k AS (SELECT raw, {kv_lists('body')} FROM app WHERE listener = 'fortiappsec'),
+  w AS (SELECT raw, {field('type')} AS type, {field('log_id')} AS log_id,
+          coalesce({field('src_ip')}, {field('src')}) AS src, {field('dst')} AS dst,
+          {field('src_port')} AS sp, {field('dst_port')} AS dp, {field('http_method')} AS m,
+          {field('http_host')} AS http_host, {field('http_url')} AS url, {field('http_retcode')} AS rc,
+          {field('cat')} AS category FROM k)
+SELECT raw, CASE WHEN type IS NOT NULL THEN 'fortinet.fortiappsec.' || type ELSE '_unmatched' END AS dataset,
+  type AS log_type, {_valid_or_null('src')} AS source_ip, {_int_text('sp')} AS source_port,
+  {_valid_or_null('dst')} AS destination_ip, {_int_text('dp')} AS destination_port, upper(m) AS http_method,
+  http_host, split_part(url, '?', 1) AS url_path, {_int_text('rc')} AS http_status, category,
+  CASE WHEN type = 'attack' THEN s.description END AS attack_name
+FROM w LEFT JOIN waf_signatures s ON s.log_id = w.log_id
+"""
+
+FORTIWEB_INGEST_SQL = f"""
+WITH {APPLIANCE_BODIES},
+  j AS (SELECT raw, CASE WHEN regexp_matches(body, '^\\s*\\{{.*\\}}\\s*$') AND json_valid(body) THEN body END AS b
+        FROM app WHERE listener = 'fortiweb'),
+  w AS (SELECT raw, json_extract_string(b, '$.type') AS type, json_extract_string(b, '$.log_id') AS log_id,
+          json_extract_string(b, '$.src') AS src, json_extract_string(b, '$.dst') AS dst,
+          json_extract_string(b, '$.src_port') AS sp, json_extract_string(b, '$.dst_port') AS dp,
+          json_extract_string(b, '$.http_method') AS m, json_extract_string(b, '$.http_host') AS http_host,
+          json_extract_string(b, '$.http_url') AS url, json_extract_string(b, '$.http_retcode') AS rc,
+          json_extract_string(b, '$.http_request_bytes') AS rq, json_extract_string(b, '$.http_response_bytes') AS rs
+        FROM j)
+SELECT raw, CASE WHEN type IS NOT NULL THEN 'fortinet.fortiweb.' || type ELSE '_unmatched' END AS dataset,
+  type AS log_type, {_valid_or_null('src')} AS source_ip, {_int_text('sp')} AS source_port,
+  {_valid_or_null('dst')} AS destination_ip, {_int_text('dp')} AS destination_port, upper(m) AS http_method,
+  http_host, split_part(url, '?', 1) AS url_path, {_int_text('rc')} AS http_status, {_int_text('rq')} AS request_bytes,
+  {_int_text('rs')} AS response_bytes, CASE WHEN type = 'attack' THEN s.description END AS attack_name
+FROM w LEFT JOIN waf_signatures s ON s.log_id = w.log_id
+"""
