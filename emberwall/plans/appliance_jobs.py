@@ -588,3 +588,36 @@ SELECT raw, CASE WHEN type IS NOT NULL THEN 'fortinet.fortiweb.' || type ELSE '_
   {_int_text('rs')} AS response_bytes, CASE WHEN type = 'attack' THEN s.description END AS attack_name
 FROM w LEFT JOIN waf_signatures s ON s.log_id = w.log_id
 """
+
+FORTIMAIL_INGEST_SQL = f"""
+WITH {APPLIANCE_BODIES},
+  k AS (SELECT raw, {kv_lists('body')} FROM app WHERE listener = 'fortimail'),
+  m AS (SELECT raw, ks, vs, {field('msg')} AS msg, {field('type')} AS type, {field('disposition')} AS disp FROM k),
+  st AS (SELECT *, list_filter(regexp_extract_all(coalesce(msg, ''), '(?:[^,\\[\\(]|\\[[^\\]]*\\]|\\([^\\)]*\\))+', 0),
+                               lambda x: regexp_matches(x, '^\\s*stat=')) AS stats FROM m)
+SELECT raw, CASE WHEN type IS NOT NULL THEN 'fortinet.fortimail.' || type ELSE '_unmatched' END AS dataset,
+  {field('hfrom')} AS email_from, {field('from')} AS email_sender, {field('to')} AS email_to,
+  {field('subject')} AS subject, {field('direction')} AS direction,
+  nullif(regexp_extract(coalesce({field('client_ip')}, ''), '{_V4_IN_TEXT}', 1), '') AS source_ip,
+  nullif(regexp_extract(coalesce({field('dst_ip')}, ''), '{_V4_IN_TEXT}', 1), '') AS destination_ip,
+  list_filter(list_transform(string_split(disp, ';'), lambda x: trim(x)), lambda x: x <> '') AS disposition,
+  CASE WHEN len(stats) > 0 THEN regexp_replace(stats[-1], '^\\s*stat=|\\s+$', '', 'g') END AS relay_status
+FROM st
+"""
+
+FORTIEDR_INGEST_SQL = f"""
+WITH {APPLIANCE_BODIES},
+  k AS (SELECT raw, {semicolon_lists('edr_body')} FROM app WHERE listener = 'fortiedr'),
+  e AS (SELECT raw, {plain_field('Message Type')} AS mt, {plain_field('Description')} AS d,
+          {plain_field('Source IP')} AS sip, {plain_field('Device Name')} AS device_name,
+          {plain_field('Process Path')} AS process_path, {plain_field('Rules List')} AS rl FROM k)
+SELECT raw, mt AS message_type,
+  CASE WHEN mt IS NOT NULL AND mt <> '' THEN 'fortinet.fortiedr.' || replace(lower(mt), ' ', '_') ELSE '_unmatched' END
+    AS dataset,
+  device_name, process_path,
+  list_filter(list_transform(string_split(rl, ','), lambda x: trim(x)), lambda x: x <> '') AS rules,
+  CASE WHEN sip <> 'N/A' THEN nullif(regexp_extract(sip, '{_V4_IN_TEXT}', 1), '') END AS source_ip,
+  CASE WHEN mt = 'Audit' THEN TRY_CAST(nullif(regexp_extract(d, 'Event ([0-9]+)', 1), '') AS BIGINT) END AS event_id,
+  CASE WHEN mt = 'Audit' THEN nullif(regexp_extract(d, '\\bwas (\\S+)', 1), '') END AS audit_action
+FROM e
+"""
