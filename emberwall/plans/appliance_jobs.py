@@ -621,3 +621,41 @@ SELECT raw, mt AS message_type,
   CASE WHEN mt = 'Audit' THEN nullif(regexp_extract(d, '\\bwas (\\S+)', 1), '') END AS audit_action
 FROM e
 """
+
+
+def _last_map(ks: str, vs: str) -> str:
+    """SQL map of aligned key / value lists in which a repeated key keeps its last value."""
+    keep = f"lambda x, i: i = len({ks}) - list_position(list_reverse({ks}), {ks}[i]) + 1"
+    return f"map(list_filter({ks}, {keep}), list_filter({vs}, {keep}))"
+
+
+KV_DIALECTS_SQL = f"""
+WITH {APPLIANCE_BODIES},
+  adc AS (SELECT listener, raw, {_ADC_LISTS} FROM app WHERE listener = 'fortiadc'),
+  edr AS (SELECT listener, raw, {semicolon_lists('edr_body')} FROM app WHERE listener = 'fortiedr')
+SELECT listener, raw, {_last_map('ks', 'vs')} AS fields FROM adc
+UNION ALL
+SELECT listener, raw, {_last_map('ks', 'vs')} AS fields FROM edr
+"""
+
+JSON_BODY_SQL = f"""
+WITH {APPLIANCE_BODIES},
+  j AS (SELECT raw, coalesce(regexp_matches(body, '^\\s*\\{{.*\\}}\\s*$') AND json_valid(body), false) AS valid, body
+        FROM app WHERE listener = 'fortiweb')
+SELECT raw, valid,
+  CASE WHEN valid THEN map_from_entries(list_transform(json_keys(body),
+    lambda k: {{'k': k, 'v': json_extract_string(body, '$."' || k || '"')}})) END AS fields
+FROM j
+"""
+
+CLEAN_FIELDS_SQL = f"""
+WITH {APPLIANCE_BODIES},
+  e AS (SELECT raw, {semicolon_lists('edr_body')} FROM app WHERE listener = 'fortiedr'),
+  l AS (SELECT raw,
+          list_filter(list_zip(ks, vs), lambda x, i: i = len(ks) - list_position(list_reverse(ks), ks[i]) + 1) AS last
+        FROM e),
+  c AS (SELECT raw, last, list_filter(last, lambda x: x[2] <> '' AND x[2] <> 'N/A') AS kept FROM l),
+  r AS (SELECT raw, list_transform(kept, lambda x: regexp_replace(x[1], '\\s', '', 'g')) AS ck,
+          list_transform(kept, lambda x: x[2]) AS cv, CAST(len(last) - len(kept) AS INTEGER) AS removed FROM c)
+SELECT raw, {_last_map('ck', 'cv')} AS cleaned, removed FROM r
+"""

@@ -18,8 +18,9 @@ from emberwall.functions.times import local_time_to_utc
 from emberwall.operators import enrich, lookups
 from emberwall.operators.fortigate import fortigate_events
 from emberwall.sources.tables import read_table
-from emberwall.plans.sql_text import (_HEADER, FORTIGATE_PARSED, FORTIGATE_TYPED, PANOS_CELLS, _sq, checked_sum,
-                                      event_time_sql, field, is_valid_ip, locality, long_field)
+from emberwall.plans.sql_text import (_HEADER, APPLIANCE_BODIES, FORTIGATE_PARSED, FORTIGATE_TYPED, PANOS_CELLS, _sq,
+                                      checked_sum, event_time_sql, field, is_valid_ip, kv_lists, locality, long_field,
+                                      plain_field, semicolon_lists)
 
 _TYPES = ["traffic", "utm", "event"]
 
@@ -584,3 +585,18 @@ UNION ALL
 SELECT 'panos' AS product, pa.raw, CAST(p.number AS BIGINT) AS iana_number, pa.transport
 FROM pa LEFT JOIN protos p ON p.transport = pa.transport
 """
+
+LIST_FIELDS_SQL = f"""
+WITH {FORTIGATE_PARSED}, {APPLIANCE_BODIES},
+  edr AS (SELECT raw, {semicolon_lists('edr_body')} FROM app WHERE listener = 'fortiedr'),
+  mail AS (SELECT raw, {kv_lists('body')} FROM app WHERE listener = 'fortimail'),
+  src AS (
+    SELECT raw, 'dns_answers' AS source, {field('ipaddr')} AS text, ',' AS sep FROM fgt
+      WHERE {field('type')} = 'utm' AND {field('subtype')} = 'dns' AND {field('ipaddr')} IS NOT NULL
+    UNION ALL SELECT raw, 'edr_rules', {plain_field('Rules List')}, ',' FROM edr WHERE {plain_field('Rules List')} IS NOT NULL
+    UNION ALL SELECT raw, 'edr_macs', {plain_field('MAC Address')}, ',' FROM edr WHERE {plain_field('MAC Address')} IS NOT NULL
+    UNION ALL SELECT raw, 'mail_disposition', {field('disposition')}, ';' FROM mail WHERE {field('disposition')} IS NOT NULL),
+  items AS (SELECT raw, source,
+              list_filter(list_transform(string_split(text, sep), lambda x: trim(x)), lambda x: x <> '') AS items FROM src)
+SELECT raw, source, items, CAST(len(items) AS INTEGER) AS item_count FROM items
+"""
