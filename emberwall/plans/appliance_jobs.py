@@ -659,3 +659,41 @@ WITH {APPLIANCE_BODIES},
           list_transform(kept, lambda x: x[2]) AS cv, CAST(len(last) - len(kept) AS INTEGER) AS removed FROM c)
 SELECT raw, {_last_map('ck', 'cv')} AS cleaned, removed FROM r
 """
+
+EDR_AUDIT_PATTERNS_SQL = f"""
+WITH {APPLIANCE_BODIES},
+  k AS (SELECT raw, {semicolon_lists('edr_body')} FROM app WHERE listener = 'fortiedr'),
+  a AS (SELECT raw, {plain_field('Description')} AS d FROM k WHERE {plain_field('Message Type')} = 'Audit'),
+  m AS (SELECT raw, d,
+          CASE WHEN regexp_matches(d, '^Event (\\d+) was (\\S+)') THEN 1
+               WHEN regexp_matches(d, '^(.+?) to "?([^"]*?)"? for event (\\d+)') THEN 2
+               WHEN regexp_matches(d, '^Collector \\[.*?\\] state was (\\S+) to "?([^"]*?)"?$') THEN 3
+               WHEN regexp_matches(d, '^Collector \\[.*?\\] was (\\S+) and added to the system') THEN 4
+               WHEN regexp_matches(d, '^Application \\[(.*?)\\] version \\[.*?\\] from vendor \\[.*?\\] was marked as (.+)$') THEN 5
+               WHEN regexp_matches(d, '^Exception from event (\\d+) on .*? by \\[.*?\\] was (\\S+)') THEN 6
+               WHEN regexp_matches(d, '^Exception created for groups? "?([^"]*?)"? .*?event (\\d+)') THEN 7
+               WHEN regexp_matches(d, '^Collector \\[(.*?)\\] was (\\S+) from Collector group \\[.*?\\] to collector group \\[(.*?)\\]') THEN 8
+               WHEN regexp_matches(d, '^Collector \\[.*?\\] was (\\S+)') THEN 9 END AS p
+        FROM a)
+SELECT raw,
+  TRY_CAST(CASE p WHEN 1 THEN regexp_extract(d, '^Event (\\d+) was', 1)
+                  WHEN 2 THEN regexp_extract(d, 'for event (\\d+)', 1)
+                  WHEN 6 THEN regexp_extract(d, '^Exception from event (\\d+)', 1)
+                  WHEN 7 THEN regexp_extract(d, '^Exception created for groups? "?([^"]*?)"? .*?event (\\d+)', 2) END AS BIGINT)
+    AS event_id,
+  CASE p WHEN 1 THEN regexp_extract(d, '^Event \\d+ was (\\S+)', 1)
+         WHEN 2 THEN regexp_extract(d, '^(.+?) to "?([^"]*?)"? for event (\\d+)', 1)
+         WHEN 3 THEN regexp_extract(d, ' state was (\\S+) to', 1)
+         WHEN 4 THEN regexp_extract(d, '\\] was (\\S+) and added', 1)
+         WHEN 5 THEN regexp_extract(d, ' was marked as (.+)$', 1)
+         WHEN 6 THEN regexp_extract(d, '\\] was (\\S+)', 1)
+         WHEN 8 THEN regexp_extract(d, '^Collector \\[.*?\\] was (\\S+) from', 1)
+         WHEN 9 THEN regexp_extract(d, '^Collector \\[.*?\\] was (\\S+)', 1) END AS action,
+  CASE p WHEN 2 THEN regexp_extract(d, '^(.+?) to "?([^"]*?)"? for event (\\d+)', 2) END AS classification,
+  CASE p WHEN 3 THEN regexp_extract(d, ' state was \\S+ to "?([^"]*?)"?$', 1) END AS device_state,
+  CASE p WHEN 5 THEN regexp_extract(d, '^Application \\[(.*?)\\]', 1) END AS application,
+  CASE p WHEN 8 THEN regexp_extract(d, '^Collector \\[(.*?)\\]', 1) END AS component,
+  CASE p WHEN 7 THEN regexp_extract(d, '^Exception created for groups? "?([^"]*?)"? ', 1)
+         WHEN 8 THEN regexp_extract(d, 'to collector group \\[(.*?)\\]', 1) END AS "group"
+FROM m
+"""
