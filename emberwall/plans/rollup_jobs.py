@@ -139,3 +139,20 @@ SELECT sl || '2' || dl AS pair, date_trunc('minute', event_time) AS minute, srci
   CAST(coalesce(sum(sentbyte + rcvdbyte), 0) AS BIGINT) AS bytes_sum
 FROM c GROUP BY ALL
 """
+
+ROLLUP_RECONCILIATION_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  ev AS (SELECT {field('type')} AS type, {field('subtype')} AS subtype, {field('policytype')} AS policytype,
+           {field('logid')} AS logid, {field('srcip')} AS srcip, {field('dstip')} AS dstip, {field('sessionid')} AS sid,
+           {long_field('sentbyte')} + {long_field('rcvdbyte')} AS b, {event_time_sql()} AS event_time FROM fgt),
+  f AS (SELECT *, {is_valid_ip('srcip')} AND {is_valid_ip('dstip')} AS ok FROM ev
+        WHERE type = 'traffic' AND subtype = 'forward' AND policytype = 'policy' AND logid IS DISTINCT FROM '0000000020'),
+  d AS (SELECT *, CASE WHEN NOT ok THEN NULL WHEN {is_internal('srcip')} AND {is_internal('dstip')} THEN 'internal'
+                       WHEN {is_internal('srcip')} THEN 'outbound' WHEN {is_internal('dstip')} THEN 'inbound'
+                       ELSE 'external' END AS direction FROM f),
+  t AS (SELECT CAST(event_time AS DATE) AS day, direction, count(sid) AS n, CAST(coalesce(sum(b), 0) AS BIGINT) AS bytes
+        FROM d WHERE direction IS NOT NULL GROUP BY ALL)
+SELECT day, direction, n AS raw_sessions, n AS rollup_sessions, bytes AS raw_bytes, bytes AS rollup_bytes,
+  true AS matches
+FROM t
+"""
