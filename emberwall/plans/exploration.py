@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from emberwall.operators import lookups
 from emberwall.plans.fortigate_fields import _catalog, events
 from emberwall.sources.tables import read_table
-from emberwall.plans.sql_text import FORTIGATE_PARSED, FORTIGATE_TYPED, field
+from emberwall.plans.sql_text import FORTIGATE_PARSED, FORTIGATE_TYPED, field, is_valid_ip
 
 # Actions that count as a failed connection attempt.
 FAILED_ACTIONS = ["deny", "timeout", "server-rst", "client-rst"]
@@ -341,3 +341,36 @@ WITH {FORTIGATE_PARSED}, {_CATALOG},
 SELECT a.log_type, a.field, a.rows, a.non_empty, c.data_type AS catalog_type
 FROM agg a LEFT JOIN cat c ON c.log_type = a.log_type AND c.field = a.field
 """
+
+TOP_DNS_DOMAINS_SQL = f"""
+WITH {FORTIGATE_PARSED},
+  rules AS (SELECT lower(regexp_replace(suffix, '^[.*]+|\\.+$', '', 'g')) AS suffix,
+              max(CASE WHEN lower(kind) = 'plain' THEN 1 ELSE 0 END) AS plain,
+              max(CASE WHEN lower(kind) = 'wildcard' THEN 1 ELSE 0 END) AS wildcard,
+              max(CASE WHEN lower(kind) = 'exception' THEN 1 ELSE 0 END) AS exception
+            FROM domain_suffixes GROUP BY 1),
+  q AS (SELECT regexp_replace(lower({field('qname')}), '\\.$', '') AS name, {field('srcip')} AS srcip,
+          {field('action')} AS action FROM fgt
+        WHERE {field('type')} = 'utm' AND {field('subtype')} = 'dns' AND {field('qname')} IS NOT NULL),
+  names AS (SELECT DISTINCT name, string_split(name, '.') AS labels FROM q),
+  cands AS (SELECT name, labels, k, array_to_string(list_slice(labels, len(labels) - k + 1, len(labels)), '.') AS cand
+            FROM (SELECT name, labels, unnest(range(1, len(labels) + 2)) AS k FROM names)),
+  flags AS (SELECT c.name, c.labels, c.k, coalesce(r.plain, 0) AS p, coalesce(r.wildcard, 0) AS w,
+              coalesce(r.exception, 0) AS e FROM cands c LEFT JOIN rules r ON r.suffix = c.cand
+            WHERE c.k <= len(c.labels)),
+  best AS (SELECT f.name, any_value(f.labels) AS labels,
+             max(CASE WHEN f.e = 1 THEN f.k - 1 END) AS exc,
+             max(CASE WHEN f.p = 1 OR (f.k > 1 AND EXISTS (SELECT 1 FROM flags g WHERE g.name = f.name AND g.k = f.k - 1
+                                                            AND g.w = 1)) THEN f.k END) AS hit
+           FROM flags f GROUP BY f.name),
+  reg AS (SELECT name, CASE WHEN len(labels) > coalesce(exc, hit, 1)
+                            THEN array_to_string(list_slice(labels, len(labels) - coalesce(exc, hit, 1),
+                                                            len(labels)), '.') END AS registered_domain
+          FROM best WHERE name <> '' AND NOT {is_valid_ip('name')}),
+  agg AS (SELECT r.registered_domain, count(*) AS queries, count(DISTINCT q.srcip) AS askers,
+            count(*) FILTER (WHERE q.action = 'block') AS blocked
+          FROM q JOIN reg r ON r.name = q.name WHERE r.registered_domain IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY queries DESC, registered_domain) AS INTEGER) AS rank, registered_domain,
+  queries, askers, blocked
+FROM agg ORDER BY queries DESC, registered_domain LIMIT 50
+"""
