@@ -58,6 +58,17 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "emberwall", job, uuid.uuid4().hex)
 
 
+def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result once under the shared folder and read it back.
+
+    Later steps then reuse it instead of deriving it again, with Parquet column
+    pruning, and a lost executor costs a re-read only.
+    """
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
