@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwall.llm import chat, hash_tree, host_rules, simhash
+from emberwall.llm import chat, hash_tree, host_rules, packing, permutation_index, simhash, token_store, toxicity
 from emberwall.sources.tables import read_table, stored
 
 SHARDS = 24
+CAPACITY = 1024
+END_ID = 2
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, whose labels no model sees."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, table_dir: str) -> toxicity.Model:
+    """Fitted on labelled documents, but for those held out."""
+    labels = read_table(spark, table_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
+    texts = read_table(spark, table_dir, "documents").select("doc_id", "text")
+    return toxicity.fit(spark, texts.join(labels, "doc_id"), "doc_id", "text", "toxic")
 
 
 def shard_documents(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -54,3 +75,31 @@ def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
     """Text facts of every document, whether it fails the base rules, and whether it is kept given its host's record."""
     judged = host_rules.apply_host_rules(spark, read_table(spark, table_dir, "documents"), "doc_id", "text", "source")
     return judged.select("doc_id", *host_rules.FACTS, "base_failed", "kept", "source", "host_rate")
+
+
+def toxicity_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Probability that each document is toxic, judged by its whole text, and the verdict at one half."""
+    docs = read_table(spark, table_dir, "documents").select("doc_id", "text", _held_out().alias("held_out"))
+    scored = toxicity.add_scores(docs, "text", toxicity_model(spark, table_dir)).drop("text")
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def pack_documents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 1024 tokens; one row per piece, with its place."""
+    docs = read_table(spark, table_dir, "documents")
+    pieces = packing.token_pieces(docs, "doc_id", "text", tokenizer_file("byte_bpe_50k.json"), END_ID, CAPACITY)
+    return packing.pack(spark, stored(spark, pieces, "token_pieces"), ["doc_id", "piece"], "length", CAPACITY)
+
+
+def document_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Write the token ids of all documents as binary files, and read every document back by its key."""
+    docs = read_table(spark, table_dir, "documents")
+    manifest = token_store.write_store(spark, docs, "doc_id", "text", tokenizer_file("word_bpe_49k.json"), END_ID)
+    return token_store.read_store(manifest).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth, by cosine over the whole table."""
+    vectors = read_table(spark, table_dir, "embeddings")
+    found = permutation_index.nearest(spark, vectors, "vec_id", "embedding", F.col("vec_id") % 50 == 0)
+    return found.withColumn("rank", F.col("rank").cast("int"))
