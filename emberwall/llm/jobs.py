@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwall.llm import chat, hash_tree, host_rules, packing, permutation_index, simhash, token_store, toxicity
+from emberwall.llm import (chat, hash_tree, host_rules, line_dedup, mixing, packing, permutation_index, simhash, token_store,
+                           toxicity)
 from emberwall.sources.tables import read_table, stored
 
 SHARDS = 24
 CAPACITY = 1024
 END_ID = 2
+#: Share of all words that each language is to have.
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
 
 
 def tokenizer_file(name: str) -> str:
@@ -103,3 +106,34 @@ def nearest_vectors(spark: SparkSession, table_dir: str) -> DataFrame:
     vectors = read_table(spark, table_dir, "embeddings")
     found = permutation_index.nearest(spark, vectors, "vec_id", "embedding", F.col("vec_id") % 50 == 0)
     return found.withColumn("rank", F.col("rank").cast("int"))
+
+
+def deduplicate_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All documents without the runs of lines that an earlier one holds, and how many lines went."""
+    docs = read_table(spark, table_dir, "documents")
+    return line_dedup.remove_repeated_lines(spark, docs, "doc_id", "text").select("doc_id", "text", "deleted_lines")
+
+
+def languages(spark: SparkSession, table_dir: str) -> mixing.Domains:
+    """What the languages look like, learned from the labelled documents."""
+    known = read_table(spark, table_dir, "labels").select("doc_id").distinct()
+    texts = read_table(spark, table_dir, "documents").select("doc_id", "text", "lang")
+    return mixing.learn_domains(texts.join(known, "doc_id"), "doc_id", "text", "lang")
+
+
+def word_count(text: Column) -> Column:
+    return F.size(F.split(F.btrim(F.coalesce(text, F.lit(""))), "\\s+")).cast("double")
+
+
+def mix_languages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rate at which to take every document so that languages get their weights, and how many copies that makes.
+
+    No document's rate is under 1: rarer languages are repeated, nothing is dropped.
+    """
+    known = languages(spark, table_dir)
+    docs = read_table(spark, table_dir, "documents").select("doc_id", "text", word_count(F.col("text")).alias("tokens"))
+    judged = stored(spark, mixing.add_membership(docs, "text", known).drop("text"), "membership")
+    steps = mixing.fit_rates(judged, "tokens", "membership", known.names, LANGUAGE_WEIGHTS, least=1.0)
+    named = F.map_from_arrays(F.array(*map(F.lit, known.names)).cast("array<string>"), F.col("membership"))
+    return (judged.withColumn("rate", mixing.rate(steps, 1.0)).withColumn("copies", mixing.copies("doc_id", "rate"))
+            .select("doc_id", "tokens", named.alias("membership"), "rate", "copies"))
