@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwall.llm.tokens import encoder, together
+from emberwall.llm.tokens import encoder
 from emberwall.sources.tables import stored
 
 #: Pieces that are packed with one another, about.
@@ -33,22 +33,23 @@ def token_pieces(df: DataFrame, key: str, text: str, tokenizer: str, end_id: int
     names = ["piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
+        def rows(batch: pa.RecordBatch, out: list[tuple]) -> pa.RecordBatch:
+            columns = [pa.array([x[i] for x in out], t) for i, t in enumerate((pa.int32(), pa.int64(), pa.int64(), pa.int64()), 1)]
+            if with_ids:
+                columns.append(pa.array([x[5].view(np.int32) for x in out], pa.list_(pa.int32())))
+            return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array([x[0] for x in out])), *columns], names=[key, *names])
+
         for batch in batches:
-            for first, texts in together(batch.column(1).to_pylist()):
-                rows, out = [], []
-                for row, ids in enumerate(encoder(tokenizer).encode(texts), first):
-                    ids += end
-                    size = len(ids) // 4
-                    head = (size - 1) % capacity + 1
-                    for piece, (a, b) in enumerate(zip([0, *range(head, size, capacity)], range(head, size + 1, capacity))):
-                        own = ids[4 * a:4 * b]
-                        rows.append(row)
-                        out.append((piece, a, b - a, zlib.crc32(own), own))
-                columns = [pa.array([x[i] for x in out], t) for i, t in enumerate((pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
-                if with_ids:
-                    columns.append(pa.array([np.frombuffer(x[4], "<i4") for x in out], pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *columns], names=[key, *names])
+            out = []
+            for row, ids in enumerate(encoder(tokenizer).encode(batch.column(1), end_id)):
+                head = (len(ids) - 1) % capacity + 1
+                for piece, (a, b) in enumerate(zip([0, *range(head, len(ids), capacity)], range(head, len(ids) + 1, capacity))):
+                    out.append((row, piece, a, b - a, zlib.crc32(ids[a:b]), ids[a:b] if with_ids else None))
+                if len(out) >= 4096:
+                    yield rows(batch, out)
+                    out = []
+            if out:
+                yield rows(batch, out)
 
     kind = df.schema[key].dataType.simpleString()
     schema = f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids

@@ -25,11 +25,11 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberwall.llm.tokens import encoder, together
+from emberwall.llm.tokens import encoder
 from emberwall.sources.tables import run_dir, stored
 
-#: Bytes of ids after which a task begins another file.
-FILE_BYTES = 128 << 20
+#: Ids after which a task begins another file.
+FILE_IDS = 32 << 20
 MANIFEST = "file string, documents long, tokens long, first_key long"
 #: Stands for a missing key.
 NO_KEY = -(1 << 63)
@@ -82,19 +82,19 @@ class KeyIndex:
         return out
 
 
-def pack_file(keys: np.ndarray, documents: list[bytes], width: int) -> bytes:
-    """One file of documents (ids as little-endian unsigned 32-bit integers) in the order given."""
+def pack_file(keys: np.ndarray, documents: list[np.ndarray], width: int) -> bytes:
+    """One file of documents (their ids) in the order given."""
     distinct, first = np.unique(keys, return_index=True)
     index = KeyIndex.build(distinct)
     number = index.number(distinct)
     slots, prints = np.zeros(len(distinct), "<u4"), np.zeros(len(distinct), "<u4")
     slots[number], prints[number] = first, _prints(distinct)
-    starts = np.concatenate(([0], np.cumsum([len(d) // 4 for d in documents]))).astype("<i8")
-    ids = b"".join(documents) if width == 4 else np.frombuffer(b"".join(documents), "<u4").astype("<u2").tobytes()
+    starts = np.concatenate(([0], np.cumsum(list(map(len, documents))))).astype("<i8")
+    ids = np.concatenate([d.astype(f"<u{width}") for d in documents]) if documents else np.zeros(0, "<u2")
     sections = {"keys": keys.astype("<i8"), "starts": starts, "bits": np.packbits(index.bits), "levels": index.levels.astype("<i8"),
                 "slots": slots, "prints": prints}
     head = {"documents": len(keys), "width": width, "sections": [(name, x.dtype.str, len(x)) for name, x in sections.items()]}
-    return b"".join([json.dumps(head).encode(), b"\n", *(x.tobytes() for x in sections.values()), ids])
+    return b"".join([json.dumps(head).encode(), b"\n", *(x.tobytes() for x in [*sections.values(), ids])])
 
 
 class TokenFile:
@@ -142,27 +142,25 @@ def write_store(spark: SparkSession, df: DataFrame, key: str, text: str, tokeniz
         from pyarrow import fs
 
         files, path = fs.FileSystem.from_uri(folder)
-        end, keys, documents, size = np.array([end_id], "<u4").tobytes(), [], [], 0
+        keys, documents, size = [], [], 0
 
         def close() -> pa.RecordBatch:
             nonlocal keys, documents, size
-            name, own = f"tokens-{uuid.uuid4().hex}.bin", np.concatenate(keys)
+            name, own = f"tokens-{uuid.uuid4().hex}.bin", np.array(keys, np.int64)
             files.create_dir(path, recursive=True)
             width = 2 if max(encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
             with files.open_output_stream(f"{path}/{name}") as out:
                 out.write(pack_file(own, documents, width))
-            row = pa.RecordBatch.from_pydict({"file": [f"{folder}/{name}"], "documents": [len(own)], "tokens": [size // 4], "first_key": [int(own[0])]})
+            row = pa.RecordBatch.from_pydict({"file": [f"{folder}/{name}"], "documents": [len(own)], "tokens": [size], "first_key": [int(own[0])]})
             keys, documents, size = [], [], 0
             return row
 
         for batch in batches:
-            own = np.asarray(batch.column(0))
-            for first, texts in together(batch.column(1).to_pylist()):
-                found = [ids + end for ids in encoder(tokenizer).encode(texts)]
-                keys.append(own[first:first + len(found)])
-                documents += found
-                size += sum(map(len, found))
-                if size >= FILE_BYTES:
+            for own, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer).encode(batch.column(1), end_id)):
+                keys.append(own)
+                documents.append(ids)
+                size += len(ids)
+                if size >= FILE_IDS:
                     yield close()
         if documents:
             yield close()

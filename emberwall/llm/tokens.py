@@ -4,27 +4,32 @@ from __future__ import annotations
 
 import os
 import sys
+from array import array
 from collections.abc import Iterator
-from itertools import chain, filterfalse
 from types import ModuleType
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Words whose ids a worker remembers; bounds its memory.
-REMEMBERED = 1_000_000
-#: Characters encoded together.
-TOGETHER = 1 << 20
-#: Marks the first word of a text; no text can hold it.
-FIRST = "\ud800"
+#: Words whose ids a worker keeps at hand, and as many again that it met before those; bounds its memory.
+REMEMBERED = 500_000
+#: Bytes of text that are split together, and texts whose ids are put together at once.
+TOGETHER, AT_ONCE = 32 << 20, 1024
+#: Marks the first word of a text, which has no space before it.
+FIRST = "\0"
+#: Marks that both kinds of tokenizer split from the letter before them.
+MARKS = "!#$%&*,.:;?|"
 
 
 class Encoder:
-    """Encodes texts word by word and remembers the words.
+    """Encodes every distinct word of many texts once, and remembers the words.
 
     Made for tokenizers that never join characters across a space that separates
-    two words, as byte-level and word-end BPE do: the ids of a text are those of
-    its words, each with the space before it. Where several white spaces meet, the
-    whole text is encoded in one go. Special tokens in a text are ordinary text.
+    two words, nor a letter and a mark after it, as byte-level and word-end BPE do:
+    the ids of a text are those of its words, each with the space before it. A text
+    in which several white spaces meet is encoded in one go. Special tokens in a
+    text are ordinary text.
     """
 
     def __init__(self, file: str) -> None:
@@ -33,32 +38,76 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes | None] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _bytes(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[list[str]]) -> None:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Make words known that can be encoded apart from their neighbours."""
+        known, older, split, ask = self.known, self.older, [], set()
+        for word in words:
+            if (ids := older.get(word)) is not None:
+                known[word] = ids
+                continue
+            stem = word.rstrip(MARKS)
+            if len(stem) < len(word) and stem and stem[-1].isalpha():
+                split.append((word, stem, tail := FIRST + word[len(stem):]))
+                ask.add(tail)
+                ask.add(stem)
+            else:
+                ask.add(word)
+        new = [w for w in ask if w not in known]
+        known.update(zip(new, self._bytes([w[1:] if w[0] == FIRST else " " + w for w in new])))
+        for word, stem, tail in split:
+            known[word] = known[stem] + known[tail]
+
+    def _words(self, words: list[str]) -> tuple[list[bytes], list[int]]:
+        """The ids of distinct words, and the places of those that can't be encoded apart."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = set(filterfalse(self.known.__contains__, chain.from_iterable(words)))
-        plain = {w: w[1:] if w[:1] == FIRST else " " + w for w in new}
-        apart = [w for w in new if (bare := w.removeprefix(FIRST)) and not bare[0].isspace() and not bare[-1].isspace()]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(apart, self._bytes([plain[w] for w in apart])))
-        self.known[FIRST] = b""
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        words = [(FIRST + t).split(" ") for t in texts]
-        self._learn(words)
-        out = []
-        for text, own in zip(texts, words):
-            try:
-                out.append(b"".join(map(self.known.__getitem__, own)))
-            except TypeError:  # a word that can't be encoded apart
-                out.append(self._bytes([text])[0])
-        return out
+            self.known, self.older = {FIRST: b""}, self.known
+        ids = list(map(self.known.get, words))
+        new = [i for i, found in enumerate(ids) if found is None]
+        whole = [i for i in new if not (bare := words[i].removeprefix(FIRST)) or bare[0].isspace() or bare[-1].isspace()]
+        skip = set(whole)
+        self._learn([words[i] for i in new if i not in skip])
+        for i in new:
+            ids[i] = b"" if i in skip else self.known[words[i]]
+        return ids, [i for i in whole if words[i] != FIRST]
+
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
+        """Of each text its ids and then `end_id`, as unsigned 32-bit integers; a null text is empty."""
+        texts = pc.fill_null(texts, "")
+        sizes = np.cumsum(np.asarray(pc.binary_length(texts), dtype=np.int64))
+        at = 0
+        while at < len(texts):
+            until = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + TOGETHER, "right")))
+            yield from self._encode(texts.slice(at, until - at), end_id)
+            at = until
+
+    def _encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
+        split = pc.split_pattern(pc.binary_join_element_wise(FIRST, texts, ""), " ")
+        bounds = np.asarray(split.offsets) - split.offsets[0].as_py()
+        found = split.flatten().dictionary_encode()
+        ids, apart = self._words(found.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, flat, words = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), np.uint32), np.asarray(found.indices)
+        odd = np.zeros(len(ids) + 1, bool)
+        odd[apart] = True
+        whole = np.add.reduceat(odd[words], bounds[:-1]) > 0
+        whole |= np.asarray(pc.match_substring(texts, FIRST), dtype=bool)
+        for i in range(0, len(texts), AT_ONCE):
+            cuts = bounds[i:i + AT_ONCE + 1]
+            own = words[cuts[0]:cuts[-1]]
+            size = sizes[own]
+            ends = np.concatenate(([0], np.cumsum(size)))
+            together = flat[np.repeat(starts[own] - ends[:-1], size) + np.arange(ends[-1])]
+            last = ends[cuts - cuts[0]]
+            together = np.insert(together, last[1:], np.uint32(end_id))
+            last += np.arange(len(last))
+            for j, (a, b) in enumerate(zip(last[:-1].tolist(), last[1:].tolist()), i):
+                yield np.frombuffer(self._bytes([texts[j].as_py()])[0] + array("I", [end_id]).tobytes(), np.uint32) if whole[j] else together[a:b]
 
 
 def encoder(file: str) -> Encoder:
@@ -67,16 +116,3 @@ def encoder(file: str) -> Encoder:
     if file not in memory.__dict__:
         setattr(memory, file, Encoder(file))
     return getattr(memory, file)
-
-
-def together(texts: list[str | None]) -> Iterator[tuple[int, list[str]]]:
-    """(place of the first, texts) in runs of about TOGETHER characters; null texts become empty."""
-    first, run, size = 0, [], 0
-    for text in texts:
-        run.append(text or "")
-        size += len(run[-1])
-        if size >= TOGETHER:
-            yield first, run
-            first, run, size = first + len(run), [], 0
-    if run:
-        yield first, run
