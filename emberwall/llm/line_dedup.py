@@ -9,15 +9,24 @@ from emberwall.llm.columns import bound
 from emberwall.sources.tables import stored
 
 #: A line ends with a line feed, or with the space after a sentence; it keeps what ends it.
-LINE_ENDS = r"(?<=\n)(?=\S)|(?<=[.!?] )(?=\S)"
+LINE_ENDS = ("\n", ". ", "! ", "? ")
+#: Put after line ends to split there.
+CUT = "\u0001"
 #: Of so many lines in a row, at least one is a fingerprint.
 WINDOW = 3
 #: Fewest words of a repeated run that is deleted.
 LEAST_WORDS = 20
+#: Characters that make a line a fingerprint whatever its neighbours.
+LONG = 200
 
 
 def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), LINE_ENDS)
+    body = F.coalesce(text, F.lit(""))
+    marked = body
+    for end in LINE_ENDS:
+        marked = F.replace(marked, F.lit(end), F.lit(end + CUT))
+    # a text that holds the mark itself is split by the slower expression, which loses nothing
+    return F.when(F.contains(body, F.lit(CUT)), F.split(body, r"(?<=\n)|(?<=[.!?] )")).otherwise(F.split(marked, CUT))
 
 
 def _words(line: Column) -> Column:
@@ -26,12 +35,17 @@ def _words(line: Column) -> Column:
     return F.length(trimmed) - F.length(F.translate(trimmed, " \n\t", "")) + 1
 
 
-def fingerprints(df: DataFrame, key: str, text: str, window: int = WINDOW, least_words: int = LEAST_WORDS) -> DataFrame:
+def _hash(line: Column) -> Column:
+    """Hash of a line without the space around it; turned so that the blank line's is large and seldom a minimum."""
+    return F.bitwise_not(F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))))
+
+
+def fingerprints(df: DataFrame, key: str, text: str, window: int = WINDOW) -> DataFrame:
     """Winnowed lines of every text: line hash, key, place, and the lines around it.
 
     Of every `window` lines in a row the one with the smallest hash is taken, so two
     texts that share `window` lines in a row share a fingerprint in them, wherever
-    they lie. Lines that alone are long enough to delete are all taken. `around`
+    they lie. Lines of LONG characters or more are all taken, blank ones never. `around`
     holds short hashes of the window - 1 lines on either side, nearest first, which
     is as far as the next fingerprint can be.
     """
@@ -47,13 +61,14 @@ def fingerprints(df: DataFrame, key: str, text: str, window: int = WINDOW, least
             F.get(hashes, p)["hash"].alias("hash"), p.alias("place"),
             *[short(p + side * k).alias(f"{name}{k}") for side, name in ((-1, "before"), (1, "after")) for k in range(1, window)]))
 
-    hashed = F.transform(_lines(F.col(text)), lambda x: F.struct(F.xxhash64(F.btrim(x, F.lit(" \t\r\n"))).alias("hash"), (_words(x) >= least_words).alias("long")))
-    found = df.where(F.btrim(text, F.lit(" \t\r\n")) != "").select(F.col(key).alias("key"), F.explode(bound(hashed, chosen)).alias("line"))
+    hashed = F.transform(_lines(F.col(text)), lambda x: F.struct(_hash(x).alias("hash"), (F.length(x) >= LONG).alias("long")))
+    found = df.where(F.btrim(text, F.lit(" \t\r\n")) != "").select(F.col(key).alias("key"), F.explode(bound(hashed, chosen)).alias("line")).where(
+        F.col("line.hash") != _hash(F.lit("")))
     around = [f"{name}{k}" for name in ("before", "after") for k in range(1, window)]
     return found.select("line.hash", "key", "line.place", F.struct(*[F.col(f"line.{c}") for c in around]).alias("around"))
 
 
-def repeated_runs(spark: SparkSession, df: DataFrame, key: str, text: str, window: int = WINDOW, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_runs(spark: SparkSession, df: DataFrame, key: str, text: str, window: int = WINDOW) -> DataFrame:
     """(key, runs): stretches of lines, as first and last place, that stand earlier in the corpus too.
 
     Texts go by their key, lines by their place. Every fingerprint is joined to its
@@ -61,7 +76,7 @@ def repeated_runs(spark: SparkSession, df: DataFrame, key: str, text: str, windo
     for each and no pairs. From there the match is extended both ways for as long
     as the lines around agree; stretches that touch are one run.
     """
-    lines = stored(spark, fingerprints(df, key, text, window, least_words), "line_prints")
+    lines = stored(spark, fingerprints(df, key, text, window), "line_prints")
     firsts = (lines.groupBy("hash").agg(F.min(F.struct("key", "place", "around")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select(F.col("hash").alias("first_hash"), "first"))
     again = lines.join(firsts, F.col("hash") == F.col("first_hash")).where(
@@ -91,9 +106,9 @@ def remove_repeated_lines(spark: SparkSession, df: DataFrame, key: str, text: st
     becomes empty. What remains of a text keeps its characters and order. Adds
     deleted_lines (long). Rows with equal keys count as one text; rows without a key
     or text stay as they are. Runs of fewer than `window` lines may be missed unless
-    one line alone has `least_words` words.
+    they hold a line of LONG characters.
     """
-    runs = repeated_runs(spark, df, key, text, window, least_words).select(F.col("key").alias("repeated_key"), F.col("runs").alias("repeated_runs"))
+    runs = repeated_runs(spark, df, key, text, window).select(F.col("key").alias("repeated_key"), F.col("runs").alias("repeated_runs"))
 
     def cut(lines: Column) -> Column:
         size = lambda r: r["b"] - r["a"] + 1
