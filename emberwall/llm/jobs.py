@@ -32,7 +32,7 @@ def toxicity_model(spark: SparkSession, table_dir: str) -> toxicity.Model:
     """Fitted on labelled documents, but for those held out."""
     labels = read_table(spark, table_dir, "labels").where(~_held_out()).select("doc_id", "toxic")
     texts = read_table(spark, table_dir, "documents").select("doc_id", "text")
-    return toxicity.fit(spark, texts.join(labels, "doc_id"), "doc_id", "text", "toxic")
+    return toxicity.fit(spark, texts, labels, "doc_id", "text", "toxic")
 
 
 def shard_documents(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -117,8 +117,8 @@ def deduplicate_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 def languages(spark: SparkSession, table_dir: str) -> mixing.Domains:
     """What the languages look like, learned from the labelled documents."""
     known = read_table(spark, table_dir, "labels").select("doc_id").distinct()
-    texts = read_table(spark, table_dir, "documents").select("doc_id", "text", "lang")
-    return mixing.learn_domains(texts.join(known, "doc_id"), "doc_id", "text", "lang")
+    docs = read_table(spark, table_dir, "documents")
+    return mixing.learn_domains(docs.select("doc_id", "text"), docs.select("doc_id", "lang").join(known, "doc_id"), "doc_id", "text", "lang")
 
 
 def word_count(text: Column) -> Column:

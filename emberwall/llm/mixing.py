@@ -35,10 +35,12 @@ def _buckets(text: str) -> np.ndarray:
     return (codes(characters(text), GRAM) >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def learn_domains(labelled: DataFrame, key: str, text: str, domain: str) -> Domains:
-    """Naive Bayes over character n-grams, from at most SAMPLE texts with a domain."""
-    sample = (labelled.where(F.col(domain).isNotNull() & F.col(text).isNotNull()).orderBy(F.xxhash64(key), key).limit(SAMPLE)
-              .select(F.col(domain).cast("string").alias("domain"), F.col(text).alias("text")))
+def learn_domains(texts: DataFrame, labelled: DataFrame, key: str, text: str, domain: str) -> Domains:
+    """Naive Bayes over character n-grams, from the texts of at most SAMPLE keys labelled with a domain."""
+    picked = (labelled.where(F.col(domain).isNotNull()).select(F.col(key).alias("picked"), F.col(domain).cast("string").alias("domain"))
+              .orderBy(F.xxhash64("picked"), "picked", "domain").limit(SAMPLE))
+    sample = (texts.where(F.col(text).isNotNull()).select(F.col(key).alias("own_key"), F.col(text).alias("text"))
+              .join(F.broadcast(picked), F.col("own_key") == F.col("picked")).select("domain", "text"))  # SAMPLE rows at most
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

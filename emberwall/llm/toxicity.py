@@ -81,16 +81,19 @@ def _ratios(sample: DataFrame) -> list[tuple[int, float]]:
     return [(r["gram"], r["ratio"]) for r in best.collect()]
 
 
-def fit(spark: SparkSession, labelled: DataFrame, key: str, text: str, label: str) -> Model:
-    """Fit a model on at most SAMPLE labelled texts (label 1 or 0; rows without one are left out).
+def fit(spark: SparkSession, texts: DataFrame, labels: DataFrame, key: str, text: str, label: str) -> Model:
+    """Fit a model on the texts of at most SAMPLE labelled keys (label 1 or 0; others are left out).
+
+    The keys are picked first, so only their texts leave the scan.
 
     Every n-gram that is telling enough becomes a feature of the size of its
     log-count ratio, and logistic regression weighs the features. Where the labels
     hold only one class, or nothing tells them apart, every score is the share of 1.
     """
-    picked = (labelled.where(F.col(label).isin(0, 1)).orderBy(F.xxhash64(key), key).limit(SAMPLE)
-              .select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).cast("int").alias("label")))
-    sample = stored(spark, picked, "toxicity_sample")
+    picked = (labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("picked"), F.col(label).cast("int").alias("label"))
+              .orderBy(F.xxhash64("picked"), "picked", "label").limit(SAMPLE))
+    found = texts.join(F.broadcast(picked), F.col(key) == F.col("picked"))  # SAMPLE rows at most
+    sample = stored(spark, found.select(F.coalesce(F.col(text), F.lit("")).alias("text"), "label"), "toxicity_sample")
     ones, rows = sample.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
     share = math.log((ones + 0.5) / (rows - ones + 0.5))
     ratios = sorted(_ratios(sample.repartition(spark.sparkContext.defaultParallelism)), key=lambda x: x[0] % 2 ** 64) if 0 < ones < rows else []
