@@ -78,3 +78,8 @@ def seconds_to_ns(seconds: Column) -> Column:
 def rule_id_name(policyid: Column, policyname: Column) -> Column:
     """'7 - name' label of a firewall rule ('NoRuleName' when the name is absent)."""
     return F.when(policyid.isNotNull(), F.concat(policyid, F.lit(" - "), F.coalesce(policyname, F.lit("NoRuleName"))))
+
+
+def whole_sum(column: str) -> Column:
+    """Sum of a long column as a long: 0 of no values, NULL where dirty values add up beyond the range."""
+    return F.coalesce(F.sum(F.col(column).cast("decimal(38,0)")), F.lit(0)).try_cast("long")

@@ -20,7 +20,8 @@ IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 # An IPv4 literal inside free text: not glued to further digits or dots.
 IPV4_IN_TEXT = rf"(?<![0-9.]){_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}(?![0-9]|\.[0-9])"
 # Candidate IPv6 literal inside free text (validated afterwards).
-IPV6_IN_TEXT = r"(?<![0-9A-Fa-f:.])[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?::(?:[0-9]{1,3}\.){3}[0-9]{1,3})?(?![0-9A-Fa-f:])"
+IPV6_IN_TEXT = (r"(?<![0-9A-Fa-f:.])(?:[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){1,6}:(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9])"
+                r"|[0-9A-Fa-f]{0,4}(?::[0-9A-Fa-f]{0,4}){2,7}(?<=[0-9A-Fa-f]|::))(?![0-9A-Fa-f]|:[0-9A-Fa-f:])")
 
 
 def _ipv6_pattern() -> str:

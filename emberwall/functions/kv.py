@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # key=value pairs separated by white space; a value is a double-quoted text
 # (a missing closing quote runs to the end) or a run of non-space characters.
 SPACE_PAIR = r'(?<![^\s])[^\s="]+=(?:"[^"]*"?|\S*)'
-# comma-separated pairs whose values may be double-quoted (commas allowed inside quotes).
-COMMA_ITEM = r'(?:[^,"]|"[^"]*"?)+'
+# Stands for a comma inside double quotes while an item list is split.
+_QUOTED_COMMA = "\u0001"
 
 
 def entries_to_map(entries: Column) -> Column:
@@ -88,9 +88,19 @@ def space_kv(body: Column) -> Column:
     return entries_to_map(space_kv_entries(body))
 
 
+def split_outside_quotes(text: Column) -> Column:
+    """Items between commas, but for commas inside double quotes (a missing closing quote runs to the end).
+
+    Every second part between quote characters is quoted, so no pattern has to
+    walk over a value, however long it is.
+    """
+    parts = F.transform(F.split(text, '"', -1), lambda p, i: F.when(i % 2 == 1, F.replace(p, F.lit(","), F.lit(_QUOTED_COMMA))).otherwise(p))
+    return F.transform(F.split(F.array_join(parts, '"'), ",", -1), lambda x: F.replace(x, F.lit(_QUOTED_COMMA), F.lit(",")))
+
+
 def comma_kv(body: Column) -> Column:
     """MAP of comma-separated key=value items; commas inside double quotes do not split."""
-    items = F.regexp_extract_all(F.coalesce(body, F.lit("")), F.lit(COMMA_ITEM), 0)
+    items = split_outside_quotes(F.coalesce(body, F.lit("")))
     with_sep = F.filter(items, lambda it: it.contains("="))
     entries = F.transform(
         with_sep,

@@ -18,10 +18,10 @@ PRODUCTS = ["cortex", "fortiedr", "fortimail", "fortiweb", "fortiappsec", "forti
 # RFC 5424 header in front of EDR messages.
 _EDR_HEADER = r"^<[0-9]{1,3}>1 \S+ \S+ \S+ \S+ \S+ (?:-|(?:\[[^\]]*\])+) ?"
 # CEF: seven '|'-separated header fields ('\|' is a literal bar), then the extension.
-_CEF_FIELD = r"(?:[^|\\]|\\.)*"
+_CEF_FIELD = r"(?:[^|\\]++|\\.)*"
 _CEF_HEADER = rf"^CEF:(?:{_CEF_FIELD}\|){{7}}"
-# extension pair: key of letters and digits, value up to the space before the next key=.
-_CEF_PAIR = r"[A-Za-z0-9]+=(?:[^\\]|\\.)*?(?=\s+[A-Za-z0-9]+=|\s*$)"
+# extension pairs lie between the spaces before a key of letters and digits; values may hold spaces.
+_CEF_NEXT = r"\s+(?=[A-Za-z0-9]+=)"
 
 
 def _unescape_cef(v: Column) -> Column:
@@ -35,7 +35,8 @@ def cef_parts(raw: Column) -> dict[str, Column]:
     header = F.regexp_extract(rec, _CEF_HEADER, 0)
     fields = F.regexp_extract_all(F.substring(header, 5, 1 << 30), F.lit(rf"({_CEF_FIELD})\|"), 1)
     ext = F.when(header != "", F.substring(rec, F.length(header) + 1, 1 << 30))
-    pairs = F.regexp_extract_all(F.coalesce(ext, F.lit("")), F.lit(_CEF_PAIR), 0)
+    items = F.split(F.btrim(F.coalesce(ext, F.lit("")), F.lit(" \t\r\n")), _CEF_NEXT, -1)
+    pairs = F.filter(items, lambda x: x.rlike("^[A-Za-z0-9]+="))
     entries = F.transform(pairs, lambda p: F.struct(F.substring_index(p, "=", 1).alias("k"),
                                                     _unescape_cef(F.substring(p, F.instr(p, "=") + 1, 1 << 30)).alias("v")))
     names = ["cef_version", "device_vendor", "device_product", "device_version", "signature_id", "name", "severity"]
@@ -112,7 +113,7 @@ def edr_audit_patterns(desc: Column) -> dict[str, Column]:
         (r"^Collector \[.*?\] was (\S+) and added to the system", {"action": 1}),
         (r"^Application \[(.*?)\] version \[.*?\] from vendor \[.*?\] was marked as (.+)$", {"application": 1, "action": 2}),
         (r"^Exception from event (\d+) on .*? by \[.*?\] was (\S+)", {"event_id": 1, "action": 2}),
-        (r"^Exception created for groups? \"?([^\"]*?)\"? .*?event (\d+)", {"group": 1, "event_id": 2}),
+        (r"^Exception from event (?:ID )?(\d+) was created for Collector groups?(?:\(s\))? \[(.*?)\]", {"event_id": 1, "group": 2}),
         (r"^Collector \[(.*?)\] was (\S+) from Collector group \[.*?\] to collector group \[(.*?)\]",
          {"component": 1, "action": 2, "group": 3}),
         (r"^Collector \[.*?\] was (\S+)", {"action": 1}),

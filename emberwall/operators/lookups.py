@@ -14,16 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwall.functions import ip as ipf
-
-# Largest dimension (in rows) that is shipped to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The dimension with a broadcast hint when it has at most max_rows rows."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
+from emberwall.sources.tables import stored
 
 # ---------------------------------------------------------------- protocols
 
@@ -48,14 +39,14 @@ def validate_protocols(protocols: DataFrame) -> None:
 
 def add_transport(df: DataFrame, ip_protocols: DataFrame, number_col: str, out: str = "transport") -> DataFrame:
     """Lower-case protocol keyword for a protocol number column (NULL when blank or unknown)."""
-    dim = bounded_broadcast(protocol_table(ip_protocols).select(F.col("number").alias("__pn"),
+    dim = protocol_table(ip_protocols).select(F.col("number").alias("__pn",
                                                                 F.col("transport").alias(out)))
     return df.join(dim, F.col(number_col) == F.col("__pn"), "left").drop("__pn")
 
 
 def add_protocol_number(df: DataFrame, ip_protocols: DataFrame, name_col: str, out: str = "iana_number") -> DataFrame:
     """Protocol number for a protocol name column, compared case-insensitively."""
-    dim = bounded_broadcast(protocol_table(ip_protocols).where(F.col("transport").isNotNull())
+    dim = protocol_table(ip_protocols).where(F.col("transport").isNotNull()
                             .select(F.col("transport").alias("__pt"), F.col("number").cast("long").alias(out)))
     return df.join(dim, F.lower(F.col(name_col)) == F.col("__pt"), "left").drop("__pt")
 
@@ -64,10 +55,10 @@ def add_service_category(df: DataFrame, port_categories: DataFrame, transport_co
                          out: str = "category") -> DataFrame:
     """Service category: tcp/udp by port, other transports by their port-less row, else 'uncategorized'."""
     pc = port_categories.select(F.lower("transport").alias("t"), F.col("port").cast("long").alias("p"), "category")
-    by_port = bounded_broadcast(pc.where(F.col("p").isNotNull()).dropDuplicates(["t", "p"])
+    by_port = pc.where(F.col("p").isNotNull().dropDuplicates(["t", "p"])
                                 .select(F.col("t").alias("__bt"), F.col("p").alias("__bp"),
                                         F.col("category").alias("__bc")))
-    by_proto = bounded_broadcast(pc.where(F.col("p").isNull()).dropDuplicates(["t"])
+    by_proto = pc.where(F.col("p").isNull().dropDuplicates(["t"])
                                  .select(F.col("t").alias("__xt"), F.col("category").alias("__xc")))
     t = F.lower(F.col(transport_col))
     out_df = (df.join(by_port, (t == F.col("__bt")) & (F.col(port_col) == F.col("__bp")) & t.isin("tcp", "udp"), "left")
@@ -78,7 +69,7 @@ def add_service_category(df: DataFrame, port_categories: DataFrame, transport_co
 
 
 def add_waf_description(df: DataFrame, waf_signatures: DataFrame, log_id_col: str, out: str = "description") -> DataFrame:
-    dim = bounded_broadcast(waf_signatures.select(F.col("log_id").alias("__wl"), F.col("description").alias(out))
+    dim = waf_signatures.select(F.col("log_id").alias("__wl", F.col("description").alias(out))
                             .dropDuplicates(["__wl"]))
     return df.join(dim, F.col(log_id_col) == F.col("__wl"), "left").drop("__wl")
 
@@ -117,20 +108,13 @@ def longest_prefix_lookups(df: DataFrame, targets: list[tuple], ranges: DataFram
     """Longest-prefix lookups of several address columns against one range table.
 
     targets holds (hex column, family column, output prefix, eligibility or
-    None). The range table is parsed once and stored as a checkpoint; then,
-    per address and per prefix length present (longest first), one
-    size-checked broadcast equi-join on the masked network key. The first
-    length that hits supplies every value, even a NULL one.
+    None). The range table is parsed once and stored, so that Spark knows its
+    size and chooses the join; then, per address and per prefix length present
+    (longest first), one equi-join on the masked network key. The first length
+    that hits supplies every value, even a NULL one.
     """
-    from emberwall.sources.tables import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(df.sparkSession)
-    parsed = parse_ranges(ranges).select("family", "prefix_len", "network", *value_cols).checkpoint()
-    # one small job gives both the prefix lengths present and the table size
-    stats = parsed.groupBy("family", "prefix_len").count().collect()
-    lengths = sorted(((r["family"], r["prefix_len"]) for r in stats), key=lambda x: (-x[1], x[0]))
-    total = sum(r["count"] for r in stats)
-    dim_all = F.broadcast(parsed) if total <= MAX_BROADCAST_ROWS else parsed
+    parsed = stored(df.sparkSession, parse_ranges(ranges).select("family", "prefix_len", "network", *value_cols), "ranges")
+    lengths = prefix_lengths(parsed)
     out = df
     for t_idx, (hex_col, fam_col, prefix, eligible) in enumerate(targets):
         hexkey, fam = F.col(hex_col), F.col(fam_col)
@@ -140,7 +124,7 @@ def longest_prefix_lookups(df: DataFrame, targets: list[tuple], ranges: DataFram
         for i, (family, plen) in enumerate(lengths):
             tag = f"__lp{t_idx}_{i}"
             key = F.when(fam == family, ipf.mask_hex_literal(hexkey, family, plen))
-            dim = dim_all.where((F.col("family") == family) & (F.col("prefix_len") == plen)).select(
+            dim = parsed.where((F.col("family") == family) & (F.col("prefix_len") == plen)).select(
                 F.col("network").alias(f"{tag}_k"), F.lit(True).alias(f"{tag}_hit"),
                 *[F.col(v).alias(f"{tag}_{v}") for v in value_cols])
             out = out.join(dim, key == F.col(f"{tag}_k"), "left").drop(f"{tag}_k")
@@ -182,7 +166,7 @@ def add_registered_domain(df: DataFrame, name_col: str, domain_suffixes: DataFra
     rules = domain_rules(domain_suffixes)
     max_depth = rules.select(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
     depth = int(max_depth) + 1
-    rules_b = bounded_broadcast(rules)
+    rules_b = rules
     name = F.col(name_col)
     labels = F.split(name, r"\.")
     n = F.size(labels)

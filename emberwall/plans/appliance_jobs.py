@@ -147,7 +147,7 @@ def fortiedr_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
                          "event_id", "audit_action")
 
 
-_MAIL_MSG_ITEM = r"(?:[^,\[\(]|\[[^\]]*\]|\([^\)]*\))+"
+_MAIL_MSG_ITEM = r"(?:[^,\[\(]++|\[[^\]]*\]|\([^\)]*\))+"
 
 
 def fortimail_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -671,7 +671,7 @@ WITH {APPLIANCE_BODIES},
                WHEN regexp_matches(d, '^Collector \\[.*?\\] was (\\S+) and added to the system') THEN 4
                WHEN regexp_matches(d, '^Application \\[(.*?)\\] version \\[.*?\\] from vendor \\[.*?\\] was marked as (.+)$') THEN 5
                WHEN regexp_matches(d, '^Exception from event (\\d+) on .*? by \\[.*?\\] was (\\S+)') THEN 6
-               WHEN regexp_matches(d, '^Exception created for groups? "?([^"]*?)"? .*?event (\\d+)') THEN 7
+               WHEN regexp_matches(d, '^Exception from event (?:ID )?(\\d+) was created for Collector groups?(?:\\(s\\))? \\[(.*?)\\]') THEN 7
                WHEN regexp_matches(d, '^Collector \\[(.*?)\\] was (\\S+) from Collector group \\[.*?\\] to collector group \\[(.*?)\\]') THEN 8
                WHEN regexp_matches(d, '^Collector \\[.*?\\] was (\\S+)') THEN 9 END AS p
         FROM a)
@@ -679,7 +679,7 @@ SELECT raw,
   TRY_CAST(CASE p WHEN 1 THEN regexp_extract(d, '^Event (\\d+) was', 1)
                   WHEN 2 THEN regexp_extract(d, 'for event (\\d+)', 1)
                   WHEN 6 THEN regexp_extract(d, '^Exception from event (\\d+)', 1)
-                  WHEN 7 THEN regexp_extract(d, '^Exception created for groups? "?([^"]*?)"? .*?event (\\d+)', 2) END AS BIGINT)
+                  WHEN 7 THEN regexp_extract(d, '^Exception from event (?:ID )?(\\d+)', 1) END AS BIGINT)
     AS event_id,
   CASE p WHEN 1 THEN regexp_extract(d, '^Event \\d+ was (\\S+)', 1)
          WHEN 2 THEN regexp_extract(d, '^(.+?) to "?([^"]*?)"? for event (\\d+)', 1)
@@ -693,7 +693,7 @@ SELECT raw,
   CASE p WHEN 3 THEN regexp_extract(d, ' state was \\S+ to "?([^"]*?)"?$', 1) END AS device_state,
   CASE p WHEN 5 THEN regexp_extract(d, '^Application \\[(.*?)\\]', 1) END AS application,
   CASE p WHEN 8 THEN regexp_extract(d, '^Collector \\[(.*?)\\]', 1) END AS component,
-  CASE p WHEN 7 THEN regexp_extract(d, '^Exception created for groups? "?([^"]*?)"? ', 1)
+  CASE p WHEN 7 THEN regexp_extract(d, 'was created for Collector groups?(?:\\(s\\))? \\[(.*?)\\]', 1)
          WHEN 8 THEN regexp_extract(d, 'to collector group \\[(.*?)\\]', 1) END AS "group"
 FROM m
 """

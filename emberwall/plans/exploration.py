@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from emberwall.functions.flow import whole_sum
 from emberwall.operators import lookups
 from emberwall.plans.fortigate_fields import _catalog, events
 from emberwall.sources.tables import read_table
@@ -26,7 +27,7 @@ def _traffic(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def _bytes_sum() -> Column:
-    return F.coalesce(F.sum("network_bytes"), F.lit(0)).cast("long")
+    return whole_sum("network_bytes")
 
 
 def _ranked(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
@@ -84,7 +85,7 @@ def field_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     pairs = ev.select(F.col("type").alias("log_type"), F.explode("fields").alias("field", "value"))
     agg = pairs.groupBy("log_type", "field").agg(F.count("*").alias("rows"),
                                                  F.count_if(F.col("value") != "").alias("non_empty"))
-    cat = lookups.bounded_broadcast(_catalog(spark, table_dir).select(
+    cat = (_catalog(spark, table_dir).select(
         F.col("log_type").alias("__lt"), F.col("field").alias("__f"), F.col("data_type").alias("catalog_type")))
     j = agg.join(cat, (F.col("log_type") == F.col("__lt")) & (F.col("field") == F.col("__f")), "left")
     return j.select("log_type", "field", "rows", "non_empty", "catalog_type")
@@ -95,7 +96,7 @@ def direction_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     ev = _traffic(spark, table_dir)
     return ev.groupBy("direction").agg(
         F.count("*").alias("logs"), F.countDistinct("sessionid").alias("sessions"), _bytes_sum().alias("bytes"),
-        F.coalesce(F.sum("crscore_n"), F.lit(0)).cast("long").alias("risk"))
+        whole_sum("crscore_n").alias("risk"))
 
 
 def direction_summary_approx(spark: SparkSession, table_dir: str) -> DataFrame:

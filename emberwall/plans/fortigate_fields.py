@@ -17,7 +17,7 @@ from emberwall.functions.times import local_calendar as calendar_cols
 from emberwall.functions.times import local_time_to_utc
 from emberwall.operators import enrich, lookups
 from emberwall.operators.fortigate import fortigate_events
-from emberwall.sources.tables import read_table
+from emberwall.sources.tables import read_table, stored
 from emberwall.plans.sql_text import (_HEADER, APPLIANCE_BODIES, FORTIGATE_PARSED, FORTIGATE_TYPED, PANOS_CELLS, _sq,
                                       checked_sum, event_time_sql, field, is_valid_ip, kv_lists, locality, long_field,
                                       plain_field, semicolon_lists)
@@ -197,8 +197,9 @@ def stream_identity(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def reject_split(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Failure tags and the rejected flag of every line."""
-    return enrich.reject_tags(events(spark, table_dir)).select("raw", "tags", "rejected")
+    """Failure tags and the rejected flag of every line; rejected lines are also written to a table of their own."""
+    tagged = enrich.reject_tags(events(spark, table_dir)).select("raw", "tags", "rejected")
+    return tagged.where(~F.col("rejected")).union(stored(spark, tagged.where("rejected"), "fortigate_rejects"))
 
 
 def provenance_stamp(spark: SparkSession, table_dir: str, tags: list[str] | None = None) -> DataFrame:
@@ -298,7 +299,7 @@ def catalog_typing(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per (event, vendor field) typed by the field catalog."""
     ev = events(spark, table_dir).where((F.col("route") != "_unmatched"))
     pairs = ev.select("raw", F.col("type").alias("log_type"), F.explode("fields").alias("field", "value"))
-    cat = lookups.bounded_broadcast(_catalog(spark, table_dir).select(
+    cat = (_catalog(spark, table_dir).select(
         F.col("log_type").alias("__lt"), F.col("field").alias("__f"), F.col("data_type").alias("__dt")))
     j = pairs.join(cat, (F.col("log_type") == F.col("__lt")) & (F.col("field") == F.col("__f")), "left")
     dt = F.coalesce(F.col("__dt"), F.lit("string"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberwall.functions.flow import whole_sum
 from emberwall.functions.times import utc_date
 from emberwall.operators import lookups, rollups
 from emberwall.plans.fortigate_fields import events
@@ -53,7 +54,7 @@ def rollup_reconciliation(spark: SparkSession, table_dir: str) -> DataFrame:
     raw = (rollups.forward_policy_traffic(ev).where(F.col("direction").isNotNull())
            .groupBy(utc_date(F.col("event_time")).alias("day"), "direction")
            .agg(F.count(F.col("sessionid")).alias("raw_sessions"),
-                F.coalesce(F.sum("network_bytes"), F.lit(0)).cast("long").alias("raw_bytes")))
+                whole_sum("network_bytes").alias("raw_bytes")))
     roll = (rollups.direction_rollup(ev).groupBy(utc_date(F.col("minute")).alias("day"), "direction")
             .agg(F.sum("sessions").cast("long").alias("rollup_sessions"),
                  F.sum("bytes_sum").cast("long").alias("rollup_bytes")))

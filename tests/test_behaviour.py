@@ -8,6 +8,7 @@ from conftest import raw_frame
 from pyspark.sql import functions as F
 
 from emberwall.operators.fortigate import fortigate_events
+from emberwall.operators.graph import connected_components
 from emberwall.plans import behaviour
 
 BASE = dt.datetime(2026, 2, 3, 10, 0, 0)
@@ -71,10 +72,23 @@ def test_slow_scan(spark):
 
 
 def test_connected_components(spark):
-    nodes = spark.createDataFrame([(h,) for h in ["a", "b", "c", "d", "e", "f"]], "host string")
-    edges = spark.createDataFrame([("a", "b"), ("c", "b"), ("d", "c"), ("e", "f")], "src string, dst string")
-    got = {r.host: r.group_id for r in behaviour.connected_components(spark, nodes, edges).collect()}
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e", "f": "e"}
+    import random
+
+    rng = random.Random(3)
+    edges = [(f"n{i:03}", f"n{i + 1:03}") for i in range(60)] + [(f"x{rng.randrange(80):02}", f"x{rng.randrange(80):02}") for _ in range(50)]
+    parent = {n: n for e in edges for n in e if e[0] != e[1]}
+
+    def root(n):
+        while parent[n] != n:
+            n = parent[n]
+        return n
+
+    for a, b in edges:
+        if a != b and root(a) != root(b):
+            parent[max(root(a), root(b))] = min(root(a), root(b))
+    found = connected_components(spark, spark.createDataFrame([*edges, (None, "n000")], "src string, dst string"), "src", "dst").collect()
+    assert {r.node: r.component for r in found} == {n: root(n) for n in parent} and len(found) == len(parent)
+    assert connected_components(spark, spark.createDataFrame([], "src string, dst string"), "src", "dst").count() == 0
 
 
 def test_behaviour_facts_counts(spark):
