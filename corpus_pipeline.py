@@ -38,14 +38,14 @@ def mix_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataF
     known = jobs.languages(spark, table_dir)
     judged = mixing.add_membership(docs.withColumn("word_count", jobs.word_count(F.col("text"))), "text", known)
     sums = stored(spark, judged.select("word_count", "membership"), "membership")
-    steps = mixing.fit_rates(sums, "word_count", "membership", known.names, jobs.LANGUAGE_WEIGHTS, least=1.0)
+    steps = mixing.fit_rates(spark, sums, "word_count", "membership", known.names, jobs.LANGUAGE_WEIGHTS, least=1.0)
     taken = judged.withColumn("rate", mixing.rate(steps, 1.0)).withColumn("copies", mixing.copies("doc_id", "rate"))
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Training sequences of at most 1024 tokens: one row per piece with its ids, sequence and place there."""
-    pieces = packing.token_pieces(docs, "doc_id", "text", jobs.tokenizer_file("byte_bpe_50k.json"), jobs.END_ID, jobs.CAPACITY, with_ids=True)
+    """Training sequences of at most 1024 tokens: one row per piece of a document, with its sequence and place there."""
+    pieces = packing.token_pieces(docs, "doc_id", "text", jobs.tokenizer_file("byte_bpe_50k.json"), jobs.END_ID, jobs.CAPACITY)
     return packing.pack(spark, stored(spark, pieces, "token_pieces"), ["doc_id", "piece"], "length", jobs.CAPACITY)
 
 

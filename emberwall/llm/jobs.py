@@ -133,7 +133,7 @@ def mix_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     known = languages(spark, table_dir)
     docs = read_table(spark, table_dir, "documents").select("doc_id", "text", word_count(F.col("text")).alias("tokens"))
     judged = stored(spark, mixing.add_membership(docs, "text", known).drop("text"), "membership")
-    steps = mixing.fit_rates(judged, "tokens", "membership", known.names, LANGUAGE_WEIGHTS, least=1.0)
+    steps = mixing.fit_rates(spark, judged, "tokens", "membership", known.names, LANGUAGE_WEIGHTS, least=1.0)
     named = F.map_from_arrays(F.array(*map(F.lit, known.names)).cast("array<string>"), F.col("membership"))
     return (judged.withColumn("rate", mixing.rate(steps, 1.0)).withColumn("copies", mixing.copies("doc_id", "rate"))
             .select("doc_id", "tokens", named.alias("membership"), "rate", "copies"))

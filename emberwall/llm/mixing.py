@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwall.llm.ngrams import characters, codes
+from emberwall.sources.tables import stored
 
 #: Most labelled texts that the classifier learns from; they are picked by the hash of their key.
 SAMPLE = 8000
@@ -19,6 +20,8 @@ SAMPLE = 8000
 GRAM, BITS = 3, 14
 #: N-grams of a text that are judged together; a text's membership is the mean over its stretches.
 STRETCH = 200
+#: Decimals of a membership; texts with the same one are fitted as one row.
+ROUNDED = 3
 #: A fit ends when every domain is this near its target, or after so many steps.
 NEAR, STEPS = 0.001, 60
 
@@ -78,7 +81,7 @@ def add_membership(df: DataFrame, text: str, domains: Domains, column: str = "me
             likely = np.add.reduceat(grams[own], np.arange(0, len(own), STRETCH)) + shares if len(own) else shares[None, :]
             odds = np.exp(likely - likely.max(axis=1, keepdims=True))
             return (odds / odds.sum(axis=1, keepdims=True)).mean(axis=0)
-        return pd.Series([one(t) for t in texts])
+        return pd.Series([one(t).round(ROUNDED) for t in texts])
 
     return df.withColumn(column, judge(F.col(text)) if domains.names else F.array().cast("array<double>"))
 
@@ -93,13 +96,14 @@ def rate(steps: list[list[float]], least: float, membership: str = "membership")
     return F.aggregate(moves, start, lambda r, step: F.greatest(r + dot(step), F.lit(float(least))))
 
 
-def fit_rates(df: DataFrame, tokens: str, membership: str, names: list[str], weights: dict[str, float], least: float = 0.0) -> list[list[float]]:
+def fit_rates(spark: SparkSession, df: DataFrame, tokens: str, membership: str, names: list[str], weights: dict[str, float], least: float = 0.0) -> list[list[float]]:
     """Steps that give every document the rate at which domain totals meet their target weights.
 
     Least squares over the documents' rates by projected gradient: the expected
     tokens of a domain are the sum of rate, tokens and membership over all
     documents. A document's gradient depends on its membership only, so a step is
-    one small vector, and each costs one pass that sums a number per domain. With
+    one small vector; documents are first summed by membership, and each step costs
+    one pass over those sums. It ends early when a step changes next to nothing. With
     `least` at 1 the total grows until no document has to go, else it stays. A
     domain without text, or without a weight, is left out of the targets.
     """
@@ -107,6 +111,7 @@ def fit_rates(df: DataFrame, tokens: str, membership: str, names: list[str], wei
     size = range(len(names))
     if not names:
         return []
+    df = stored(spark, df.groupBy(membership).agg(F.sum(tokens).alias(tokens)), "memberships")
     sums = df.agg(*[F.coalesce(F.sum(part(i)), F.lit(0.0)) for i in size],
                   *[F.coalesce(F.sum(part(i) * F.col(membership)[j]), F.lit(0.0)) for i in size for j in size]).first()
     have, gram = np.array(sums[: len(names)]), np.array(sums[len(names):]).reshape(len(names), -1)
@@ -122,7 +127,9 @@ def fit_rates(df: DataFrame, tokens: str, membership: str, names: list[str], wei
     while len(steps) < STEPS and np.abs((have - target)[aimed] / target[aimed]).max() > NEAR:
         steps.append((pace * (target - have) * scale ** 2).tolist())
         own = rate(steps, least, membership)
-        have = np.array(df.withColumn("own_rate", own).agg(*[F.sum(part(i) * F.col("own_rate")) for i in size]).first())
+        before, have = have, np.array(df.withColumn("own_rate", own).agg(*[F.sum(part(i) * F.col("own_rate")) for i in size]).first())
+        if np.abs((have - before)[aimed] / target[aimed]).max() < NEAR / 10:
+            break
     return steps
 
 
