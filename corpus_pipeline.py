@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from emberwall.llm import jobs, line_dedup, mixing, packing, simhash, toxicity
 from emberwall.sources.tables import read_table, stored
 
+#: Words that a worker remembers: fewer than in a job of its own, as workers also hold what earlier stages left.
+REMEMBERED = 120_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Documents whose toxicity score, learned from the labelled ones, is under one half."""
@@ -45,7 +48,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Training sequences of at most 1024 tokens: one row per piece of a document, with its sequence and place there."""
-    pieces = packing.token_pieces(docs, "doc_id", "text", jobs.tokenizer_file("byte_bpe_50k.json"), jobs.END_ID, jobs.CAPACITY)
+    pieces = packing.token_pieces(docs, "doc_id", "text", jobs.tokenizer_file("byte_bpe_50k.json"), jobs.END_ID, jobs.CAPACITY, remembered=REMEMBERED)
     return packing.pack(spark, stored(spark, pieces, "token_pieces"), ["doc_id", "piece"], "length", jobs.CAPACITY)
 
 

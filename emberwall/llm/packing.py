@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwall.llm.tokens import encoder
+from emberwall.llm.tokens import REMEMBERED, encoder
 from emberwall.sources.tables import stored
 
 #: Pieces that are packed with one another, about.
@@ -22,13 +22,15 @@ ROUNDS = 2
 POPULATION, CHILDREN, ELITE = 4, 8, 1
 
 
-def token_pieces(df: DataFrame, key: str, text: str, tokenizer: str, end_id: int, capacity: int, with_ids: bool = False) -> DataFrame:
+def token_pieces(df: DataFrame, key: str, text: str, tokenizer: str, end_id: int, capacity: int, with_ids: bool = False,
+                 remembered: int = REMEMBERED) -> DataFrame:
     """Encode whole texts, end each with `end_id`, and cut those over `capacity` ids.
 
     Per piece: key, piece (from 0), start (ids of its document before it), length,
     ids_crc32 (of the ids as little-endian unsigned 32-bit integers) and, if asked
     for, the ids. Cuts leave full pieces but for the first, which may be shorter. A
-    null or empty text is one piece that holds the end id alone.
+    null or empty text is one piece that holds the end id alone. `remembered` bounds
+    the words that a worker keeps between tasks.
     """
     names = ["piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
 
@@ -41,7 +43,7 @@ def token_pieces(df: DataFrame, key: str, text: str, tokenizer: str, end_id: int
 
         for batch in batches:
             out = []
-            for row, ids in enumerate(encoder(tokenizer).encode(batch.column(1), end_id)):
+            for row, ids in enumerate(encoder(tokenizer, remembered).encode(batch.column(1), end_id)):
                 head = (len(ids) - 1) % capacity + 1
                 for piece, (a, b) in enumerate(zip([0, *range(head, len(ids), capacity)], range(head, len(ids) + 1, capacity))):
                     out.append((row, piece, a, b - a, zlib.crc32(ids[a:b]), ids[a:b] if with_ids else None))

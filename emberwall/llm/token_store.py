@@ -118,7 +118,7 @@ class TokenFile:
         """Each key's document in the file, the first of equal keys; -1 where its fingerprint isn't there."""
         number = self.index.number(keys)
         known = (number >= 0) & (self.parts["prints"][number] == _prints(keys)) if len(self.parts["prints"]) else np.zeros(len(keys), bool)
-        return np.where(known, self.parts["slots"][number] if len(self.parts["slots"]) else 0, -1).astype(np.int64)
+        return np.where(known, self.parts["slots"].astype(np.int64)[number] if len(self.parts["slots"]) else 0, -1)
 
     def ids(self, document: int) -> bytes:
         """The document's ids as little-endian unsigned 32-bit integers."""

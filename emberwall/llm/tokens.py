@@ -32,10 +32,11 @@ class Encoder:
     text are ordinary text.
     """
 
-    def __init__(self, file: str) -> None:
+    def __init__(self, file: str, remembered: int = REMEMBERED) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_file(file)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
@@ -46,7 +47,7 @@ class Encoder:
 
     def _words(self, words: list[str]) -> tuple[list[bytes], list[int]]:
         """The ids of distinct words, and the places of those that can't be encoded apart from their neighbours."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known, self.older = {FIRST: b""}, self.known
         ids = list(map(self.known.get, words))
         new = [i for i, found in enumerate(ids) if found is None]
@@ -115,9 +116,9 @@ def _halves(words: pa.Array) -> tuple[pa.Array, pa.Array]:
     return stems, pc.binary_join_element_wise(FIRST, marks, "")
 
 
-def encoder(file: str) -> Encoder:
+def encoder(file: str, remembered: int = REMEMBERED) -> Encoder:
     """The worker's encoder for a file; it lives as long as the worker, so later tasks find its words."""
     memory = sys.modules.setdefault("corpus_worker_memory", ModuleType("corpus_worker_memory"))
     if file not in memory.__dict__:
-        setattr(memory, file, Encoder(file))
+        setattr(memory, file, Encoder(file, remembered))
     return getattr(memory, file)
