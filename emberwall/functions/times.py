@@ -16,6 +16,8 @@ DEFAULT_TZ = "-0500"
 DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIME_RE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 TZ_RE = r"^[+-][0-9]{4}$"
+MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
+EDR_TIME_RE = r"^[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}, [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def local_time_to_utc(date: Column, time: Column, tz: Column, default_tz: str = DEFAULT_TZ) -> Column:
@@ -29,6 +31,13 @@ def local_time_to_utc(date: Column, time: Column, tz: Column, default_tz: str =
     return F.when(ok, iso.try_cast("timestamp"))
 
 
+def edr_local_time(text: Column) -> Column:
+    """'03-Feb-2026, 13:56:12' in the default zone as a UTC instant; NULL for anything else."""
+    month = F.lpad(((F.instr(F.lit(MONTHS), F.substring(text, 4, 3)) + 2) / 3).cast("int").cast("string"), 2, "0")
+    date = F.concat(F.substring(text, 8, 4), F.lit("-"), month, F.lit("-"), F.substring(text, 1, 2))
+    return F.when(text.rlike(EDR_TIME_RE), local_time_to_utc(date, F.substring(text, 14, 8), F.lit(None).cast("string")))
+
+
 def tz_defaulted(date: Column, time: Column, tz: Column, default_tz: str = DEFAULT_TZ) -> Column:
     """True when the zone was defaulted, NULL when the time itself is unusable."""
     return F.when(local_time_to_utc(date, time, tz, default_tz).isNotNull(), tz.isNull())
