@@ -9,9 +9,10 @@ from conftest import raw_frame
 from pyspark.sql import functions as F
 
 from emberwall.functions.times import edr_local_time
+from emberwall.operators.fortigate import fortigate_events
 from emberwall.plans import host_jobs, ingest_jobs
 from emberwall.sources import event_table
-from emberwall.sources.tables import run_dir
+from emberwall.sources.tables import run_dir, stored
 
 T = dt.datetime(2026, 2, 3, 10, 0, 0)
 HOUR, SECOND = dt.timedelta(hours=1), dt.timedelta(seconds=1)
@@ -66,6 +67,8 @@ def test_deliveries_are_appended_once(spark):
     line = '<189>date=2026-02-02 time=10:00:00 tz="+0000" type="traffic" subtype="forward" srcip=10.0.0.1'
     first = raw_frame(spark, [line, line, "broken"], "2026-02-02 12:00:00")
     both = first.unionByName(raw_frame(spark, [line], "2026-02-03 12:00:00"))
+    both = stored(spark, fortigate_events(both).select(ingest_jobs.DELIVERED), "delivery_test")
+    first = both.where("received_at < '2026-02-03'")
     path = run_dir(spark, "event_table_test")
     assert ingest_jobs.load_deliveries(spark, first, path) == 1
     before = set(event_table.read_events(spark, path).inputFiles())
