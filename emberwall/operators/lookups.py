@@ -39,15 +39,14 @@ def validate_protocols(protocols: DataFrame) -> None:
 
 def add_transport(df: DataFrame, ip_protocols: DataFrame, number_col: str, out: str = "transport") -> DataFrame:
     """Lower-case protocol keyword for a protocol number column (NULL when blank or unknown)."""
-    dim = protocol_table(ip_protocols).select(F.col("number").alias("__pn",
-                                                                F.col("transport").alias(out)))
+    dim = protocol_table(ip_protocols).select(F.col("number").alias("__pn"), F.col("transport").alias(out))
     return df.join(dim, F.col(number_col) == F.col("__pn"), "left").drop("__pn")
 
 
 def add_protocol_number(df: DataFrame, ip_protocols: DataFrame, name_col: str, out: str = "iana_number") -> DataFrame:
     """Protocol number for a protocol name column, compared case-insensitively."""
-    dim = protocol_table(ip_protocols).where(F.col("transport").isNotNull()
-                            .select(F.col("transport").alias("__pt"), F.col("number").cast("long").alias(out)))
+    dim = protocol_table(ip_protocols).where(F.col("transport").isNotNull()).select(
+        F.col("transport").alias("__pt"), F.col("number").cast("long").alias(out))
     return df.join(dim, F.lower(F.col(name_col)) == F.col("__pt"), "left").drop("__pt")
 
 
@@ -55,11 +54,10 @@ def add_service_category(df: DataFrame, port_categories: DataFrame, transport_co
                          out: str = "category") -> DataFrame:
     """Service category: tcp/udp by port, other transports by their port-less row, else 'uncategorized'."""
     pc = port_categories.select(F.lower("transport").alias("t"), F.col("port").cast("long").alias("p"), "category")
-    by_port = pc.where(F.col("p").isNotNull().dropDuplicates(["t", "p"])
-                                .select(F.col("t").alias("__bt"), F.col("p").alias("__bp"),
-                                        F.col("category").alias("__bc")))
-    by_proto = pc.where(F.col("p").isNull().dropDuplicates(["t"])
-                                 .select(F.col("t").alias("__xt"), F.col("category").alias("__xc")))
+    by_port = pc.where(F.col("p").isNotNull()).dropDuplicates(["t", "p"]).select(
+        F.col("t").alias("__bt"), F.col("p").alias("__bp"), F.col("category").alias("__bc"))
+    by_proto = pc.where(F.col("p").isNull()).dropDuplicates(["t"]).select(
+        F.col("t").alias("__xt"), F.col("category").alias("__xc"))
     t = F.lower(F.col(transport_col))
     out_df = (df.join(by_port, (t == F.col("__bt")) & (F.col(port_col) == F.col("__bp")) & t.isin("tcp", "udp"), "left")
                 .join(by_proto, (t == F.col("__xt")) & ~t.isin("tcp", "udp"), "left"))
@@ -69,8 +67,7 @@ def add_service_category(df: DataFrame, port_categories: DataFrame, transport_co
 
 
 def add_waf_description(df: DataFrame, waf_signatures: DataFrame, log_id_col: str, out: str = "description") -> DataFrame:
-    dim = waf_signatures.select(F.col("log_id").alias("__wl", F.col("description").alias(out))
-                            .dropDuplicates(["__wl"]))
+    dim = waf_signatures.select(F.col("log_id").alias("__wl"), F.col("description").alias(out)).dropDuplicates(["__wl"])
     return df.join(dim, F.col(log_id_col) == F.col("__wl"), "left").drop("__wl")
 
 
