@@ -1,4 +1,4 @@
-"""Line-level deduplication: winnowed line hashes find runs of lines that an earlier text holds already."""
+"""Line-level deduplication: pairs of neighbouring lines find runs that an earlier text holds already."""
 
 from __future__ import annotations
 
@@ -8,25 +8,54 @@ from pyspark.sql import functions as F
 from emberwall.llm.columns import bound
 from emberwall.sources.tables import stored
 
-#: A line ends with a line feed, or with the space after a sentence; it keeps what ends it.
+#: A line ends with a line feed, or with the space after a sentence; it keeps what ends it, and blank lines after it.
 LINE_ENDS = ("\n", ". ", "! ", "? ")
 #: Put after line ends to split there.
 CUT = "\u0001"
-#: Of so many lines in a row, at least one is a fingerprint.
-WINDOW = 3
+#: Lines of more words are split where their words say, at least once in so many.
+MOST_WORDS = 14
 #: Fewest words of a repeated run that is deleted.
 LEAST_WORDS = 20
-#: Characters that make a line a fingerprint whatever its neighbours.
-LONG = 200
 
 
 def _lines(text: Column) -> Column:
+    """The text in order as lines, long ones in parts; joined they give the text back.
+
+    A repeated passage is split at the same places wherever it stands, but for its
+    first and last MOST_WORDS words or so. Of 50 words, 20 or more lie in whole parts.
+    """
     body = F.coalesce(text, F.lit(""))
     marked = body
     for end in LINE_ENDS:
         marked = F.replace(marked, F.lit(end), F.lit(end + CUT))
+    for blank in ("\n", "\r\n"):
+        marked = F.replace(marked, F.lit(CUT + blank), F.lit(blank))
     # a text that holds the mark itself is split by the slower expression, which loses nothing
-    return F.when(F.contains(body, F.lit(CUT)), F.split(body, r"(?<=\n)|(?<=[.!?] )")).otherwise(F.split(marked, CUT))
+    lines = F.when(F.contains(body, F.lit(CUT)), F.split(body, r"(?:(?<=\n)|(?<=[.!?] ))(?!\r?\n)")).otherwise(F.split(marked, CUT))
+    return F.flatten(F.transform(lines, lambda x: F.when(_words(x) > MOST_WORDS, bound(F.split(x, r"(?<=[ \t])"), _parts)).otherwise(F.array(x))))
+
+
+def _parts(words: Column) -> Column:
+    """A long line's words joined to parts that begin at the smallest hash in every MOST_WORDS words in a row.
+
+    Hashes are of two words, and carry their place in the lower 31 bits. A word
+    repeated over and over has no place to split at.
+    """
+    none = F.lit(2 ** 63 - 1)
+    hashes = F.transform(words, lambda w, i: F.when(w == F.get(words, i + 1), none).otherwise(
+        F.shiftleft(F.xxhash64(w, F.get(words, i + 1)), 31).bitwiseOR(i.cast("long"))))
+
+    def join(starts: Column) -> Column:
+        return F.transform(starts, lambda a, i: F.array_join(F.slice(words, a + 1, F.coalesce(F.get(starts, i + 1), F.size(words)) - a), ""))
+
+    def starts(own: Column) -> Column:
+        # the last word's pair reaches out of the line
+        windows = F.sequence(F.lit(1), F.greatest(F.size(own) - MOST_WORDS, F.lit(1)))
+        minima = F.array_distinct(F.transform(windows, lambda i: F.array_min(F.slice(own, i, MOST_WORDS))))
+        places = F.transform(F.filter(minima, lambda m: m != none), lambda m: m.bitwiseAND(F.lit(2 ** 31 - 1)).cast("int"))
+        return bound(F.array_distinct(F.concat(F.array(F.lit(0)), places)), join)
+
+    return bound(hashes, starts)
 
 
 def _words(line: Column) -> Column:
@@ -35,80 +64,55 @@ def _words(line: Column) -> Column:
     return F.length(trimmed) - F.length(F.translate(trimmed, " \n\t", "")) + 1
 
 
-def _hash(line: Column) -> Column:
-    """Hash of a line without the space around it; turned so that the blank line's is large and seldom a minimum."""
-    return F.bitwise_not(F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))))
+def fingerprints(df: DataFrame, key: str, text: str) -> DataFrame:
+    """Every two lines in a row, as hash, key, place of the first, and place of the last.
 
+    The space around lines doesn't count. A line of LEAST_WORDS words or more, which
+    only a word repeated over and over makes, also stands by itself.
+    """
+    def pairs(lines: Column) -> Column:
+        both = F.transform(lines, lambda x, i: F.when(i + 1 < F.size(lines), F.struct(
+            F.xxhash64(x["hash"], F.get(lines, i + 1)["hash"]).alias("hash"), i.alias("place"), (i + 1).alias("last"))))
+        alone = F.transform(lines, lambda x, i: F.when(x["long"], F.struct(x["hash"].alias("hash"), i.alias("place"), i.alias("last"))))
+        return F.filter(F.concat(both, F.filter(alone, lambda x: x.isNotNull())), lambda x: x.isNotNull())
 
-def fingerprints(df: DataFrame, key: str, text: str, window: int = WINDOW) -> DataFrame:
-    """Winnowed lines of every text: line hash, key, place, and the lines around it.
+    hashed = F.transform(_lines(F.col(text)), lambda x: F.struct(F.xxhash64(F.btrim(x, F.lit(" \t\r\n"))).alias("hash"),
+                                                                (_words(x) >= LEAST_WORDS).alias("long")))
+    found = df.where(F.btrim(text, F.lit(" \t\r\n")) != "").select(F.col(key).alias("key"), F.explode(bound(hashed, pairs)).alias("line"))
+    return found.select("line.hash", "key", "line.place", "line.last")
 
-    Of every `window` lines in a row the one with the smallest hash is taken, so two
-    texts that share `window` lines in a row share a fingerprint in them, wherever
-    they lie. Lines of LONG characters or more are all taken, blank ones never. `around`
-    holds short hashes of the window - 1 lines on either side, nearest first, which
-    is as far as the next fingerprint can be.
-    """
-    reach = window - 1
-
-    def chosen(hashes: Column) -> Column:
-        marked = F.transform(hashes, lambda h, i: F.struct(h["hash"].alias("hash"), i.alias("place")))
-        minima = bound(marked, lambda m: F.transform(F.sequence(F.lit(1), F.greatest(F.size(m) - reach, F.lit(1))),
-                                                     lambda i: F.array_min(F.slice(m, i, window))["place"]))
-        places = F.array_distinct(F.concat(minima, F.filter(F.transform(hashes, lambda h, i: F.when(h["long"], i)), lambda i: i.isNotNull())))
-        short = lambda i: F.shiftright(F.get(hashes, i)["hash"], 32).cast("int")
-        return F.transform(places, lambda p: F.struct(
-            F.get(hashes, p)["hash"].alias("hash"), p.alias("place"),
-            *[short(p + side * k).alias(f"{name}{k}") for side, name in ((-1, "before"), (1, "after")) for k in range(1, window)]))
-
-    hashed = F.transform(_lines(F.col(text)), lambda x: F.struct(_hash(x).alias("hash"), (F.length(x) >= LONG).alias("long")))
-    found = df.where(F.btrim(text, F.lit(" \t\r\n")) != "").select(F.col(key).alias("key"), F.explode(bound(hashed, chosen)).alias("line")).where(
-        F.col("line.hash") != _hash(F.lit("")))
-    around = [f"{name}{k}" for name in ("before", "after") for k in range(1, window)]
-    return found.select("line.hash", "key", "line.place", F.struct(*[F.col(f"line.{c}") for c in around]).alias("around"))
-
-
-def repeated_runs(spark: SparkSession, df: DataFrame, key: str, text: str, window: int = WINDOW) -> DataFrame:
+
+def repeated_runs(spark: SparkSession, df: DataFrame, key: str, text: str) -> DataFrame:
     """(key, runs): stretches of lines, as first and last place, that stand earlier in the corpus too.
 
-    Texts go by their key, lines by their place. Every fingerprint is joined to its
-    first occurrence only, so a line that a third of all texts share costs a row
-    for each and no pairs. From there the match is extended both ways for as long
-    as the lines around agree; stretches that touch are one run.
+    Texts go by their key, lines by their place. Every pair of lines is joined to
+    its first occurrence only, so one that a third of all texts share costs a row for
+    each and no pairs of texts. A run is a chain of pairs that each stand earlier,
+    so it is found whole wherever its single lines stood first.
     """
-    lines = stored(spark, fingerprints(df, key, text, window), "line_prints")
-    firsts = (lines.groupBy("hash").agg(F.min(F.struct("key", "place", "around")).alias("first"), F.count("*").alias("n"))
+    lines = stored(spark, fingerprints(df, key, text), "line_prints")
+    firsts = (lines.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select(F.col("hash").alias("first_hash"), "first"))
     again = lines.join(firsts, F.col("hash") == F.col("first_hash")).where(
         (F.col("key") != F.col("first.key")) | (F.col("place") != F.col("first.place")))
-
-    def reach(side: str) -> Column:
-        agree, total = F.lit(True), F.lit(0)
-        for k in range(1, window):
-            agree = agree & F.coalesce(F.col(f"around.{side}{k}") == F.col(f"first.around.{side}{k}"), F.lit(False))
-            total = total + agree.cast("int")
-        return total
-
-    spans = again.select("key", (F.col("place") - reach("before")).alias("a"), (F.col("place") + reach("after")).alias("b"))
+    spans = again.select("key", F.col("place").alias("a"), F.col("last").alias("b"))
     ordered = Window.partitionBy("key").orderBy("a", "b")
     reached = F.max("b").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.distinct().withColumn("begins", F.coalesce(F.col("a") > reached + 1, F.lit(True)).cast("int"))
+    marked = spans.distinct().withColumn("begins", F.coalesce(F.col("a") > reached, F.lit(True)).cast("int"))
     numbered = marked.withColumn("run", F.sum("begins").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
     runs = numbered.groupBy("key", "run").agg(F.min("a").alias("a"), F.max("b").alias("b"))
     return runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("runs"))
 
 
-def remove_repeated_lines(spark: SparkSession, df: DataFrame, key: str, text: str, window: int = WINDOW,
-                          least_words: int = LEAST_WORDS) -> DataFrame:
-    """The table with runs of `least_words` words or more, which an earlier text or place holds, deleted.
+def remove_repeated_lines(spark: SparkSession, df: DataFrame, key: str, text: str, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The table with runs of `least_words` words or more, which earlier texts or places hold, deleted.
 
     The first occurrence stays, and so do rows: a text that is an exact copy
     becomes empty. What remains of a text keeps its characters and order. Adds
-    deleted_lines (long). Rows with equal keys count as one text; rows without a key
-    or text stay as they are. Runs of fewer than `window` lines may be missed unless
-    they hold a line of LONG characters.
+    deleted_lines (long), where parts of long lines count as lines. Rows with equal
+    keys count as one text; rows without a key or text stay as they are.
     """
-    runs = repeated_runs(spark, df, key, text, window).select(F.col("key").alias("repeated_key"), F.col("runs").alias("repeated_runs"))
+    runs = repeated_runs(spark, df, key, text).select(F.col("key").alias("repeated_key"), F.col("runs").alias("repeated_runs"))
 
     def cut(lines: Column) -> Column:
         size = lambda r: r["b"] - r["a"] + 1

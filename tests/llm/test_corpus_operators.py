@@ -70,6 +70,23 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert [rows[i].text for i in range(5, len(texts))] == ODD
 
 
+def left_of_copies(spark, texts):
+    rows = line_dedup.remove_repeated_lines(spark, table(spark, texts), "doc_id", "text").orderBy("doc_id").collect()
+    return [r.text for r in rows]
+
+
+def test_repeated_passages_go_whatever_their_sentence_lengths(spark):
+    words = lambda n: " ".join(RNG.choice(VOCABULARY) for _ in range(n))
+    two_long = [f"{sentence(26)} {sentence(26)}" for _ in range(30)]
+    unpunctuated = [words(50) for _ in range(30)]
+    texts = [f"{text(3)} {p} {text(3)}" for p in two_long] + [f"{words(40)} {p} {words(40)}" for p in unpunctuated]
+    copies = [f"{text(3)} {p} {text(3)}" for p in two_long] + [f"{words(40)} {p} {words(40)}" for p in unpunctuated]
+    left = left_of_copies(spark, texts + copies)
+    assert left[:60] == texts
+    gone = [len(was.split()) - len(now.split()) for was, now in zip(copies, left[60:])]
+    assert gone[:30] == [52] * 30 and all(20 <= n <= 50 for n in gone[30:])
+
+
 def test_packing_round_trip(spark):
     lengths = [RNG.randint(1, 100) for _ in range(700)] + [100] * 50
     df = spark.createDataFrame([(i, 0, n, "x") for i, n in enumerate(lengths)], "doc_id long, piece int, length long, plan string")
