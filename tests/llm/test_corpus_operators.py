@@ -87,6 +87,16 @@ def test_repeated_passages_go_whatever_their_sentence_lengths(spark):
     assert gone[:30] == [52] * 30 and all(20 <= n <= 50 for n in gone[30:])
 
 
+def test_a_line_that_stood_elsewhere_first_does_not_save_a_passage(spark):
+    passages = [[sentence(18) for _ in range(3)] for _ in range(20)]
+    unrelated = [f"{text(2)} {p[i % 3]} {text(2)}" for i, p in enumerate(passages)]
+    own = [(text(3), text(3)) for _ in range(40)]
+    held = [f"{a} {' '.join(p)} {b}" for p, (a, b) in zip(passages + passages, own)]
+    left = left_of_copies(spark, unrelated + held)
+    assert left[:40] == unrelated + held[:20]
+    assert left[40:] == [f"{a} {b}" for a, b in own[20:]]
+
+
 def test_packing_round_trip(spark):
     lengths = [RNG.randint(1, 100) for _ in range(700)] + [100] * 50
     df = spark.createDataFrame([(i, 0, n, "x") for i, n in enumerate(lengths)], "doc_id long, piece int, length long, plan string")
