@@ -150,17 +150,20 @@ def _first_fit(lengths: np.ndarray, order: np.ndarray, capacity: int) -> np.ndar
 def pack(spark: SparkSession, pieces: DataFrame, keys: list[str], length: str, capacity: int) -> DataFrame:
     """Add sequence_id and offset to every piece so that sequences hold at most `capacity`, in as few as found.
 
-    Pieces are dealt by the hash of their keys into blocks of about BLOCK, so no
-    task holds more, whatever a key's share. A block is packed on several islands;
-    after each round every island passes its best packings to the next, and the
-    best of all wins. All columns travel with their piece. Lengths must lie between
-    1 and `capacity`. An empty table stays empty.
+    Pieces are stored with a number of their own, and dealt by the hash of it and
+    their keys into blocks of about BLOCK, so no task holds more, however many pieces
+    share a key or have none. A block is packed on several islands; after each round
+    every island passes its best packings to the next, and the best of all wins. Only
+    numbers and lengths are packed; the other columns are joined back by the number.
+    Lengths must lie between 1 and `capacity`. An empty table stays empty.
     """
-    blocks = max(1, -(-pieces.count() // BLOCK))
-    dealt = (pieces.select(F.pmod(F.xxhash64(*keys), F.lit(blocks)).alias("block"), F.struct(*pieces.columns).alias("item"))
+    numbered = stored(spark, pieces.withColumn("packed_number", F.monotonically_increasing_id()), "numbered_pieces")
+    blocks = max(1, -(-numbered.count() // BLOCK))
+    item = F.struct(F.col("packed_number").alias("number"), F.col(length).cast("int").alias("length"))
+    dealt = (numbered.select(F.pmod(F.xxhash64("packed_number", *keys), F.lit(blocks)).alias("block"), item.alias("item"))
              .groupBy("block").agg(F.collect_list("item").alias("items")))
     dealt = stored(spark, dealt, "packing_blocks")
-    sizes = dealt.select("block", F.col(f"items.{length}").cast("array<int>").alias("lengths"))
+    sizes = dealt.select("block", F.col("items.length").alias("lengths"))
     islands = sizes.withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1)))).repartition("block", "island")
 
     def run(number: int):
@@ -193,4 +196,6 @@ def pack(spark: SparkSession, pieces: DataFrame, keys: list[str], length: str, c
 
     placed = sizes.join(winner, "block").select("block", "plan", offsets("lengths", "plan").alias("offsets"))
     rows = dealt.join(placed, "block").select("block", F.explode(F.arrays_zip("items", "plan", "offsets")).alias("row"))
-    return rows.select("row.items.*", (F.shiftleft("block", 32) + F.col("row.plan")).alias("sequence_id"), F.col("row.offsets").alias("offset"))
+    places = rows.select(F.col("row.items.number").alias("packed_number"), (F.shiftleft("block", 32) + F.col("row.plan")).alias("sequence_id"),
+                         F.col("row.offsets").alias("offset"))
+    return numbered.join(places, "packed_number").drop("packed_number")
