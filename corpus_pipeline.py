@@ -47,9 +47,10 @@ def mix_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Training sequences of at most 1024 tokens: one row per piece of a document, with its sequence and place there."""
-    pieces = packing.token_pieces(docs, "doc_id", "text", jobs.tokenizer_file("byte_bpe_50k.json"), jobs.END_ID, jobs.CAPACITY, remembered=REMEMBERED)
-    return packing.pack(spark, stored(spark, pieces, "token_pieces"), ["doc_id", "piece"], "length", jobs.CAPACITY)
+    """Training sequences of at most 1024 tokens: one row per piece of a document, with its ids, sequence and place there."""
+    pieces = packing.token_pieces(docs, "doc_id", "text", jobs.tokenizer_file("byte_bpe_50k.json"), jobs.END_ID, jobs.CAPACITY, with_ids=True,
+                                  remembered=REMEMBERED)
+    return packing.pack(spark, pieces, ["doc_id", "piece"], "length", jobs.CAPACITY)
 
 
 STAGES = [
