@@ -22,7 +22,7 @@ GRAM, BITS = 3, 14
 STRETCH = 200
 #: Decimals of a membership; texts with the same one are fitted as one row.
 ROUNDED = 3
-#: A fit ends when every domain is this near its target, or after so many steps.
+#: A fit ends when every domain is this near its target, and fails after so many steps or when one changes nothing.
 NEAR, STEPS = 0.001, 60
 
 
@@ -103,9 +103,11 @@ def fit_rates(spark: SparkSession, df: DataFrame, tokens: str, membership: str,
     tokens of a domain are the sum of rate, tokens and membership over all
     documents. A document's gradient depends on its membership only, so a step is
     one small vector; documents are first summed by membership, and each step costs
-    one pass over those sums. It ends early when a step changes next to nothing. With
-    `least` at 1 the total grows until no document has to go, else it stays. A
-    domain without text, or without a weight, is left out of the targets.
+    one pass over those sums. What domains miss is weighed by the inverse of their
+    Gram matrix, so that rare ones are as fast as common ones. With `least` at 1 the
+    total grows until no document has to go, else it stays. A domain without text, or
+    without a weight, is left out of the targets. Targets that no rates meet are an
+    error.
     """
     part = lambda i: F.col(membership)[i] * F.col(tokens)
     size = range(len(names))
@@ -120,17 +122,24 @@ def fit_rates(spark: SparkSession, df: DataFrame, tokens: str, membership: str,
         return []
     want = want / want.sum()
     aimed = want > 0
-    total = max(have[aimed] / want[aimed]) if least >= 1 else have[aimed].sum()
-    target, scale = want * total, np.where(aimed, 1 / np.sqrt(np.maximum(want * total, 1e-9)), 0.0)
-    pace = 1 / np.linalg.eigvalsh(gram * np.outer(scale, scale)).max()
+    total, inverse = have[aimed].sum(), np.linalg.pinv(gram[np.ix_(aimed, aimed)], hermitian=True)
     steps: list[list[float]] = []
-    while len(steps) < STEPS and np.abs((have - target)[aimed] / target[aimed]).max() > NEAR:
-        steps.append((pace * (target - have) * scale ** 2).tolist())
+    off = np.inf
+    while True:
+        if least >= 1:
+            total = (have[aimed] / want[aimed]).max()
+        missing = (want * total - have)[aimed]
+        before, off = off, np.abs(missing / (want[aimed] * total)).max()
+        if off <= NEAR:
+            return steps
+        if len(steps) == STEPS or abs(before - off) < NEAR / 1000:
+            shares = dict(zip(np.array(names)[aimed].tolist(), (have[aimed] / have[aimed].sum()).round(4).tolist()))
+            raise ValueError(f"no rates found that give domains their weights; after {STEPS} steps their shares are {shares}")
+        step = np.zeros(len(names))
+        step[aimed] = inverse @ missing
+        steps.append(step.tolist())
         own = rate(steps, least, membership)
-        before, have = have, np.array(df.withColumn("own_rate", own).agg(*[F.sum(part(i) * F.col("own_rate")) for i in size]).first())
-        if np.abs((have - before)[aimed] / target[aimed]).max() < NEAR / 10:
-            break
-    return steps
+        have = np.array(df.withColumn("own_rate", own).agg(*[F.sum(part(i) * F.col("own_rate")) for i in size]).first())
 
 
 def copies(key: str, rate: str) -> Column:

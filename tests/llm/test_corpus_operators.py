@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -115,6 +116,25 @@ def test_packing_round_trip(spark):
     assert packing.pack(spark, df.limit(0), ["doc_id", "piece"], "length", 100).count() == 0
 
 
+def test_packing_blocks_stay_small_when_all_pieces_share_a_key(spark, monkeypatch):
+    monkeypatch.setattr(packing, "BLOCK", 100)
+    df = spark.range(1000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(0).alias("piece"), (F.col("id") % 50 + 1).alias("length"))
+    rows = packing.pack(spark, df, ["doc_id", "piece"], "length", 100).collect()
+    blocks = collections.Counter(r.sequence_id >> 32 for r in rows)
+    assert len(rows) == 1000 and len(blocks) == 10 and max(blocks.values()) < 200
+
+
+def test_packed_sequences_hold_their_token_ids(spark):
+    import corpus_pipeline
+
+    texts = [text(3), text(400), None]
+    docs = table(spark, [*texts, texts[0]]).withColumn("doc_id", F.col("doc_id") % 3)  # the first document is there twice
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    assert sum(r.doc_id == 0 for r in rows) == 2 and sum(r.doc_id == 1 for r in rows) > 1
+    for r in rows:
+        assert len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32
+
+
 def test_token_files_give_every_document_back(spark):
     from tokenizers import Tokenizer
 
@@ -145,6 +165,28 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.add_membership(table(spark, ODD), "text", known).where(F.size("membership") == 2).count() == len(ODD)
 
 
+def test_mixing_meets_weights_when_one_domain_dominates(spark):
+    weights = {"a": 0.55, "b": 0.16, "c": 0.16, "d": 0.13}
+    rows = [(n, [0.97 if i == j else 0.01 for j in range(4)]) for i, n in enumerate((990.0, 6.0, 3.0, 1.0))]
+    df = spark.createDataFrame(rows, "n double, membership array<double>")
+    steps = mixing.fit_rates(spark, df, "n", "membership", list(weights), weights, 1.0)
+    taken = df.withColumn("r", mixing.rate(steps, 1.0)).collect()
+    sums = np.sum([np.array(r.membership) * r.n * r.r for r in taken], axis=0)
+    assert sums / sums.sum() == pytest.approx(list(weights.values()), rel=0.003) and min(r.r for r in taken) >= 1
+    alike = spark.createDataFrame([(5.0, [0.5, 0.5])], "n double, membership array<double>")
+    with pytest.raises(ValueError, match="no rates found"):
+        mixing.fit_rates(spark, alike, "n", "membership", ["a", "b"], {"a": 0.9, "b": 0.1}, 1.0)
+
+
+def test_very_long_chat_turns_are_read_or_refused(spark):
+    long = spark.range(1).select(F.struct(F.lit("human").alias("role"), F.repeat(F.lit("a"), (F.col("id") + 21_000_000).cast("int")).alias("text")).alias("record"))
+    turn = F.col("turns")[0]
+    r = chat.canonical_turns(long, "record").select("layout", turn["role"].alias("role"), F.length(turn["text"]).alias("n")).first()
+    assert tuple(r) == ("turn", "user", 21_000_000)
+    with pytest.raises(Exception, match="too long"):
+        chat.canonical_turns(long.select(F.to_json("record").alias("record")), "record").select("layout", F.size("turns")).collect()
+
+
 def test_chat_layouts_and_escapes(spark):
     # made-up records in several layouts; the last ones are unknown or broken
     spoof = "\\<|turn_end|> <\\| hi"
