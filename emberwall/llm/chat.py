@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from emberwall.llm.columns import bound
 
@@ -40,6 +42,9 @@ LAYOUTS = (
 #: Other names of the canonical roles.
 ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
+#: Characters from which on a JSON string is too long for Spark's parser.
+UNREAD = 20_000_000
+
 START, MIDDLE, END = "<|turn_start|>", "<|turn_text|>", "<|turn_end|>"
 
 
@@ -49,17 +54,33 @@ def fingerprint(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column
     return F.xxhash64(F.concat_ws(",", *[F.when(F.try_variant_get(record, path, "variant").isNotNull(), F.lit(path)) for path in known]))
 
 
-def _text(record: Column, path: str) -> Column:
-    return F.coalesce(F.try_variant_get(record, path, "string"), F.lit(""))
+def _has(kind: DataType, path: str) -> bool:
+    """Whether a struct type has a nested field path."""
+    for name in path.removeprefix("$.").split("."):
+        if not isinstance(kind, StructType) or name.removesuffix("[0]") not in kind.names:
+            return False
+        kind = kind[name.removesuffix("[0]")].dataType
+        if name.endswith("[0]"):
+            if not isinstance(kind, ArrayType):
+                return False
+            kind = kind.elementType
+    return True
+
+
+def _struct_get(record: Column, path: str, kind: str) -> Column:
+    """The field of a struct column, as try_variant_get reads it from a variant."""
+    for name in path.removeprefix("$.").split("."):
+        record = record.getField(name)
+    return record.cast("string") if kind == "string" else record
 
 
-def _turns(record: Column, layout: Layout) -> Column:
+def _turns(record: Column, layout: Layout, get: Callable[[Column, str, str], Column]) -> Column:
+    said = lambda x, path: F.coalesce(get(x, path, "string"), F.lit(""))
     if layout.array:
         path, role, text = layout.array
-        items = F.try_variant_get(record, path, "array<variant>")
-        return F.transform(items, lambda x: F.struct(_text(x, f"$.{role}").alias("role"), _text(x, f"$.{text}").alias("text")))
-    return F.array(*[F.struct((_text(record, role) if role.startswith("$.") else F.lit(role)).alias("role"),
-                              _joined([_text(record, t) for t in texts]).alias("text")) for role, texts in layout.turns])
+        return F.transform(get(record, path, "array<variant>"), lambda x: F.struct(said(x, f"$.{role}").alias("role"), said(x, f"$.{text}").alias("text")))
+    return F.array(*[F.struct((said(record, role) if role.startswith("$.") else F.lit(role)).alias("role"),
+                              _joined([said(record, t) for t in texts]).alias("text")) for role, texts in layout.turns])
 
 
 def _joined(texts: list[Column]) -> Column:
@@ -67,19 +88,27 @@ def _joined(texts: list[Column]) -> Column:
 
 
 def canonical_turns(df: DataFrame, record: str, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
-    """Add `layout` and `turns` (array of role and text) read from a JSON record.
+    """Add `layout` and `turns` (array of role and text) read from a JSON record or a struct.
 
     The record's schema fingerprint selects the mapping. Extra fields don't change
     it. Null texts become empty. A record of unknown layout, or one that isn't
-    JSON, keeps its row with a null layout and no turns.
+    JSON, keeps its row with a null layout and no turns. JSON that is too long to
+    parse is an error; structs are read as they are, whatever their length.
     """
-    marked = df.withColumn("record_variant", F.try_parse_json(F.col(record)))
-    marked = marked.withColumn("record_print", fingerprint(F.col("record_variant"), layouts))
+    kind = df.schema[record].dataType
+    if isinstance(kind, StructType):
+        known = sorted({path for layout in layouts for path in layout.paths if _has(kind, path)})
+        marked = df.withColumns({"record_variant": F.col(record), "record_print": F.when(F.col(record).isNotNull(), F.xxhash64(F.lit(",".join(known))))})
+        layouts, get = tuple(layout for layout in layouts if sorted(layout.paths) == known), _struct_get
+    else:
+        unread = F.when(F.length(record) >= UNREAD, F.raise_error(F.lit("a chat record is too long to be parsed as JSON; give it as a struct")))
+        marked = df.withColumn("record_variant", F.coalesce(F.try_parse_json(F.col(record)), unread))
+        marked, get = marked.withColumn("record_print", fingerprint(F.col("record_variant"), layouts)), F.try_variant_get
     name, turns = F.lit(None).cast("string"), F.array().cast("array<struct<role:string,text:string>>")
     for layout in layouts:
         match = F.col("record_print") == F.xxhash64(F.lit(",".join(sorted(layout.paths))))
         name = F.when(match, F.lit(layout.name)).otherwise(name)
-        turns = F.when(match, _turns(F.col("record_variant"), layout)).otherwise(turns)
+        turns = F.when(match, _turns(F.col("record_variant"), layout, get)).otherwise(turns)
     same = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])
     turns = F.transform(turns, lambda t: F.struct(F.coalesce(F.try_element_at(same, F.lower(t["role"])), t["role"]).alias("role"),
                                                   t["text"].alias("text")))

@@ -63,7 +63,7 @@ def format_chats(spark: SparkSession, conversations: DataFrame) -> DataFrame:
     Per conversation: number of turns, sha256 of all roles and texts, length and
     sha256 of what the loss mask covers, and length of the formatted text.
     """
-    records = conversations.select("conv_id", "turn", F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"}).alias("record"))
+    records = conversations.select("conv_id", "turn", F.struct("role", "text").alias("record"))
     formatted = stored(spark, chat.format_conversations(records, "conv_id", "turn", "record"), "chats")
     read = formatted.select("conv_id", F.length("formatted").cast("long").alias("formatted_chars"),
                             chat.read_turns(F.col("formatted")).alias("turns"),
@@ -91,7 +91,7 @@ def pack_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens; one row per piece, with its place."""
     docs = read_table(spark, table_dir, "documents")
     pieces = packing.token_pieces(docs, "doc_id", "text", tokenizer_file("byte_bpe_50k.json"), END_ID, CAPACITY)
-    return packing.pack(spark, stored(spark, pieces, "token_pieces"), ["doc_id", "piece"], "length", CAPACITY)
+    return packing.pack(spark, pieces, ["doc_id", "piece"], "length", CAPACITY)
 
 
 def document_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
