@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberwall.llm import (chat, hash_tree, host_rules, line_dedup, mixing, packing, permutation_index, simhash, token_store,
-                           toxicity)
+from emberwall.llm import (byte_pairs, chat, divergence, fill_middle, hash_tree, host_rules, line_dedup, mixing, packing, permutation_index,
+                           simhash, token_store, toxicity)
 from emberwall.sources.tables import read_table, stored
 
 SHARDS = 24
@@ -137,3 +137,25 @@ def mix_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     named = F.map_from_arrays(F.array(*map(F.lit, known.names)).cast("array<string>"), F.col("membership"))
     return (judged.withColumn("rate", mixing.rate(steps, 1.0)).withColumn("copies", mixing.copies("doc_id", "rate"))
             .select("doc_id", "tokens", named.alias("membership"), "rate", "copies"))
+
+
+def fill_middles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cut every document at two line ends for fill-in-the-middle training, and digest the output and the text restored from it."""
+    made = fill_middle.transform(read_table(spark, table_dir, "documents"), "doc_id", "text", seed=7)
+    digest = lambda c: F.sha2(c.cast("binary"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                       digest(fill_middle.restore(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def source_divergence(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that each source overuses."""
+    return divergence.audit(spark, read_table(spark, table_dir, "documents"), "text", "lang", "source")
+
+
+def byte_pair_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Encode every document with a byte-level vocabulary for many languages, decode the ids, and digest both."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    coded = byte_pairs.encode(read_table(spark, table_dir, "documents").select("doc_id", "text"), "text", ranks)
+    written = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(byte_pairs.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
