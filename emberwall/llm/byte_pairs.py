@@ -25,7 +25,7 @@ CROWDED = re.compile(r"\s ")
 #: Bytes of a leaf: the parts of a match that are encoded by themselves, all those of many texts at once.
 LEAF = 16
 #: Words and matches that a worker remembers, each, before it starts again.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 #: Windows around borders that a worker remembers.
 WINDOWS = 1 << 15
 #: Texts that are encoded together, and ids that are decoded at once.
@@ -36,8 +36,8 @@ APART = np.int32(2 ** 31 - 1)
 Tokens = tuple[bytes, ...]
 
 
-class Codec:
-    """Ids of texts, and texts of ids, by the ranks of a vocabulary.
+class Encoder:
+    """Ids of texts by the ranks of a vocabulary.
 
     `ranks` gives every token's id by its bytes. By definition, the neighbours whose
     joined bytes have the lowest rank are joined first, the leftmost of equals. So
@@ -134,17 +134,17 @@ class Codec:
 
     def learn(self, matches: list[str]) -> None:
         """Encode matches and remember their ids; one that is a token as a whole is that token."""
-        pieces = [m.encode() for m in matches]
-        cut = [[p] if len(p) <= LEAF else [p[i:i + LEAF] for i in range(0, len(p), LEAF)] for p in pieces]
-        found = iter(self.leaves([leaf for own in cut for leaf in own]))
-        for match, piece, own in zip(matches, pieces, cut):
-            ids = [next(found) for _ in own]
-            if (whole := self.ranks.get(piece)) is not None:
-                ids = [array("i", [whole]).tobytes()]
-            elif len(own) > 1:
-                tokens = self.tree([tuple(self.tokens[i] for i in array("i", leaf)) for leaf in ids])
-                ids = [array("i", map(self.ranks.__getitem__, tokens)).tobytes()]
-            self.matches[match] = ids[0]
+        pieces = list(map(str.encode, matches))
+        long = [i for i, size in enumerate(map(len, pieces)) if size > LEAF]
+        cut = [[pieces[i][at:at + LEAF] for at in range(0, len(pieces[i]), LEAF)] for i in long]
+        ids = self.leaves([p[:LEAF] for p in pieces] + [leaf for own in cut for leaf in own])
+        found = iter(ids[len(pieces):])
+        for i, own in zip(long, cut):
+            tokens = self.tree([tuple(map(self.tokens.__getitem__, array("i", next(found)))) for _ in own])
+            ids[i] = array("i", map(self.ranks.__getitem__, tokens)).tobytes()
+        self.matches.update(zip(matches, ids))
+        for whole in self.ranks.keys() & set(pieces):
+            self.matches[whole.decode()] = array("i", [self.ranks[whole]]).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts as 32-bit integers. Every new word, and every new match in one, is encoded once."""
@@ -161,11 +161,12 @@ class Codec:
         self.words.update(zip(new, [b"".join(map(ids, own)) for own in parts]))
         return [b"".join(map(ids, first)) + b"".join(map(self.words.__getitem__, own)) for first, own in zip(firsts, split)]
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes of ids, put together from those of the two halves."""
-        if len(ids) <= DECODED:
-            return b"".join(map(self.tokens.__getitem__, ids))
-        return self.decode(ids[:len(ids) // 2]) + self.decode(ids[len(ids) // 2:])
+
+def joined_bytes(ids: list[int], tokens: dict[int, bytes]) -> bytes:
+    """The bytes of ids, put together from those of the two halves."""
+    if len(ids) <= DECODED:
+        return b"".join(map(tokens.__getitem__, ids))
+    return joined_bytes(ids[:len(ids) // 2], tokens) + joined_bytes(ids[len(ids) // 2:], tokens)
 
 
 def read_ranks(file: str) -> dict[bytes, int]:
@@ -174,11 +175,11 @@ def read_ranks(file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def codec(file: str) -> Codec:
-    """The worker's codec for a rank file; it lives as long as the worker, so later tasks find its words."""
+def encoder(file: str) -> Encoder:
+    """The worker's encoder for a rank file; it lives as long as the worker, so later tasks find its words."""
     memory = sys.modules.setdefault("corpus_worker_memory", ModuleType("corpus_worker_memory"))
     if file not in memory.__dict__:
-        setattr(memory, file, Codec(read_ranks(file)))
+        setattr(memory, file, Encoder(read_ranks(file)))
     return getattr(memory, file)
 
 
@@ -197,7 +198,7 @@ def encode(df: DataFrame, text: str, file: str, column: str = "ids") -> DataFram
         for batch in batches:
             for i in range(0, batch.num_rows, AT_ONCE):
                 part = batch.slice(i, AT_ONCE)
-                ids = codec(file).encode([t or "" for t in part.column(len(others)).to_pylist()])
+                ids = encoder(file).encode([t or "" for t in part.column(len(others)).to_pylist()])
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int64) // 4
                 flat = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
@@ -210,7 +211,8 @@ def decode(ids: Column, file: str) -> Column:
     """The bytes that ids stand for; null for null."""
     @F.arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = {rank: token for token, rank in read_ranks(file).items()}
         for batch in batches:
-            yield pa.array([None if own is None else codec(file).decode(own.values.tolist()) for own in batch], pa.binary())
+            yield pa.array([joined_bytes(own.values.tolist(), tokens) if own.is_valid else None for own in batch], pa.binary())
 
     return run(ids)
