@@ -1,61 +1,28 @@
-"""Line-level deduplication: pairs of neighbouring lines find runs that an earlier text holds already."""
+"""Line-level deduplication: winnowed line hashes find the runs of lines that an earlier text holds already."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwall.llm.columns import bound
 from emberwall.sources.tables import stored
 
-#: A line ends with a line feed, or with the space after a sentence; it keeps what ends it, and blank lines after it.
-LINE_ENDS = ("\n", ". ", "! ", "? ")
+#: What a line ends with: line feeds, a sentence's end, or a word of five or eight characters.
+#: So a passage is cut alike wherever it stands, into lines of four or five words.
+LINE_END = r"\n\s*|[.!?](?= )| (?:\S{5}|\S{8})(?= )"
 #: Put after line ends to split there.
 CUT = "\u0001"
-#: Lines of more words are split where their words say, at least once in so many.
-MOST_WORDS = 14
+#: Lines that are hashed together, and such hashes in a row of which the smallest is a fingerprint.
+TOGETHER, WINDOW = 3, 3
 #: Fewest words of a repeated run that is deleted.
 LEAST_WORDS = 20
 
 
 def _lines(text: Column) -> Column:
-    """The text in order as lines, long ones in parts; joined they give the text back.
-
-    A repeated passage is split at the same places wherever it stands, but for its
-    first and last MOST_WORDS words or so. Of 50 words, 20 or more lie in whole parts.
-    """
+    """The text in order as lines, which joined give it back. One that holds the mark itself is cut at line feeds only."""
     body = F.coalesce(text, F.lit(""))
-    marked = body
-    for end in LINE_ENDS:
-        marked = F.replace(marked, F.lit(end), F.lit(end + CUT))
-    for blank in ("\n", "\r\n"):
-        marked = F.replace(marked, F.lit(CUT + blank), F.lit(blank))
-    # a text that holds the mark itself is split by the slower expression, which loses nothing
-    lines = F.when(F.contains(body, F.lit(CUT)), F.split(body, r"(?:(?<=\n)|(?<=[.!?] ))(?!\r?\n)")).otherwise(F.split(marked, CUT))
-    return F.flatten(F.transform(lines, lambda x: F.when(_words(x) > MOST_WORDS, bound(F.split(x, r"(?<=[ \t])"), _parts)).otherwise(F.array(x))))
-
-
-def _parts(words: Column) -> Column:
-    """A long line's words joined to parts that begin at the smallest hash in every MOST_WORDS words in a row.
-
-    Hashes are of two words, and carry their place in the lower 31 bits. A word
-    repeated over and over has no place to split at.
-    """
-    none = F.lit(2 ** 63 - 1)
-    hashes = F.transform(words, lambda w, i: F.when(w == F.get(words, i + 1), none).otherwise(
-        F.shiftleft(F.xxhash64(w, F.get(words, i + 1)), 31).bitwiseOR(i.cast("long"))))
-
-    def join(starts: Column) -> Column:
-        return F.transform(starts, lambda a, i: F.array_join(F.slice(words, a + 1, F.coalesce(F.get(starts, i + 1), F.size(words)) - a), ""))
-
-    def starts(own: Column) -> Column:
-        # the last word's pair reaches out of the line
-        windows = F.sequence(F.lit(1), F.greatest(F.size(own) - MOST_WORDS, F.lit(1)))
-        minima = F.array_distinct(F.transform(windows, lambda i: F.array_min(F.slice(own, i, MOST_WORDS))))
-        places = F.transform(F.filter(minima, lambda m: m != none), lambda m: m.bitwiseAND(F.lit(2 ** 31 - 1)).cast("int"))
-        return bound(F.array_distinct(F.concat(F.array(F.lit(0)), places)), join)
-
-    return bound(hashes, starts)
+    return F.when(F.contains(body, F.lit(CUT)), F.split(body, r"(?<=\n)")).otherwise(F.split(F.regexp_replace(body, LINE_END, "$0" + CUT), CUT))
 
 
 def _words(line: Column) -> Column:
@@ -64,69 +31,80 @@ def _words(line: Column) -> Column:
     return F.length(trimmed) - F.length(F.translate(trimmed, " \n\t", "")) + 1
 
 
-def fingerprints(df: DataFrame, key: str, text: str) -> DataFrame:
-    """Every two lines in a row, as hash, key, place of the first, and place of the last.
+def _hashes(lines: Column) -> Column:
+    """A hash of each line; the space around it doesn't count."""
+    return F.transform(lines, lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\r\n"))))
+
 
-    The space around lines doesn't count. A line of LEAST_WORDS words or more, which
-    only a word repeated over and over makes, also stands by itself.
+def _fingerprints(lines: Column) -> Column:
+    """(hash, place) of the smallest hash of TOGETHER lines in every WINDOW of them.
+
+    So two texts that share TOGETHER + WINDOW - 1 lines in a row share a fingerprint there.
     """
-    def pairs(lines: Column) -> Column:
-        both = F.transform(lines, lambda x, i: F.when(i + 1 < F.size(lines), F.struct(
-            F.xxhash64(x["hash"], F.get(lines, i + 1)["hash"]).alias("hash"), i.alias("place"), (i + 1).alias("last"))))
-        alone = F.transform(lines, lambda x, i: F.when(x["long"], F.struct(x["hash"].alias("hash"), i.alias("place"), i.alias("last"))))
-        return F.filter(F.concat(both, F.filter(alone, lambda x: x.isNotNull())), lambda x: x.isNotNull())
+    def smallest(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - WINDOW, F.lit(0)))
+        return F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(hashes, i + 1, WINDOW))))
 
-    hashed = F.transform(_lines(F.col(text)), lambda x: F.struct(F.xxhash64(F.btrim(x, F.lit(" \t\r\n"))).alias("hash"),
-                                                                (_words(x) >= LEAST_WORDS).alias("long")))
-    found = df.where(F.btrim(text, F.lit(" \t\r\n")) != "").select(F.col(key).alias("key"), F.explode(bound(hashed, pairs)).alias("line"))
-    return found.select("line.hash", "key", "line.place", "line.last")
+    starts = F.when(F.size(lines) >= TOGETHER, F.sequence(F.lit(0), F.size(lines) - TOGETHER)).otherwise(F.array(F.lit(0)))
+    return bound(F.transform(starts, lambda i: F.struct(F.xxhash64(F.slice(lines, i + 1, TOGETHER)).alias("hash"), i.alias("place"))), smallest)
 
 
-def repeated_runs(spark: SparkSession, df: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, runs): stretches of lines, as first and last place, that stand earlier in the corpus too.
+def matches(spark: SparkSession, df: DataFrame, key: str, text: str) -> DataFrame:
+    """(key, held): for each text the earlier ones that share a fingerprint, as their line hashes beside its own.
 
-    Texts go by their key, lines by their place. Every pair of lines is joined to
-    its first occurrence only, so one that a third of all texts share costs a row for
-    each and no pairs of texts. A run is a chain of pairs that each stand earlier,
-    so it is found whole wherever its single lines stood first.
+    Texts go by their key, lines by their place. Every fingerprint is joined to its
+    first occurrence only, so one that a third of all texts share costs a row for each
+    and no pairs of texts.
     """
-    lines = stored(spark, fingerprints(df, key, text), "line_prints")
-    firsts = (lines.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select(F.col("hash").alias("first_hash"), "first"))
-    again = lines.join(firsts, F.col("hash") == F.col("first_hash")).where(
-        (F.col("key") != F.col("first.key")) | (F.col("place") != F.col("first.place")))
-    spans = again.select("key", F.col("place").alias("a"), F.col("last").alias("b"))
-    ordered = Window.partitionBy("key").orderBy("a", "b")
-    reached = F.max("b").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.distinct().withColumn("begins", F.coalesce(F.col("a") > reached, F.lit(True)).cast("int"))
-    numbered = marked.withColumn("run", F.sum("begins").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = numbered.groupBy("key", "run").agg(F.min("a").alias("a"), F.max("b").alias("b"))
-    return runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("runs"))
+    usable = df.where((F.btrim(text, F.lit(" \t\r\n")) != "") & F.col(key).isNotNull())
+    hashed = usable.select(F.col(key).alias("key"), bound(_hashes(_lines(F.col(text))), lambda x: F.struct(x.alias("lines"), _fingerprints(x).alias("prints"))).alias("own"))
+    lines = stored(spark, hashed.select("key", "own.lines", F.size("own.lines").alias("size"), "own.prints"), "line_hashes")
+    prints = lines.select("key", "size", F.inline("prints"))
+    firsts = (prints.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").select("hash", "first"))
+    again = prints.join(firsts, "hash").where((F.col("key") != F.col("first.key")) | (F.col("place") != F.col("first.place")))
+    beside = again.select("key", "size", F.col("first.key").alias("held_key"), (F.col("first.place") - F.col("place")).alias("shift")).distinct()
+    held = beside.join(lines.select(F.col("key").alias("held_key"), "lines"), "held_key")
+    # only the lines that lie beside the text's own
+    start = F.greatest("shift", F.lit(0))
+    part = F.slice("lines", start + 1, F.greatest(F.col("shift") + F.col("size") - start, F.lit(0)))
+    return held.groupBy("key").agg(F.collect_list(F.struct((start - F.col("shift")).alias("at"), part.alias("lines"))).alias("held"))
+
+
+def _runs(hashes: Column) -> Column:
+    """Stretches of lines, as first and last place, that stand in a row in one of the texts held beside them."""
+    def places(found: Column) -> Column:
+        return F.filter(found, lambda i: i.isNotNull())
+
+    def beside(held: Column) -> Column:
+        def stretches(same: Column) -> Column:
+            edge = lambda step: places(F.transform(same, lambda x, i: F.when(x & ~F.coalesce(F.get(same, i + step), F.lit(False)), i + held["at"])))
+            return F.zip_with(edge(-1), edge(1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+        return bound(F.transform(held["lines"], lambda x, i: x == F.get(hashes, i + held["at"])), stretches)
+
+    return F.flatten(F.transform(F.col("held_beside"), beside))
 
 
 def remove_repeated_lines(spark: SparkSession, df: DataFrame, key: str, text: str, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The table with runs of `least_words` words or more, which earlier texts or places hold, deleted.
+    """The table with runs of `least_words` words or more, which an earlier text or place holds in a row, deleted.
 
-    The first occurrence stays, and so do rows: a text that is an exact copy
-    becomes empty. What remains of a text keeps its characters and order. Adds
-    deleted_lines (long), where parts of long lines count as lines. Rows with equal
-    keys count as one text; rows without a key or text stay as they are.
+    Every match of fingerprints is extended both ways as far as the two texts agree.
+    The first occurrence stays, and so do rows: a text that is an exact copy becomes
+    empty. What remains of a text keeps its characters and order. Adds deleted_lines
+    (long). Rows with equal keys count as one text; rows without a key or text stay as
+    they are.
     """
-    runs = repeated_runs(spark, df, key, text).select(F.col("key").alias("repeated_key"), F.col("runs").alias("repeated_runs"))
+    found = matches(spark, df, key, text).select(F.col("key").alias("held_key"), F.col("held").alias("held_beside"))
 
     def cut(lines: Column) -> Column:
-        size = lambda r: r["b"] - r["a"] + 1
-        long = F.filter(F.col("repeated_runs"), lambda r: F.aggregate(F.slice(lines, r["a"] + 1, size(r)), F.lit(0), lambda n, x: n + _words(x)) >= least_words)
-
-        def rest(gone: Column) -> Column:
-            start = lambda i: F.when(i == 0, 0).otherwise(F.get(gone, i - 1)["b"] + 1)
-            until = lambda i: F.coalesce(F.get(gone, i)["a"], F.size(lines))
-            left = F.transform(F.sequence(F.lit(0), F.size(gone)), lambda i: F.array_join(F.slice(lines, start(i) + 1, until(i) - start(i)), ""))
-            return F.struct(F.array_join(left, "").alias("text"),
-                            F.aggregate(gone, F.lit(0), lambda n, r: n + size(r)).cast("long").alias("deleted"))
-        return bound(long, rest)
-
-    joined = df.join(runs, F.col(key) == F.col("repeated_key"), "left")
-    edited = joined.withColumn("left_text", F.when(F.col("repeated_runs").isNotNull() & F.col(text).isNotNull(), bound(_lines(F.col(text)), cut)))
+        def rest(runs: Column) -> Column:
+            left = F.filter(lines, lambda x, i: ~F.exists(runs, lambda r: i.between(r["a"], r["b"])))
+            return F.struct(F.array_join(left, "").alias("text"), (F.size(lines) - F.size(left)).cast("long").alias("deleted"))
+
+        long = lambda r: F.aggregate(F.slice(lines, r["a"] + 1, r["b"] - r["a"] + 1), F.lit(0), lambda n, x: n + _words(x)) >= least_words
+        return bound(F.filter(bound(_hashes(lines), _runs), long), rest)
+
+    joined = df.join(found, F.col(key) == F.col("held_key"), "left")
+    edited = joined.withColumn("left_text", F.when(F.col("held_beside").isNotNull() & F.col(text).isNotNull(), bound(_lines(F.col(text)), cut)))
     return (edited.withColumns({text: F.coalesce("left_text.text", text), "deleted_lines": F.coalesce("left_text.deleted", F.lit(0).cast("long"))})
-            .drop("left_text", "repeated_key", "repeated_runs"))
+            .drop("left_text", "held_key", "held_beside"))

@@ -66,7 +66,7 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     rows = {r.doc_id: r for r in line_dedup.remove_repeated_lines(spark, table(spark, texts), "doc_id", "text").collect()}
     assert len(rows) == len(texts) and rows[0]["count"] == "kept"
     assert rows[0].text == texts[0] and rows[1].text == texts[1] and rows[3].text == own[5]
-    assert rows[2].text == f"{own[3]} {own[4]}" and rows[2].deleted_lines == 8
+    assert rows[2].text == f"{own[3]} {own[4]}" and rows[2].deleted_lines == len(re.findall(line_dedup.LINE_END, f" {passage} "))
     assert rows[4].text == ""
     assert [rows[i].text for i in range(5, len(texts))] == ODD
 
@@ -98,6 +98,15 @@ def test_a_line_that_stood_elsewhere_first_does_not_save_a_passage(spark):
     assert left[40:] == [f"{a} {b}" for a, b in own[20:]]
 
 
+def test_only_what_one_earlier_text_holds_goes(spark):
+    a, b, c = (sentence(12) for _ in range(3))
+    texts = [f"{a} {text(2)}", f"{text(2)} {b} {c} {text(2)}", f"{a} {b} {c}", sentence(8)]
+    shorter = [sentence(8) for _ in range(3)]
+    spread = [f"{shorter[0]} {shorter[1]}", f"{shorter[1]} {shorter[2]}", " ".join(shorter)]
+    left = left_of_copies(spark, texts + spread)
+    assert left[2] == a and left[:2] + left[3:] == texts[:2] + texts[3:] + spread
+
+
 def test_packing_round_trip(spark):
     lengths = [RNG.randint(1, 100) for _ in range(700)] + [100] * 50
     df = spark.createDataFrame([(i, 0, n, "x") for i, n in enumerate(lengths)], "doc_id long, piece int, length long, plan string")
