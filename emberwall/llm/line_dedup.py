@@ -13,8 +13,8 @@ from emberwall.sources.tables import stored
 LINE_END = r"\n\s*|[.!?](?= )| (?:\S{5}|\S{8})(?= )"
 #: Put after line ends to split there.
 CUT = "\u0001"
-#: Lines that are hashed together, and such hashes in a row of which the smallest is a fingerprint.
-TOGETHER, WINDOW = 3, 3
+#: Hashes of two lines, in a row, of which the smallest is a fingerprint.
+WINDOW = 4
 #: Fewest words of a repeated run that is deleted.
 LEAST_WORDS = 20
 
@@ -37,16 +37,21 @@ def _hashes(lines: Column) -> Column:
 
 
 def _fingerprints(lines: Column) -> Column:
-    """(hash, place) of the smallest hash of TOGETHER lines in every WINDOW of them.
+    """(hash, place) of the smallest hash of two lines in every WINDOW of them in a row.
 
-    So two texts that share TOGETHER + WINDOW - 1 lines in a row share a fingerprint there.
+    So two texts that share WINDOW + 1 lines in a row share a fingerprint there.
     """
-    def smallest(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - WINDOW, F.lit(0)))
-        return F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(hashes, i + 1, WINDOW))))
+    place = lambda x: x.bitwiseAND(F.lit(2 ** 31 - 1)).cast("int")
 
-    starts = F.when(F.size(lines) >= TOGETHER, F.sequence(F.lit(0), F.size(lines) - TOGETHER)).otherwise(F.array(F.lit(0)))
-    return bound(F.transform(starts, lambda i: F.struct(F.xxhash64(F.slice(lines, i + 1, TOGETHER)).alias("hash"), i.alias("place"))), smallest)
+    def smallest(pairs: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(pairs) - WINDOW + 1, F.lit(1)))
+        # half of a hash, with its place in the lower bits, is enough to choose by
+        marked = F.transform(pairs, lambda x, i: F.shiftleft(x, 31).bitwiseOR(i.cast("long")))
+        minima = bound(marked, lambda m: F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(m, i, WINDOW)))))
+        return F.transform(minima, lambda m: F.struct(F.get(pairs, place(m)).alias("hash"), place(m).alias("place")))
+
+    pairs = F.transform(lines, lambda x, i: F.xxhash64(x, F.get(lines, i + 1)))
+    return bound(F.slice(pairs, 1, F.greatest(F.size(lines) - 1, F.lit(1))), smallest)
 
 
 def matches(spark: SparkSession, df: DataFrame, key: str, text: str) -> DataFrame:
@@ -58,7 +63,7 @@ def matches(spark: SparkSession, df: DataFrame, key: str, text: str) -> DataFram
     """
     usable = df.where((F.btrim(text, F.lit(" \t\r\n")) != "") & F.col(key).isNotNull())
     hashed = usable.select(F.col(key).alias("key"), bound(_hashes(_lines(F.col(text))), lambda x: F.struct(x.alias("lines"), _fingerprints(x).alias("prints"))).alias("own"))
-    lines = stored(spark, hashed.select("key", "own.lines", F.size("own.lines").alias("size"), "own.prints"), "line_hashes")
+    lines = stored(spark, hashed.select("key", F.transform("own.lines", lambda x: x.cast("int")).alias("lines"), F.size("own.lines").alias("size"), "own.prints"), "line_hashes")
     prints = lines.select("key", "size", F.inline("prints"))
     firsts = (prints.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("hash", "first"))
@@ -80,7 +85,7 @@ def _runs(hashes: Column) -> Column:
         def stretches(same: Column) -> Column:
             edge = lambda step: places(F.transform(same, lambda x, i: F.when(x & ~F.coalesce(F.get(same, i + step), F.lit(False)), i + held["at"])))
             return F.zip_with(edge(-1), edge(1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-        return bound(F.transform(held["lines"], lambda x, i: x == F.get(hashes, i + held["at"])), stretches)
+        return bound(F.transform(held["lines"], lambda x, i: x == F.get(hashes, i + held["at"]).cast("int")), stretches)
 
     return F.flatten(F.transform(F.col("held_beside"), beside))
 
@@ -88,7 +93,8 @@ def _runs(hashes: Column) -> Column:
 def remove_repeated_lines(spark: SparkSession, df: DataFrame, key: str, text: str, least_words: int = LEAST_WORDS) -> DataFrame:
     """The table with runs of `least_words` words or more, which an earlier text or place holds in a row, deleted.
 
-    Every match of fingerprints is extended both ways as far as the two texts agree.
+    Every match of fingerprints is extended both ways as far as the two texts agree,
+    by 32 bits of each further line's hash.
     The first occurrence stays, and so do rows: a text that is an exact copy becomes
     empty. What remains of a text keeps its characters and order. Adds deleted_lines
     (long). Rows with equal keys count as one text; rows without a key or text stay as
