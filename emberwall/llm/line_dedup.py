@@ -36,6 +36,11 @@ def _hashes(lines: Column) -> Column:
     return F.transform(lines, lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\r\n"))))
 
 
+def _half(value: Column) -> Column:
+    """The upper 32 bits of a hash."""
+    return F.shiftright(value, 32).cast("int")
+
+
 def _fingerprints(lines: Column) -> Column:
     """(hash, place) of the smallest hash of two lines in every WINDOW of them in a row.
 
@@ -63,7 +68,7 @@ def matches(spark: SparkSession, df: DataFrame, key: str, text: str) -> DataFram
     """
     usable = df.where((F.btrim(text, F.lit(" \t\r\n")) != "") & F.col(key).isNotNull())
     hashed = usable.select(F.col(key).alias("key"), bound(_hashes(_lines(F.col(text))), lambda x: F.struct(x.alias("lines"), _fingerprints(x).alias("prints"))).alias("own"))
-    lines = stored(spark, hashed.select("key", F.transform("own.lines", lambda x: x.cast("int")).alias("lines"), F.size("own.lines").alias("size"), "own.prints"), "line_hashes")
+    lines = stored(spark, hashed.select("key", F.transform("own.lines", _half).alias("lines"), F.size("own.lines").alias("size"), "own.prints"), "line_hashes")
     prints = lines.select("key", "size", F.inline("prints"))
     firsts = (prints.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("hash", "first"))
@@ -85,7 +90,7 @@ def _runs(hashes: Column) -> Column:
         def stretches(same: Column) -> Column:
             edge = lambda step: places(F.transform(same, lambda x, i: F.when(x & ~F.coalesce(F.get(same, i + step), F.lit(False)), i + held["at"])))
             return F.zip_with(edge(-1), edge(1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-        return bound(F.transform(held["lines"], lambda x, i: x == F.get(hashes, i + held["at"]).cast("int")), stretches)
+        return bound(F.transform(held["lines"], lambda x, i: x == _half(F.get(hashes, i + held["at"]))), stretches)
 
     return F.flatten(F.transform(F.col("held_beside"), beside))
 
