@@ -14,23 +14,29 @@ def select_events(ev: DataFrame, start: str | None, end: str | None, labels: dic
     labels maps a column to a value or a list of values ('*' accepts anything);
     exclude maps a column to a value or list that must not match (an absent
     value passes); where is a free Column or SQL predicate. Comparisons are exact.
+    Where the events have their event_date, it is bounded too, so whole days are skipped.
     """
     cond = F.lit(True)
     t = F.col(time_col)
+    dated = time_col == "event_time" and "event_date" in ev.columns
     if start is not None:
         cond = cond & (t >= F.lit(start + "Z" if "T" in start else start.replace(" ", "T") + "Z").try_cast("timestamp"))
+        if dated:
+            cond = cond & (F.col("event_date") >= F.lit(start[:10]).cast("date"))
     if end is not None:
         cond = cond & (t < F.lit(end + "Z" if "T" in end else end.replace(" ", "T") + "Z").try_cast("timestamp"))
+        if dated:
+            cond = cond & (F.col("event_date") <= F.lit(end[:10]).cast("date"))
     for name, value in (labels or {}).items():
         values = value if isinstance(value, (list, tuple)) else [value]
         if "*" in values:
             continue
-        cond = cond & F.coalesce(F.col(name).isin(*values), F.lit(False))
+        cond = cond & F.col(name).isin(*values)
     for name, value in (exclude or {}).items():
         values = value if isinstance(value, (list, tuple)) else [value]
         cond = cond & (F.col(name).isNull() | ~F.col(name).isin(*values))
     if where is not None:
-        cond = cond & F.coalesce(F.expr(where) if isinstance(where, str) else where, F.lit(False))
+        cond = cond & (F.expr(where) if isinstance(where, str) else where)
     return ev.where(cond)
 
 

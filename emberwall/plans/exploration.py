@@ -167,7 +167,7 @@ def flow_links(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def top_dns_domains(spark: SparkSession, table_dir: str, top: int = 50) -> DataFrame:
     """Registered domains asked in DNS logs by queries, distinct askers and blocks."""
-    ev = events(spark, table_dir).where((F.col("type") == "utm") & (F.col("subtype") == "dns")
+    ev = events(spark, table_dir).where((F.col("route") == "utm") & (F.col("subtype") == "dns")
                                         & F.col("qname").isNotNull())
     name = F.regexp_replace(F.lower(F.col("qname")), r"\.$", "")
     ev = ev.select(name.alias("name"), "srcip", "action")
@@ -204,7 +204,7 @@ def rule_usage(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def vpn_login_failures(spark: SparkSession, table_dir: str) -> DataFrame:
     """Failed SSL-VPN logins per user and remote address."""
-    ev = events(spark, table_dir).where((F.col("type") == "event") & (F.col("subtype") == "vpn")
+    ev = events(spark, table_dir).where((F.col("route") == "event") & (F.col("subtype") == "vpn")
                                         & (F.col("action") == "ssl-login-fail"))
     return ev.groupBy(F.col("user").alias("user_name"), F.col("remip").alias("remote_ip")).agg(
         F.count("*").alias("failures"), F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
@@ -230,7 +230,7 @@ def event_selection(spark: SparkSession, table_dir: str, start: str = "2026-02-0
     """
     from emberwall.operators.routing import select_events
 
-    labels = labels if labels is not None else {"type": "traffic", "action": ["deny", "timeout"]}
+    labels = labels if labels is not None else {"route": "traffic", "action": ["deny", "timeout"]}
     exclude = exclude if exclude is not None else {"vd": "vd-guest"}
     where = where if where is not None else F.col("dstport_n").isin(445, 22, 3389)
     ev = events(spark, table_dir)

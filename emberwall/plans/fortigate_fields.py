@@ -7,17 +7,20 @@ distinct address list and the size-checked lookup joins.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwall.functions import ip as ipf
 from emberwall.functions.flow import community_id_from_keys
-from emberwall.functions.kv import get, split_list, to_long
+from emberwall.functions.kv import entries_to_map, get, split_list, to_long
 from emberwall.functions.times import local_calendar as calendar_cols
-from emberwall.functions.times import local_time_to_utc
+from emberwall.functions.times import local_time_to_utc, utc_date
 from emberwall.operators import enrich, lookups
 from emberwall.operators.fortigate import fortigate_events
-from emberwall.sources.tables import read_table, stored
+from emberwall.sources.feed import append_new_files, feed_id
+from emberwall.sources.tables import read_table, shared_dir, stored, table_path
 from emberwall.plans.sql_text import (_HEADER, APPLIANCE_BODIES, FORTIGATE_PARSED, FORTIGATE_TYPED, PANOS_CELLS, _sq,
                                       checked_sum, event_time_sql, field, is_valid_ip, kv_lists, locality, long_field,
                                       plain_field, semicolon_lists)
@@ -48,30 +51,30 @@ def _parser_version() -> str:
 _PARSER_VERSION = _parser_version()
 
 
+def stored_columns(raw: DataFrame) -> DataFrame:
+    """Typed events as the event table keeps them, with the UTC date of each."""
+    ev = fortigate_events(raw)
+    # the message is the tail of the raw line: store where it starts instead of a second copy
+    start = (F.length("raw") - F.length("message")).alias("message_offset")
+    return ev.select(*[c for c in ev.columns if c not in ("fields", "hot", "message")], start, utc_date(F.col("event_time")).alias("event_date"))
+
+
 def events(spark: SparkSession, table_dir: str) -> DataFrame:
     """Typed FortiGate events of the folder's raw table.
 
-    Parsing runs once per version of the raw table: the typed events are
-    stored partitioned by route (traffic, utm, event, _unmatched) under the
-    shared folder and every job reads them from there, so a filter on the log
-    type prunes whole partitions and other filters reach the Parquet scan.
+    They are kept in an event table under the shared folder that grows with the
+    raw one: each call parses the raw files that are new since the last, whoever made
+    it. The table is partitioned by route (traffic, utm, event, _unmatched) and
+    event_date, so filters on them skip whole partitions and others reach the scan.
     """
-    from emberwall.sources.tables import materialized, table_path
-
-    from emberwall.functions.kv import entries_to_map
-
-    def build():
-        ev = fortigate_events(read_table(spark, table_dir, "fgt_log"))
-        # the message is the tail of the raw line: store where it starts instead of a second copy
-        start = (F.length("raw") - F.length("message")).alias("message_offset")
-        return ev.select(*[c for c in ev.columns if c not in ("fields", "hot", "message")], start)
-
-    stored = materialized(spark, "fortigate_events", table_path(table_dir, "fgt_log"), build, ["route"],
-                          version=_PARSER_VERSION)
+    path = table_path(table_dir, "fgt_log")
+    cores, parts = spark.sparkContext.defaultParallelism, spark.read.parquet(path).rdd.getNumPartitions()
+    table = os.path.join(shared_dir(spark), "emberwall", "feeds", f"fortigate-{_PARSER_VERSION}-{feed_id(spark, path)}")
+    kept = append_new_files(spark, path, table, stored_columns, ["route", "event_date"], cores if parts < cores else None)
     # the message and the map view are rebuilt only by jobs that use them
     message = F.substring(F.col("raw"), F.col("message_offset") + 1, 1 << 30)
-    return stored.select(*[c for c in stored.columns if c != "message_offset"], message.alias("message"),
-                         entries_to_map(F.col("pairs")).alias("fields"))
+    return kept.select(*[c for c in kept.columns if c != "message_offset"], message.alias("message"),
+                       entries_to_map(F.col("pairs")).alias("fields"))
 
 
 def syslog_envelope(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -89,7 +92,6 @@ def nested_kv(spark: SparkSession, table_dir: str) -> DataFrame:
     """The pipe-separated rawdata value expanded into its own map (dashes in keys become underscores)."""
     ev = events(spark, table_dir).where(F.col("rawdata").isNotNull())
     items = F.filter(F.split(F.col("rawdata"), r"\|", -1), lambda x: x.contains("="))
-    from emberwall.functions.kv import entries_to_map
     entries = F.transform(items, lambda it: F.struct(
         F.replace(F.substring_index(it, "=", 1), F.lit("-"), F.lit("_")).alias("k"),
         F.substring(it, F.instr(it, "=") + 1, 1 << 30).alias("v")))
@@ -153,7 +155,7 @@ def flow_labels(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def event_classes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Event kind, category and type list of traffic and UTM logs."""
-    ev = events(spark, table_dir).where(F.col("type").isin("traffic", "utm"))
+    ev = events(spark, table_dir).where(F.col("route").isin("traffic", "utm"))
     return enrich.event_classes(ev).select("raw", "kind", "category", "types")
 
 
@@ -316,7 +318,7 @@ def list_fields(spark: SparkSession, table_dir: str) -> DataFrame:
     """Delimited list fields as trimmed arrays: DNS answers, EDR rules and MACs, mail dispositions."""
     from emberwall.operators.appliances import appliance_fields
 
-    ev = events(spark, table_dir).where((F.col("type") == "utm") & (F.col("subtype") == "dns")
+    ev = events(spark, table_dir).where((F.col("route") == "utm") & (F.col("subtype") == "dns")
                                         & F.col("ipaddr").isNotNull())
     dns = ev.select("raw", F.lit("dns_answers").alias("source"), split_list(F.col("ipaddr"), ",").alias("items"))
     app = appliance_fields(read_table(spark, table_dir, "appliance_log"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
 import uuid
@@ -69,54 +68,6 @@ def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Identity of a stored input (path, total size, file count, newest modification time)."""
-    fs, p = _fs_path(spark, path)
-    summary = fs.getContentSummary(p)
-    newest = fs.getFileStatus(p).getModificationTime()
-    if fs.getFileStatus(p).isDirectory():
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            newest = max(newest, it.next().getModificationTime())
-    key = f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{summary.getFileCount()}|{newest}"
-    return hashlib.sha1(key.encode("utf-8")).hexdigest()[:20]
-
-
-def materialized(spark: SparkSession, name: str, source_path: str, build, partition_cols: list[str],
-                 version: str = "") -> DataFrame:
-    """A derived table written once per input version under the shared folder, then read back.
-
-    `build()` returns the DataFrame to store. The table lives at
-    <shared>/emberwall/derived/<name>-<input fingerprint and version>; a complete copy
-    (one with _SUCCESS) is reused by every later job on the same input, so the
-    expensive derivation runs once and later jobs get Parquet pruning and
-    predicate pushdown. Concurrent writers each write their own folder.
-    Partition columns should have few values (such as a log route).
-    """
-    root = os.path.join(shared_dir(spark), "emberwall", "derived")
-    key = hashlib.sha1(f"{fingerprint(spark, source_path)}|{version}".encode("utf-8")).hexdigest()[:20]
-    prefix = f"{name}-{key}"
-    fs, rp = _fs_path(spark, root)
-    if fs.exists(rp):
-        for st in fs.listStatus(rp):
-            cand = st.getPath()
-            if cand.getName().startswith(prefix) and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    cand, "_SUCCESS")):
-                return spark.read.parquet(cand.toString())
-    target = os.path.join(root, f"{prefix}-{uuid.uuid4().hex[:8]}")
-    df = build()
-    # written straight from the tasks that derive it: no shuffle of the derived rows; partition
-    # columns here have few values, so each task writes only a handful of files
-    df.write.partitionBy(*partition_cols).parquet(target)
-    return spark.read.parquet(target)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make DataFrame.checkpoint() write under the shared folder; return that folder."""
     path = shared_dir(spark)

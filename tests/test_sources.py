@@ -5,27 +5,41 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
-from emberwall.sources import sinks, tables
-
-
-def test_materialized_is_reused_per_input_and_version(spark):
-    folder = tempfile.mkdtemp(prefix="src-")
-    path = os.path.join(folder, "t.parquet")
-    spark.range(10).write.parquet(path)
-    calls = []
-
-    def build():
-        calls.append(1)
-        return spark.read.parquet(path).withColumn("p", F.col("id") % 2)
-
-    a = tables.materialized(spark, "demo", path, build, ["p"], version="v1")
-    b = tables.materialized(spark, "demo", path, build, ["p"], version="v1")
-    c = tables.materialized(spark, "demo", path, build, ["p"], version="v2")
-    assert len(calls) == 2
-    assert sorted(r.id for r in a.collect()) == sorted(r.id for r in b.collect()) == sorted(r.id for r in c.collect())
-    assert a.inputFiles() == b.inputFiles() != c.inputFiles()
+from conftest import raw_frame
+from emberwall.plans import exploration, fortigate_fields
+from emberwall.sources import feed, sinks
+
+
+def test_a_new_raw_file_is_the_only_one_parsed(spark):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    raw, table = os.path.join(folder, "fgt_log.parquet"), os.path.join(folder, "table")
+    line = 'date=2026-02-0{day} time=0{n}:00:00 tz="+0000" type="{kind}" subtype="forward" srcip=10.0.0.{n}'  # made up for the test
+
+    def land(day, *kinds):
+        raw_frame(spark, [line.format(day=day, n=n, kind=k) for n, k in enumerate(kinds)], f"2026-02-0{day} 12:00:00").coalesce(1).write.mode("append").parquet(raw)
+
+    def follow():
+        stored = feed.append_new_files(spark, raw, table, fortigate_fields.stored_columns, ["route", "event_date"])
+        return sorted((r.route, str(r.event_date), r.srcip) for r in stored.collect()), {f: os.stat(f[7:]).st_mtime_ns for f in stored.inputFiles()}
+
+    land(2, "traffic", "traffic", "other")
+    feed_id = feed.feed_id(spark, raw)
+    rows, files = follow()
+    assert rows == [("_unmatched", "2026-02-02", "10.0.0.2"), ("traffic", "2026-02-02", "10.0.0.0"), ("traffic", "2026-02-02", "10.0.0.1")]
+    assert follow() == (rows, files)
+    land(2, "traffic")
+    land(3, "utm")
+    more, now = follow()
+    assert more == sorted([*rows, ("traffic", "2026-02-02", "10.0.0.0"), ("utm", "2026-02-03", "10.0.0.0")])
+    assert files.items() < now.items() and len(now) == len(files) + 2
+    assert feed.feed_id(spark, raw) == feed_id
+
+
+def test_time_ranges_and_routes_skip_partitions(spark, small_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = exploration.event_selection(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters"):plan.index("PushedFilters")]
+    assert "route" in filters and "event_date" in filters
 
 
 def test_write_events_keeps_rows_without_time(spark):
