@@ -19,7 +19,7 @@ from emberwall.functions.times import local_calendar as calendar_cols
 from emberwall.functions.times import local_time_to_utc, utc_date
 from emberwall.operators import enrich, lookups
 from emberwall.operators.fortigate import fortigate_events
-from emberwall.sources.feed import append_new_files, feed_id
+from emberwall.sources.feed import append_new_files, feed_id, landed_files
 from emberwall.sources.tables import read_table, shared_dir, stored, table_path
 from emberwall.plans.sql_text import (_HEADER, APPLIANCE_BODIES, FORTIGATE_PARSED, FORTIGATE_TYPED, PANOS_CELLS, _sq,
                                       checked_sum, event_time_sql, field, is_valid_ip, kv_lists, locality, long_field,
@@ -68,9 +68,11 @@ def events(spark: SparkSession, table_dir: str) -> DataFrame:
     event_date, so filters on them skip whole partitions and others reach the scan.
     """
     path = table_path(table_dir, "fgt_log")
-    cores, parts = spark.sparkContext.defaultParallelism, spark.read.parquet(path).rdd.getNumPartitions()
-    table = os.path.join(shared_dir(spark), "emberwall", "feeds", f"fortigate-{_PARSER_VERSION}-{feed_id(spark, path)}")
-    kept = append_new_files(spark, path, table, stored_columns, ["route", "event_date"], cores if parts < cores else None)
+    files = landed_files(spark, path)
+    table = os.path.join(shared_dir(spark), "emberwall", "feeds", f"fortigate-{_PARSER_VERSION}-{feed_id(files)}")
+    # a few large files are read by fewer tasks than can parse them
+    cores = spark.sparkContext.defaultParallelism
+    kept = append_new_files(spark, path, table, stored_columns, ["route", "event_date"], cores if len(files) < cores else None, files=files)
     # the message and the map view are rebuilt only by jobs that use them
     message = F.substring(F.col("raw"), F.col("message_offset") + 1, 1 << 30)
     return kept.select(*[c for c in kept.columns if c != "message_offset"], message.alias("message"),

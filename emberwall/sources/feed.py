@@ -11,36 +11,46 @@ from pyspark.sql import DataFrame, SparkSession
 ANY_AGE = "36500d"
 
 
+def landed_files(spark: SparkSession, raw_path: str) -> list[tuple[int, str, int]]:
+    """Modification time, path and size of a feed's files, oldest first: one small entry per file on the driver."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(raw_path)
+    listed, found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True), []
+    while listed.hasNext():
+        file = listed.next()
+        if not file.getPath().getName().startswith(("_", ".")):
+            found.append((file.getModificationTime(), file.getPath().toString(), file.getLen()))
+    return sorted(found)
+
+
+def feed_id(files: list[tuple[int, str, int]]) -> str:
+    """Identity of a feed: its oldest file, which stays the same while files are added."""
+    return hashlib.sha1(repr(files[:1]).encode()).hexdigest()[:20]
+
+
 def append_new_files(spark: SparkSession, raw_path: str, table: str, parse: Callable[[DataFrame], DataFrame], partitions: list[str],
-                     tasks: int | None = None, order: str = "received_at") -> DataFrame:
+                     tasks: int | None = None, order: str = "received_at", files: list[tuple[int, str, int]] | None = None) -> DataFrame:
     """Parse the raw Parquet files that the event table doesn't hold yet, append their events, and return the whole table.
 
     Spark's file stream keeps track of the files, in <table>/checkpoint, and the file
     sink commits whole batches, so a run that was cut off is finished by the next one
     and nothing is lost or stored twice. Landed files must not change. One process
     appends to a table at a time. With `tasks`, lines are first dealt to so many tasks
-    by `order`; otherwise each part of a file is parsed where it is read.
+    by `order`; otherwise each part of a file is parsed where it is read. An empty file
+    in <table>/followed, named after all landed files (`files`, if listed before), says
+    that none of them is new, which saves starting the stream.
     """
-    schema = spark.read.parquet(raw_path).schema
-    # as a pattern, the path may be a file or a folder
-    pattern = f"{raw_path[:-1]}[{raw_path[-1]}]"
-    raw = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).parquet(pattern)
-    events = parse(raw.repartitionByRange(tasks, order) if tasks else raw)
-    query = (events.writeStream.format("parquet").partitionBy(*partitions).option("path", f"{table}/events")
-             .option("checkpointLocation", f"{table}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema(events.schema).parquet(f"{table}/events")
-
-
-def feed_id(spark: SparkSession, raw_path: str) -> str:
-    """Identity of a feed: its path and its oldest file, which stays the same while files are added."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    path = hadoop.Path(raw_path)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found, oldest = files.listFiles(path, True), None
-    while found.hasNext():
-        file = found.next()
-        if not file.getPath().getName().startswith(("_", ".")):
-            own = (file.getModificationTime(), file.getPath().toString(), file.getLen())
-            oldest = min(oldest or own, own)
-    return hashlib.sha1(f"{raw_path}|{oldest}".encode()).hexdigest()[:20]
+    state = hashlib.sha1(repr(files or landed_files(spark, raw_path)).encode()).hexdigest()
+    followed = hadoop.Path(f"{table}/followed/{state}")
+    system = followed.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(followed):
+        # as a pattern, the path may be a file or a folder
+        pattern = f"{raw_path[:-1]}[{raw_path[-1]}]"
+        raw = spark.readStream.schema(spark.read.parquet(raw_path).schema).option("maxFileAge", ANY_AGE).parquet(pattern)
+        events = parse(raw.repartitionByRange(tasks, order) if tasks else raw)
+        query = (events.writeStream.format("parquet").partitionBy(*partitions).option("path", f"{table}/events")
+                 .option("checkpointLocation", f"{table}/checkpoint").trigger(availableNow=True).start())
+        query.awaitTermination()
+        system.create(followed).close()
+    return spark.read.parquet(f"{table}/events")

@@ -23,7 +23,7 @@ def test_a_new_raw_file_is_the_only_one_parsed(spark):
         return sorted((r.route, str(r.event_date), r.srcip) for r in stored.collect()), {f: os.stat(f[7:]).st_mtime_ns for f in stored.inputFiles()}
 
     land(2, "traffic", "traffic", "other")
-    feed_id = feed.feed_id(spark, raw)
+    feed_id = feed.feed_id(feed.landed_files(spark, raw))
     rows, files = follow()
     assert rows == [("_unmatched", "2026-02-02", "10.0.0.2"), ("traffic", "2026-02-02", "10.0.0.0"), ("traffic", "2026-02-02", "10.0.0.1")]
     assert follow() == (rows, files)
@@ -32,7 +32,7 @@ def test_a_new_raw_file_is_the_only_one_parsed(spark):
     more, now = follow()
     assert more == sorted([*rows, ("traffic", "2026-02-02", "10.0.0.0"), ("utm", "2026-02-03", "10.0.0.0")])
     assert files.items() < now.items() and len(now) == len(files) + 2
-    assert feed.feed_id(spark, raw) == feed_id
+    assert feed.feed_id(feed.landed_files(spark, raw)) == feed_id
 
 
 def test_time_ranges_and_routes_skip_partitions(spark, small_dir):
