@@ -15,10 +15,11 @@ from emberwall.functions.syslog import strip_priority
 
 PRODUCTS = ["cortex", "fortiedr", "fortimail", "fortiweb", "fortiappsec", "forticlient", "fortiadc", "fortisandbox"]
 
+# Groups repeat possessively (*+ and ++), or each repeat would take a stack frame of the regular expression engine.
 # RFC 5424 header in front of EDR messages.
-_EDR_HEADER = r"^<[0-9]{1,3}>1 \S+ \S+ \S+ \S+ \S+ (?:-|(?:\[[^\]]*\])+) ?"
+_EDR_HEADER = r"^<[0-9]{1,3}>1 \S+ \S+ \S+ \S+ \S+ (?:-|(?:\[[^\]]*\])++) ?"
 # CEF: seven '|'-separated header fields ('\|' is a literal bar), then the extension.
-_CEF_FIELD = r"(?:[^|\\]++|\\.)*"
+_CEF_FIELD = r"(?:[^|\\]++|\\.)*+"
 _CEF_HEADER = rf"^CEF:(?:{_CEF_FIELD}\|){{7}}"
 # extension pairs lie between the spaces before a key of letters and digits; values may hold spaces.
 _CEF_NEXT = r"\s+(?=[A-Za-z0-9]+=)"

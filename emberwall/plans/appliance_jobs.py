@@ -147,7 +147,7 @@ def fortiedr_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
                          "event_id", "audit_action")
 
 
-_MAIL_MSG_ITEM = r"(?:[^,\[\(]++|\[[^\]]*\]|\([^\)]*\))+"
+_MAIL_MSG_ITEM = r"(?:[^,\[\(]++|\[[^\]]*\]|\([^\)]*\))++"
 
 
 def fortimail_ingest(spark: SparkSession, table_dir: str) -> DataFrame:

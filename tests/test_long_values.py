@@ -38,6 +38,14 @@ def test_mail_message_of_a_megabyte(spark):
     assert got == ["to=<a>", f" note={WORDS}(x, y)", " stat=Sent"]
 
 
+def test_many_short_groups(spark):
+    items = "[a,b](c)" * 100_000
+    assert one(spark, f"to=<a>,note={items},stat=Sent", F.regexp_extract_all(F.col("raw"), F.lit(_MAIL_MSG_ITEM), 0)) == ["to=<a>", f"note={items}", "stat=Sent"]
+    parts = cef_parts(F.col("raw"))
+    line = "CEF:0|" + "a\\|" * 100_000 + "|product|1|2|n|5|act=ok"
+    assert one(spark, line, parts["device_vendor"]) == "a|" * 100_000 and one(spark, line, parts["extension"]) == {"act": "ok"}
+
+
 def test_first_address_in_text(spark):
     for text, address in (("from ::ffff:1.2.3.4 ok", "::ffff:1.2.3.4"), ("2001:db8::1: ok", "2001:db8::1"), ("at 12:30:45 from 10.0.0.1", "10.0.0.1"),
                           ("fe80::1 then 1.1.1.1", "fe80::1"), ("no address", None)):
