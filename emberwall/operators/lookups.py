@@ -1,16 +1,13 @@
-"""Lookup joins against small dimension tables.
-
-Every lookup is a left join that keeps the event on a miss. A dimension is
-broadcast only after its row count has been checked against a bound;
-otherwise the join falls back to a shuffled equi-join, which stays correct at
-any size. Address ranges are matched by exact equi-joins on the masked network
-per prefix length present in the table (longest first), never by a
-nested-loop range join.
+"""Lookup joins against dimension tables.
+
+Every lookup is a left join that keeps the event on a miss; Spark chooses how to
+join by its own size estimates. Address ranges are matched once per distinct
+address, by equi-joins on networks, never by a nested-loop range join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberwall.functions import ip as ipf
@@ -88,54 +85,38 @@ def parse_ranges(ranges: DataFrame) -> DataFrame:
     return keyed.select("*", net.alias("network")).drop("__addr", "__len", "__r_fam", "__r_hex")
 
 
-def prefix_lengths(parsed_ranges: DataFrame) -> list[tuple[int, int]]:
-    """Distinct (family, prefix length) pairs, longest first (at most 33 + 129 of them)."""
-    rows = parsed_ranges.select("family", "prefix_len").distinct().collect()
-    return sorted(((r["family"], r["prefix_len"]) for r in rows), key=lambda x: (-x[1], x[0]))
-
-
-def longest_prefix_lookup(df: DataFrame, hex_col: str, fam_col: str, ranges: DataFrame,
-                          value_cols: list[str], prefix: str, eligible: Column | None = None) -> DataFrame:
-    """Attach value_cols of the longest containing range (NULL on a miss) as prefix + name."""
-    return longest_prefix_lookups(df, [(hex_col, fam_col, prefix, eligible)], ranges, value_cols)
+def address_values(addresses: DataFrame, ranges: DataFrame, value_cols: list[str]) -> DataFrame:
+    """(address, value_cols) of every hex key in the column `address` that a range contains; the longest range counts.
 
-
-def longest_prefix_lookups(df: DataFrame, targets: list[tuple], ranges: DataFrame,
-                           value_cols: list[str]) -> DataFrame:
-    """Longest-prefix lookups of several address columns against one range table.
-
-    targets holds (hex column, family column, output prefix, eligibility or
-    None). The range table is parsed once and stored, so that Spark knows its
-    size and chooses the join; then, per address and per prefix length present
-    (longest first), one equi-join on the masked network key. The first length
-    that hits supplies every value, even a NULL one.
+    Each address is cut to the prefix lengths that the ranges have, at most 33 and 129 of
+    them, and joined to the networks once. Every distinct key is looked up once.
+    """
+    parsed = stored(addresses.sparkSession, parse_ranges(ranges).select("family", "prefix_len", "network", *value_cols), "ranges")
+    lengths: dict[int, list[int]] = {4: [], 6: []}
+    for r in parsed.select("family", "prefix_len").distinct().collect():
+        lengths[r["family"]].append(r["prefix_len"])
+    own = lambda family: F.lit(sorted(lengths[family])).cast("array<int>")
+    family = F.when(F.length("address") == 8, 4).otherwise(6)
+    keys = addresses.where("address is not null").distinct().select("address", family.alias("family"))
+    cut = keys.select("*", F.explode(F.when(F.col("family") == 4, own(4)).otherwise(own(6))).alias("prefix_len"))
+    cut = cut.select("address", "prefix_len", ipf.mask_hex_expr("address", "family", "prefix_len").alias("network"))
+    found = cut.join(parsed.drop("family"), ["network", "prefix_len"])  # networks of 4 and 6 differ in width
+    return found.groupBy("address").agg(F.max_by(F.struct(*value_cols), "prefix_len").alias("of")).select("address", "of.*")
+
+
+def longest_prefix_lookups(df: DataFrame, targets: list[tuple[str, str]], ranges: DataFrame, value_cols: list[str]) -> DataFrame:
+    """Attach the values of the longest range that contains an address, for several address columns.
+
+    `targets` has each column of hex keys with the prefix of its output columns. The
+    distinct addresses of all columns are looked up together and stored; then each
+    column takes one equi-join. Addresses in no range, and nulls, get nulls.
     """
-    parsed = stored(df.sparkSession, parse_ranges(ranges).select("family", "prefix_len", "network", *value_cols), "ranges")
-    lengths = prefix_lengths(parsed)
-    out = df
-    for t_idx, (hex_col, fam_col, prefix, eligible) in enumerate(targets):
-        hexkey, fam = F.col(hex_col), F.col(fam_col)
-        if eligible is not None:
-            hexkey = F.when(eligible, hexkey)
-        tags = []
-        for i, (family, plen) in enumerate(lengths):
-            tag = f"__lp{t_idx}_{i}"
-            key = F.when(fam == family, ipf.mask_hex_literal(hexkey, family, plen))
-            dim = parsed.where((F.col("family") == family) & (F.col("prefix_len") == plen)).select(
-                F.col("network").alias(f"{tag}_k"), F.lit(True).alias(f"{tag}_hit"),
-                *[F.col(v).alias(f"{tag}_{v}") for v in value_cols])
-            out = out.join(dim, key == F.col(f"{tag}_k"), "left").drop(f"{tag}_k")
-            tags.append(tag)
-        sel = []
-        for v in value_cols:
-            expr = None
-            for tag in tags:
-                hit = F.col(f"{tag}_hit").isNotNull()
-                expr = F.when(hit, F.col(f"{tag}_{v}")) if expr is None else expr.when(hit, F.col(f"{tag}_{v}"))
-            sel.append((expr if expr is not None else F.lit(None)).alias(prefix + v))
-        out = out.select("*", *sel)
-        out = out.drop(*[c for c in out.columns if c.startswith("__lp")])
-    return out
+    keys = df.select(F.explode(F.array(*[F.col(c) for c, _ in targets])).alias("address"))
+    found = stored(df.sparkSession, address_values(keys, ranges, value_cols), "address_values")
+    for i, (column, prefix) in enumerate(targets):
+        own = found.select(F.col("address").alias(f"__address{i}"), *[F.col(v).alias(prefix + v) for v in value_cols])
+        df = df.join(own, F.col(column) == F.col(f"__address{i}"), "left").drop(f"__address{i}")
+    return df
 
 
 # ---------------------------------------------------------------- domains

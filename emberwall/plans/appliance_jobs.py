@@ -10,7 +10,7 @@ from emberwall.functions.kv import get, split_list, to_long
 from emberwall.functions.times import epoch_seconds_text
 from emberwall.operators import appliances as ap
 from emberwall.operators import lookups
-from emberwall.operators.panos import layout_map, panos_events, panos_records
+from emberwall.operators.panos import layout_field, layout_map, panos_events, panos_records
 from emberwall.sources import sinks
 from emberwall.sources.tables import read_table
 from emberwall.plans.sql_text import (APPLIANCE_BODIES, PANOS_CELLS, field, is_valid_ip, kv_lists, plain_field,
@@ -50,6 +50,20 @@ def panos_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     return stored.select(*cols)
 
 
+# Threat subtypes whose object is a file; that of subtype url is a URL.
+FILE_THREATS = ["file", "virus", "wildfire-virus", "wildfire"]
+
+
+def panos_threats(spark: SparkSession, table_dir: str) -> DataFrame:
+    """PAN-OS threat logs with the file or URL involved, the threat, its category and severity."""
+    rec = panos_records(read_table(spark, table_dir, "panos_log")).where(F.col("log_type") == "THREAT")
+    subtype, thing = layout_field("subtype"), layout_field("misc")
+    return rec.select("raw", "received_at", subtype.alias("subtype"), layout_field("src").alias("source_ip"), layout_field("dst").alias("destination_ip"),
+                      layout_field("action").alias("action"), F.when(subtype.isin(FILE_THREATS), thing).alias("file_name"),
+                      F.when(subtype == "url", thing).alias("url"), layout_field("threatid").alias("threat"),
+                      layout_field("category").alias("category"), layout_field("severity").alias("severity"))
+
+
 def cef_fields(spark: SparkSession, table_dir: str) -> DataFrame:
     """CEF header fields and extension map of Cortex alerts."""
     df = read_table(spark, table_dir, "appliance_log").where(F.col("listener") == "cortex")

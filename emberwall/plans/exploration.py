@@ -185,10 +185,8 @@ def top_countries(spark: SparkSession, table_dir: str) -> DataFrame:
 
     ev = _traffic(spark, table_dir).where(F.col("direction") == "outbound")
     cls = ipf.ip_class_from_key(F.col("dst_hex"), F.col("dst_fam"))
-    ev = ev.select("dstip", "network_bytes", F.when(cls == "public", F.col("dst_hex")).alias("dl_hex"),
-                   F.col("dst_fam").alias("dl_fam"))
-    ev = lookups.longest_prefix_lookup(ev, "dl_hex", "dl_fam", read_table(spark, table_dir, "geo_blocks"),
-                                       ["country", "asn"], "destination_")
+    ev = ev.select("dstip", "network_bytes", F.when(cls == "public", F.col("dst_hex")).alias("dl_hex"))
+    ev = lookups.longest_prefix_lookups(ev, [("dl_hex", "destination_")], read_table(spark, table_dir, "geo_blocks"), ["country", "asn"])
     return ev.groupBy("destination_country", "destination_asn").agg(
         F.count("*").alias("logs"), _bytes_sum().alias("bytes"), F.countDistinct("dstip").alias("destinations"))
 

@@ -224,34 +224,23 @@ def service_categories(spark: SparkSession, table_dir: str) -> DataFrame:
 def geo_enrichment(spark: SparkSession, table_dir: str) -> DataFrame:
     """Country, city, AS and org of public source (NAT preferred) and destination addresses."""
     ev = events(spark, table_dir).where(F.col("route") == "traffic")
-    keyed = ipf.add_ip_keys(ev.select("raw", "srcip", "dstip", "transip"),
-                            {"s": "srcip", "d": "dstip", "n": "transip"})
-    cls = {p: ipf.ip_class_from_key(F.col(f"{p}_hex"), F.col(f"{p}_fam")) for p in ["s", "d", "n"]}
-    src_pick_nat = cls["n"] == "public"
-    keyed = keyed.select(
-        "*",
-        F.when(src_pick_nat, F.col("transip")).when(cls["s"] == "public", F.col("srcip")).alias("source_lookup_ip"),
-        F.when(src_pick_nat, F.col("n_hex")).when(cls["s"] == "public", F.col("s_hex")).alias("sl_hex"),
-        F.when(src_pick_nat, F.col("n_fam")).when(cls["s"] == "public", F.col("s_fam")).alias("sl_fam"),
-        F.when(cls["d"] == "public", F.col("d_hex")).alias("dl_hex"),
-        F.when(cls["d"] == "public", F.col("d_fam")).alias("dl_fam"),
-    )
-    geo = read_table(spark, table_dir, "geo_blocks")
-    vals = ["country", "city", "asn", "org"]
-    out = lookups.longest_prefix_lookups(keyed, [("sl_hex", "sl_fam", "source_", None),
-                                                 ("dl_hex", "dl_fam", "destination_", None)], geo, vals)
+    keyed = ipf.add_ip_keys(ev.select("raw", "srcip", "transip", "src_hex", "src_fam", "dst_hex", "dst_fam"), {"nat": "transip"})
+    public = {p: ipf.ip_class_from_key(F.col(f"{p}_hex"), F.col(f"{p}_fam")) == "public" for p in ["src", "dst", "nat"]}
+    sides = keyed.select(
+        "raw", F.when(public["nat"], F.col("transip")).when(public["src"], F.col("srcip")).alias("source_lookup_ip"),
+        F.when(public["nat"], F.col("nat_hex")).when(public["src"], F.col("src_hex")).alias("source_key"),
+        F.when(public["dst"], F.col("dst_hex")).alias("destination_key"))
+    out = lookups.longest_prefix_lookups(sides, [("source_key", "source_"), ("destination_key", "destination_")],
+                                         read_table(spark, table_dir, "geo_blocks"), ["country", "city", "asn", "org"])
     return out.select("raw", "source_lookup_ip", "source_country", "source_asn", "destination_country",
                       "destination_city", "destination_asn", "destination_org")
 
 
 def asset_context(spark: SparkSession, table_dir: str) -> DataFrame:
     """Site role and criticality of source and destination by the longest matching range."""
-    ev = events(spark, table_dir).where(F.col("route") == "traffic").select("raw", "src_hex", "src_fam",
-                                                                            "dst_hex", "dst_fam")
-    ranges = read_table(spark, table_dir, "asset_ranges")
-    out = lookups.longest_prefix_lookups(ev, [("src_hex", "src_fam", "source_", None),
-                                              ("dst_hex", "dst_fam", "destination_", None)],
-                                         ranges, ["role", "critical"])
+    ev = events(spark, table_dir).where(F.col("route") == "traffic").select("raw", "src_hex", "dst_hex")
+    out = lookups.longest_prefix_lookups(ev, [("src_hex", "source_"), ("dst_hex", "destination_")],
+                                         read_table(spark, table_dir, "asset_ranges"), ["role", "critical"])
     return out.select("raw", "source_role", "source_critical", "destination_role", "destination_critical")
 
 

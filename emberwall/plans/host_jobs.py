@@ -154,6 +154,35 @@ def importance(spark: SparkSession, links: DataFrame) -> DataFrame:
     return ranks.drop("change")
 
 
+def attribute_users(traffic: DataFrame, hours: int = 8) -> DataFrame:
+    """Add user_name and inferred to traffic with srcip, src_valid, user and event_time.
+
+    A row without a user gets that of the latest named row of its address, at most
+    `hours` earlier. Time is cut into spans of that length: the name comes from the row's
+    own span or from the end of the one before. Rows of an address and second count as
+    one, so a span holds few, however busy the address is.
+    """
+    width = hours * 3600
+    named = F.when(F.col("user") != "", F.col("user"))
+    at, span = F.unix_seconds("event_time"), F.floor(F.unix_seconds("event_time") / width)
+    moments = (traffic.where(F.col("src_valid").isNotNull() & F.col("event_time").isNotNull())
+               .groupBy("srcip", "event_time").agg(F.min(named).alias("name")).select("*", span.alias("span"), F.when(F.col("name").isNotNull(), F.struct(at.alias("at"), "name")).alias("known")))
+    last = moments.groupBy("srcip", (F.col("span") + 1).alias("span")).agg(F.max("known").alias("before")).where("before is not null")
+    so_far = F.last("known", ignorenulls=True).over(Window.partitionBy("srcip", "span").orderBy("event_time"))
+    found = moments.select("srcip", "event_time", "span", so_far.alias("own")).join(last, ["srcip", "span"], "left")
+    latest = F.coalesce("own", "before")
+    users = found.where(at - latest["at"] <= width).select(F.col("srcip").alias("__ip"), F.col("event_time").alias("__at"), latest["name"].alias("__name"))
+    joined = traffic.join(users, (F.col("srcip") == F.col("__ip")) & (F.col("event_time") == F.col("__at")), "left")
+    name = F.coalesce(named, F.col("__name"))
+    return joined.select(*traffic.columns, name.alias("user_name"), F.when(name.isNotNull(), named.isNull()).alias("inferred"))
+
+
+def user_attribution(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The probable user of every traffic log, from its own fields or the latest named log of its source."""
+    traffic = events(spark, table_dir).where(F.col("route") == "traffic").select("raw", "srcip", "src_valid", "user", "event_time")
+    return attribute_users(traffic).select("raw", "event_time", "user_name", "inferred")
+
+
 def host_graph(spark: SparkSession, table_dir: str) -> DataFrame:
     """Hosts ranked by their importance among those that talk to one another; stores the links and the hosts."""
     traffic = events(spark, table_dir).where((F.col("route") == "traffic") & (F.col("src_valid") != F.col("dst_valid")))

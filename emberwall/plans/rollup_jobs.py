@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberwall.functions import ip as ipf
 from emberwall.functions.flow import whole_sum
 from emberwall.functions.times import utc_date
 from emberwall.operators import lookups, rollups
@@ -33,6 +34,32 @@ def direction_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
     return stored.select(*DIRECTION_COLUMNS)
 
 
+ADDRESSES = ["source_ip", "source_nat_ip", "destination_ip", "destination_nat_ip"]
+
+
+def enrich_rollup(rollup: DataFrame, geo_blocks: DataFrame) -> DataFrame:
+    """The rollup's rows with country and city of all four addresses, related addresses and users, and the dataset.
+
+    Every distinct address is looked up once, whatever the number of minutes it occurs in.
+    """
+    keyed = ipf.add_ip_keys(rollup, {f"__{a}": a for a in ADDRESSES})
+    placed = lookups.longest_prefix_lookups(keyed, [(f"__{a}_hex", a[:-2]) for a in ADDRESSES], geo_blocks, ["country", "city"])
+    valid = [F.when(F.col(f"__{a}_fam").isNotNull(), F.col(a)) for a in ADDRESSES]
+    user = F.col("user_name")
+    return placed.select(*rollup.columns, *[a[:-2] + v for a in ADDRESSES for v in ("country", "city")],
+                         F.array_distinct(F.array_compact(F.array(*valid))).alias("related_ip"),
+                         F.when(user != "", F.array(user)).otherwise(F.array().cast("array<string>")).alias("related_user"),
+                         F.lit("fortinet.fortigate.traffic.forward").alias("dataset"))
+
+
+def rollup_enrichment(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored direction rollup, enriched after aggregation and stored by month."""
+    rollup = direction_rollup(spark, table_dir).drop("sent_sum", "received_sum", "duration_ns_sum", "risk_max")
+    enriched = enrich_rollup(rollup, read_table(spark, table_dir, "geo_blocks"))
+    month = F.date_format(utc_date(F.col("minute")), "yyyy-MM").alias("month")
+    return sinks.write_partitioned(spark, enriched.select("*", month), "enriched_rollup", ["month"]).drop("month")
+
+
 def locality_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
     """Locality-pair rollup stored by week."""
     ev = events(spark, table_dir)

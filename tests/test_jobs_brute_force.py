@@ -9,7 +9,7 @@ import brute
 import pytest
 
 from emberwall.operators.panos import LAYOUTS, named_layout
-from emberwall.plans import appliance_jobs, fortigate_fields
+from emberwall.plans import appliance_jobs, fortigate_fields, host_jobs, rollup_jobs
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -196,6 +196,46 @@ def test_geo_enrichment(spark, table_dir):
     assert got == _bag(exp)
 
 
+def test_rollup_enrichment(spark, table_dir):
+    blocks = _blocks(table_dir, "geo_blocks")
+    rows = [r.asDict() for r in rollup_jobs.rollup_enrichment(spark, table_dir).collect()]
+    keys = [c for c in rollup_jobs.DIRECTION_COLUMNS if c not in ("sent_sum", "received_sum", "duration_ns_sum", "risk_max")]
+    assert _bag([r[k] for k in keys] for r in rows) == _bag(rollup_jobs.direction_rollup(spark, table_dir).select(keys).collect())
+    for r in rows:
+        related = []
+        for side in ("source", "source_nat", "destination", "destination_nat"):
+            place = _longest(blocks, r[f"{side}_ip"]) or {"country": None, "city": None}
+            assert (r[f"{side}_country"], r[f"{side}_city"]) == (place["country"], place["city"])
+            if brute.ip(r[f"{side}_ip"]) and r[f"{side}_ip"] not in related:
+                related.append(r[f"{side}_ip"])
+        assert r["related_ip"] == related and r["related_user"] == ([r["user_name"]] if r["user_name"] else [])
+
+
+def test_panos_threats(spark, table_dir):
+    exp = []
+    for r in brute.rows(table_dir, "panos_log"):
+        f = brute.panos_record(r["raw"])
+        f = [x or None for x in f] + [None] * 40
+        if f[2] == "THREAT":
+            file = f[3] in ("file", "virus", "wildfire-virus", "wildfire")
+            exp.append((r["raw"], f[3], f[6], f[7], f[29], f[30] if file else None, f[30] if f[3] == "url" else None, f[31], f[32], f[33]))
+    assert exp and _bag(appliance_jobs.panos_threats(spark, table_dir).drop("received_at").collect()) == _bag(exp)
+
+
+def test_user_attribution(spark, table_dir):
+    traffic = fortigate_fields.events(spark, table_dir).where("route = 'traffic'").select("raw", "srcip", "src_valid", "user", "event_time").collect()
+    exp = []
+    for r in traffic:
+        name, inferred = r.user or None, False
+        if not name and r.src_valid and r.event_time:
+            known = [(o.event_time, o.user) for o in traffic if o.user and o.srcip == r.srcip and o.event_time
+                     and 0 <= (r.event_time - o.event_time).total_seconds() <= 8 * 3600]
+            if known:
+                name, inferred = min(u for t, u in known if t == max(known)[0]), True
+        exp.append((r.raw, r.event_time, name, inferred if name else None))
+    assert any(x[3] for x in exp) and _bag(host_jobs.user_attribution(spark, table_dir).collect()) == _bag(exp)
+
+
 def test_registered_domains(spark, table_dir):
     rules = {r["suffix"].lower(): r["kind"] for r in brute.rows(table_dir, "domain_suffixes")}
     got = _bag(fortigate_fields.registered_domains(spark, table_dir).collect())
