@@ -118,50 +118,16 @@ def provenance(ev: DataFrame, tags: list[str], ingested_at: Column) -> DataFrame
                      F.array(*[F.lit(t) for t in tags]).alias("tags"))
 
 
-# Ordered user-agent rules: the first matching pattern names the value.
-UA_BROWSER = [
-    (r"(?i)bot|crawler|spider|slurp", "Bot"),
-    (r"Edg(e|A|iOS)?/", "Edge"),
-    (r"OPR/|Opera", "Opera"),
-    (r"Firefox/|FxiOS/", "Firefox"),
-    (r"Chrome/|CriOS/", "Chrome"),
-    (r"Version/[0-9.]+.*Safari/", "Safari"),
-    (r"MSIE |Trident/", "Internet Explorer"),
-    (r"^curl/", "curl"),
-    (r"^Wget/", "Wget"),
-    (r"^python-requests/|^Python-urllib/", "Python"),
-    (r"^Go-http-client/", "Go"),
-    (r"^Java/|Apache-HttpClient/", "Java"),
-]
-UA_OS = [
-    (r"Windows NT|Windows", "Windows"),
-    (r"Android", "Android"),
-    (r"iPhone|iPad|iPod", "iOS"),
-    (r"CrOS", "ChromeOS"),
-    (r"Mac OS X|Macintosh", "macOS"),
-    (r"Linux|X11", "Linux"),
-]
-UA_DEVICE = [
-    (r"(?i)bot|crawler|spider|slurp", "bot"),
-    (r"iPad|Tablet", "tablet"),
-    (r"Mobile|iPhone|Android", "mobile"),
-    (r"^(curl|Wget|python-requests|Python-urllib|Go-http-client|Java|Apache-HttpClient)", "library"),
-    (r"Windows|Macintosh|X11|CrOS|Linux", "desktop"),
-]
-
-
-def _first_rule(text: Column, rules, default: str) -> Column:
-    expr = None
-    for pattern, label in rules:
-        cond = text.rlike(pattern)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return F.when(text.isNotNull(), expr.otherwise(F.lit(default)))
-
-
-def user_agent_classes(agent: Column) -> dict[str, Column]:
-    """browser, os and device class of a user-agent string by ordered pattern rules."""
-    return {
-        "browser": _first_rule(agent, UA_BROWSER, "Other"),
-        "os": _first_rule(agent, UA_OS, "Other"),
-        "device": _first_rule(agent, UA_DEVICE, "other"),
-    }
+def classify_user_agents(agents: DataFrame, rules: DataFrame, column: str = "user_agent") -> DataFrame:
+    """Add browser, os and device by rules of (priority, pattern, browser, os, device).
+
+    A rule applies where its pattern, plain text, occurs in the agent. Each label comes
+    from the applying rule of lowest priority number that has one, else it is null.
+    Meant for distinct agents: all rules travel as one row to each.
+    """
+    labels = ["browser", "os", "device"]
+    book = rules.agg(F.sort_array(F.collect_list(F.struct("priority", "pattern", *labels))).alias("__rules"))
+    applying = F.filter("__rules", lambda r: F.contains(F.col(column), r["pattern"]))
+    found = agents.crossJoin(F.broadcast(book)).withColumn("__rules", applying)  # a single row
+    first = lambda label: F.get(F.filter(F.transform("__rules", lambda r: r[label]), lambda x: x.isNotNull()), F.lit(0))
+    return found.select(*agents.columns, *[first(label).alias(label) for label in labels])

@@ -329,7 +329,7 @@ def user_agent_classes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Browser, OS and device class of every distinct HTTP user agent, with how many logs carry it.
 
     Agents come from FortiGate web logs and FortiWeb requests; each distinct
-    string is classified once after a partial aggregation, not once per log.
+    string is classified once, by the folder's rule table, not once per log.
     """
     from emberwall.operators.appliances import appliance_fields
 
@@ -337,9 +337,8 @@ def user_agent_classes(spark: SparkSession, table_dir: str) -> DataFrame:
     web = appliance_fields(read_table(spark, table_dir, "appliance_log").where(F.col("listener") == "fortiweb"))
     web = web.select(get(F.col("fields"), "http_agent").alias("user_agent")).where(F.col("user_agent").isNotNull())
     counts = fg.unionByName(web).groupBy("user_agent").agg(F.count("*").alias("logs"))
-    cls = enrich.user_agent_classes(F.col("user_agent"))
-    return counts.select("user_agent", cls["browser"].alias("browser"), cls["os"].alias("os"),
-                         cls["device"].alias("device"), "logs")
+    classes = enrich.classify_user_agents(counts, read_table(spark, table_dir, "user_agent_rules"))
+    return classes.select("user_agent", "browser", "os", "device", "logs")
 
 
 # DuckDB statements over the raw tables (views named like the tables) that restate

@@ -9,7 +9,7 @@ import brute
 import pytest
 
 from emberwall.operators.panos import LAYOUTS, named_layout
-from emberwall.plans import appliance_jobs, fortigate_fields, host_jobs, rollup_jobs
+from emberwall.plans import appliance_jobs, behaviour, fortigate_fields, host_jobs, rollup_jobs
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -236,6 +236,54 @@ def test_user_attribution(spark, table_dir):
     assert any(x[3] for x in exp) and _bag(host_jobs.user_attribution(spark, table_dir).collect()) == _bag(exp)
 
 
+def test_user_agent_classes_follow_the_rule_table(spark, table_dir):
+    rules = sorted(brute.rows(table_dir, "user_agent_rules"), key=lambda r: r["priority"])
+    rows = fortigate_fields.user_agent_classes(spark, table_dir).collect()
+    assert rows
+    for r in rows:
+        for label in ("browser", "os", "device"):
+            assert r[label] == next((x[label] for x in rules if x["pattern"] in r.user_agent and x[label] is not None), None)
+
+
+def test_traffic_metrics(spark, table_dir):
+    category = {r.raw: r.category for r in fortigate_fields.service_categories(spark, table_dir).collect()}
+    groups = {}
+    for r in fortigate_fields.events(spark, table_dir).where("route = 'traffic' and src_valid is not null and event_time is not null").collect():
+        scopes = [("address", r.srcip, None)] + [("pair", r.srcip, r.dstip)] * bool(r.dst_valid)
+        scopes += [("network", r.srcip.rsplit(".", 1)[0] + ".0/24", None)] * (r.src_fam == 4)
+        own = category[r.raw] if category[r.raw] != "uncategorized" else None
+        for scope, source, destination in scopes:
+            for grain, start in (("minute", r.event_time.replace(second=0)), ("hour", r.event_time.replace(minute=0, second=0))):
+                for c in {None, own}:
+                    groups.setdefault((scope, grain, start, source, destination, c), []).append(r)
+    got = {tuple(r)[:6]: r for r in behaviour.traffic_metrics(spark, table_dir).select(
+        "scope", "grain", "window_start", "source", "destination", "category", "connections", "destinations", "mean_duration", "failed_share").collect()}
+    assert got.keys() == groups.keys()
+    for key, rows in groups.items():
+        durations, exact = [r.duration_n for r in rows if r.duration_n is not None], len({r.dstip for r in rows} - {None})
+        assert got[key].connections == len(rows) and abs(got[key].destinations - exact) <= (2 if exact < 40 else exact / 20)
+        assert got[key].mean_duration == (pytest.approx(sum(durations) / len(durations)) if durations else None)
+        assert got[key].failed_share == pytest.approx(sum(r.action in behaviour.FAILED_ACTIONS for r in rows) / len(rows))
+
+
+def test_blast_radius(spark, table_dir):
+    ev = fortigate_fields.events(spark, table_dir).where("event_time is not null").collect()
+    since = {}
+    for r in ev:
+        if r.route in ("traffic", "utm") and r.crscore and brute.internal(r.srcip):
+            since[r.srcip] = min(since.get(r.srcip, r.event_time), r.event_time)
+    links = sorted({(r.event_time, r.srcip, r.dstip) for r in ev if r.route == "traffic" and r.action in ("accept", "close") and r.dstport in ("445", "22", "3389")
+                    and brute.internal(r.srcip) and brute.internal(r.dstip) and r.srcip != r.dstip})
+    exp = set()
+    for start, at in since.items():
+        reached = {}
+        for t, a, b in links:  # in time order, so the first arrival is the earliest
+            if (a == start and t >= at) or (a in reached and reached[a] < t):
+                reached.setdefault(b, t)
+        exp |= {(start, at, b, t) for b, t in reached.items() if b != start}
+    assert _bag(behaviour.blast_radius(spark, table_dir).collect()) == _bag(exp)
+
+
 def test_registered_domains(spark, table_dir):
     rules = {r["suffix"].lower(): r["kind"] for r in brute.rows(table_dir, "domain_suffixes")}
     got = _bag(fortigate_fields.registered_domains(spark, table_dir).collect())
