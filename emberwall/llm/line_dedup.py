@@ -2,61 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from emberwall.llm.columns import bound
 from emberwall.sources.tables import stored
 
-#: What a line ends with: line feeds, a sentence's end, or a word of five or eight characters.
-#: So a passage is cut alike wherever it stands, into lines of four or five words.
-LINE_END = r"\n\s*|[.!?](?= )| (?:\S{5}|\S{8})(?= )"
-#: Put after line ends to split there.
-CUT = "\u0001"
+#: Besides line feeds and sentences, words of so many bytes end a line. So a passage is cut
+#: alike wherever it stands, into lines of four or five words.
+ENDING_WORDS = (5, 8)
 #: Hashes of two lines, in a row, of which the smallest is a fingerprint.
 WINDOW = 4
 #: Fewest words of a repeated run that is deleted.
 LEAST_WORDS = 20
+#: An odd number, whose powers weigh the bytes of a line; its inverse takes the weight of a line's place away again.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+SPACE, FEED = 32, 10
 
 
-def _lines(text: Column) -> Column:
-    """The text in order as lines, which joined give it back. One that holds the mark itself is cut at line feeds only."""
-    body = F.coalesce(text, F.lit(""))
-    return F.when(F.contains(body, F.lit(CUT)), F.split(body, r"(?<=\n)")).otherwise(F.split(F.regexp_replace(body, LINE_END, "$0" + CUT), CUT))
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(n, base, np.uint64))))
 
 
-def _words(line: Column) -> Column:
-    """Words of a line, counted by the spaces between them."""
-    trimmed = F.btrim(line)
-    return F.length(trimmed) - F.length(F.translate(trimmed, " \n\t", "")) + 1
+class Lines:
+    """Where the lines of a UTF-8 text begin (`starts`, with its end), and a hash of each without a space before and line feeds after it."""
 
+    def __init__(self, data: np.ndarray, powers: np.ndarray, inverses: np.ndarray) -> None:
+        self.spaces = np.flatnonzero(data == SPACE)
+        feeds = np.flatnonzero(data == FEED) + 1
+        stops = self.spaces[np.isin(data[self.spaces - 1], (33, 46, 63))]  # ! . ?
+        words = self.spaces[1:][np.isin(np.diff(self.spaces) - 1, ENDING_WORDS)]
+        self.starts = np.unique(np.concatenate(([0], feeds, stops, words, [len(data)])))
+        begin, end = self.starts[:-1], self.starts[1:]
+        begin = begin + (data[begin] == SPACE)
+        end = np.maximum(end - (data[end - 1] == FEED), begin)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[:len(data)])))
+        hashes = (sums[end] - sums[begin]) * inverses[begin]
+        self.hashes = (hashes ^ hashes >> np.uint64(29)) * np.uint64(BASE)
 
-def _hashes(lines: Column) -> Column:
-    """A hash of each line; the space around it doesn't count."""
-    return F.transform(lines, lambda x: F.xxhash64(F.btrim(x, F.lit(" \t\r\n"))))
+    def words(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Words from line a to line b, counted by the spaces between them."""
+        return np.searchsorted(self.spaces, self.starts[b + 1]) - np.searchsorted(self.spaces, self.starts[a] + 1) + 1
 
+    def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
+        """The smallest hash of two lines in every WINDOW of them in a row, and the first line's place.
 
-def _half(value: Column) -> Column:
-    """The upper 32 bits of a hash."""
-    return F.shiftright(value, 32).cast("int")
+        So two texts that share WINDOW + 1 lines in a row share a fingerprint there.
+        """
+        pairs = self.hashes if len(self.hashes) < 2 else self.hashes[:-1] * np.uint64(3) + self.hashes[1:]
+        size = min(WINDOW, len(pairs))
+        windows = np.lib.stride_tricks.sliding_window_view(pairs, size)
+        places = np.unique(np.arange(len(windows)) + windows.argmin(1))
+        return pairs[places].view(np.int64), places
 
 
-def _fingerprints(lines: Column) -> Column:
-    """(hash, place) of the smallest hash of two lines in every WINDOW of them in a row.
+class Splitter:
+    """Splits texts to lines, with the powers that their hashes need at hand."""
 
-    So two texts that share WINDOW + 1 lines in a row share a fingerprint there.
-    """
-    place = lambda x: x.bitwiseAND(F.lit(2 ** 31 - 1)).cast("int")
+    def __init__(self) -> None:
+        self.powers = self.inverses = np.zeros(0, np.uint64)
+
+    def lines(self, text: bytes) -> Lines:
+        if len(text) >= len(self.powers):
+            self.powers, self.inverses = (_powers(base, 2 * len(text) + 1024) for base in (BASE, INVERSE))
+        return Lines(np.frombuffer(text, np.uint8), self.powers, self.inverses)
 
-    def smallest(pairs: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(pairs) - WINDOW + 1, F.lit(1)))
-        # half of a hash, with its place in the lower bits, is enough to choose by
-        marked = F.transform(pairs, lambda x, i: F.shiftleft(x, 31).bitwiseOR(i.cast("long")))
-        minima = bound(marked, lambda m: F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice(m, i, WINDOW)))))
-        return F.transform(minima, lambda m: F.struct(F.get(pairs, place(m)).alias("hash"), place(m).alias("place")))
 
-    pairs = F.transform(lines, lambda x, i: F.xxhash64(x, F.get(lines, i + 1)))
-    return bound(F.slice(pairs, 1, F.greatest(F.size(lines) - 1, F.lit(1))), smallest)
+def _hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each text the upper halves of its line hashes, and its fingerprints with their places."""
+    splitter = Splitter()
+    for batch in batches:
+        for i in range(0, batch.num_rows, 1024):
+            part = batch.slice(i, 1024)
+            found = [splitter.lines(t) for t in part.column(1).cast(pa.binary()).to_pylist()]
+            prints, places = zip(*(x.fingerprints() for x in found))
+            lists = [[(x.hashes >> np.uint64(32)).astype(np.uint32).view(np.int32) for x in found], prints, [p.astype(np.int32) for p in places]]
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, lists)], names=["key", "lines", "prints", "places"])
 
 
 def matches(spark: SparkSession, df: DataFrame, key: str, text: str) -> DataFrame:
@@ -66,56 +92,64 @@ def matches(spark: SparkSession, df: DataFrame, key: str, text: str) -> DataFram
     first occurrence only, so one that a third of all texts share costs a row for each
     and no pairs of texts.
     """
-    usable = df.where((F.btrim(text, F.lit(" \t\r\n")) != "") & F.col(key).isNotNull())
-    hashed = usable.select(F.col(key).alias("key"), bound(_hashes(_lines(F.col(text))), lambda x: F.struct(x.alias("lines"), _fingerprints(x).alias("prints"))).alias("own"))
-    lines = stored(spark, hashed.select("key", F.transform("own.lines", _half).alias("lines"), F.size("own.lines").alias("size"), "own.prints"), "line_hashes")
-    prints = lines.select("key", "size", F.inline("prints"))
+    usable = df.where((F.btrim(text, F.lit(" \t\r\n")) != "") & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    schema = StructType([StructField("key", usable.schema["key"].dataType), StructField("lines", ArrayType(IntegerType())),
+                         StructField("prints", ArrayType(LongType())), StructField("places", ArrayType(IntegerType()))])
+    lines = stored(spark, usable.mapInArrow(_hash_lines, schema), "line_hashes")
+    zipped = F.inline(F.arrays_zip(F.col("prints").alias("hash"), F.col("places").alias("place")))
+    prints = lines.select("key", zipped).repartition("hash")  # dealt out once for both uses
     firsts = (prints.groupBy("hash").agg(F.min(F.struct("key", "place")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").select("hash", "first"))
     again = prints.join(firsts, "hash").where((F.col("key") != F.col("first.key")) | (F.col("place") != F.col("first.place")))
-    beside = again.select("key", "size", F.col("first.key").alias("held_key"), (F.col("first.place") - F.col("place")).alias("shift")).distinct()
+    beside = again.select("key", F.col("first.key").alias("held_key"), (F.col("first.place") - F.col("place")).alias("shift")).distinct()
     held = beside.join(lines.select(F.col("key").alias("held_key"), "lines"), "held_key")
-    # only the lines that lie beside the text's own
-    start = F.greatest("shift", F.lit(0))
-    part = F.slice("lines", start + 1, F.greatest(F.col("shift") + F.col("size") - start, F.lit(0)))
-    return held.groupBy("key").agg(F.collect_list(F.struct((start - F.col("shift")).alias("at"), part.alias("lines"))).alias("held"))
-
-
-def _runs(hashes: Column) -> Column:
-    """Stretches of lines, as first and last place, that stand in a row in one of the texts held beside them."""
-    def places(found: Column) -> Column:
-        return F.filter(found, lambda i: i.isNotNull())
+    return held.groupBy("key").agg(F.collect_list(F.struct("shift", "lines")).alias("held"))
 
-    def beside(held: Column) -> Column:
-        def stretches(same: Column) -> Column:
-            edge = lambda step: places(F.transform(same, lambda x, i: F.when(x & ~F.coalesce(F.get(same, i + step), F.lit(False)), i + held["at"])))
-            return F.zip_with(edge(-1), edge(1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-        return bound(F.transform(held["lines"], lambda x, i: x == _half(F.get(hashes, i + held["at"]))), stretches)
 
-    return F.flatten(F.transform(F.col("held_beside"), beside))
+def _runs(own: Lines, shift: int, other: np.ndarray, least_words: int) -> np.ndarray:
+    """First and last line of every stretch, of enough words, that also stands in a row in the other text, `shift` lines further on."""
+    at = max(0, -shift)
+    lines = (own.hashes[at:] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    other = other[at + shift:][:len(lines)]
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], lines[:len(other)] == other, [False]))))
+    runs = edges.reshape(-1, 2) + at - [0, 1]
+    return runs[own.words(runs[:, 0], runs[:, 1]) >= least_words]
 
 
 def remove_repeated_lines(spark: SparkSession, df: DataFrame, key: str, text: str, least_words: int = LEAST_WORDS) -> DataFrame:
     """The table with runs of `least_words` words or more, which an earlier text or place holds in a row, deleted.
 
     Every match of fingerprints is extended both ways as far as the two texts agree,
-    by 32 bits of each further line's hash.
-    The first occurrence stays, and so do rows: a text that is an exact copy becomes
-    empty. What remains of a text keeps its characters and order. Adds deleted_lines
-    (long). Rows with equal keys count as one text; rows without a key or text stay as
-    they are.
+    by 32 bits of each further line's hash. The first occurrence stays, and so do rows:
+    a text that is an exact copy becomes empty. What remains of a text keeps its
+    characters and order. Adds deleted_lines (long). Rows with equal keys count as one
+    text; rows without a key or text stay as they are.
     """
-    found = matches(spark, df, key, text).select(F.col("key").alias("held_key"), F.col("held").alias("held_beside"))
-
-    def cut(lines: Column) -> Column:
-        def rest(runs: Column) -> Column:
-            left = F.filter(lines, lambda x, i: ~F.exists(runs, lambda r: i.between(r["a"], r["b"])))
-            return F.struct(F.array_join(left, "").alias("text"), (F.size(lines) - F.size(left)).cast("long").alias("deleted"))
-
-        long = lambda r: F.aggregate(F.slice(lines, r["a"] + 1, r["b"] - r["a"] + 1), F.lit(0), lambda n, x: n + _words(x)) >= least_words
-        return bound(F.filter(bound(_hashes(lines), _runs), long), rest)
+    @F.arrow_udf(StructType([StructField("text", StringType()), StructField("deleted", LongType())]))
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        splitter = Splitter()
+        for texts, helds in batches:
+            left, deleted = [], []
+            for body, held in zip(texts.cast(pa.binary()), helds):
+                data, gone = body.as_py(), 0
+                if data is not None and held.is_valid:
+                    own, shifts, others = splitter.lines(data), *held.values.flatten()
+                    runs = [_runs(own, s, o.values.to_numpy(), least_words) for s, o in zip(shifts.to_pylist(), others)]
+                    marks = np.zeros(len(own.starts), np.int64)
+                    for run in runs:
+                        np.add.at(marks, run[:, 0], 1)
+                        np.add.at(marks, run[:, 1] + 1, -1)
+                    kept = marks.cumsum()[:-1] == 0
+                    gone = int(np.count_nonzero(~kept))
+                    if gone:
+                        data = np.frombuffer(data, np.uint8)[np.repeat(kept, np.diff(own.starts))].tobytes()
+                left.append(data)
+                deleted.append(gone)
+            yield pa.StructArray.from_arrays([pa.array(left, pa.binary()).cast(pa.string()), pa.array(deleted, pa.int64())], ["text", "deleted"])
 
+    found = matches(spark, df, key, text).select(F.col("key").alias("held_key"), F.col("held").alias("held_beside"))
     joined = df.join(found, F.col(key) == F.col("held_key"), "left")
-    edited = joined.withColumn("left_text", F.when(F.col("held_beside").isNotNull() & F.col(text).isNotNull(), bound(_lines(F.col(text)), cut)))
+    # texts without a match stay out of Python
+    edited = joined.withColumn("left_text", cut(F.when(F.col("held_beside").isNotNull(), F.col(text)), F.col("held_beside")))
     return (edited.withColumns({text: F.coalesce("left_text.text", text), "deleted_lines": F.coalesce("left_text.deleted", F.lit(0).cast("long"))})
             .drop("left_text", "held_key", "held_beside"))
