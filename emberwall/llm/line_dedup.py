@@ -15,8 +15,8 @@ from emberwall.sources.tables import stored
 #: Besides line feeds and sentences, words of so many bytes end a line. So a passage is cut
 #: alike wherever it stands, into lines of four or five words.
 ENDING_WORDS = (5, 8)
-#: Hashes of two lines, in a row, of which the smallest is a fingerprint.
-WINDOW = 4
+#: Hashes of three lines, in a row, of which the smallest is a fingerprint.
+WINDOW = 3
 #: Fewest words of a repeated run that is deleted.
 LEAST_WORDS = 20
 #: An odd number, whose powers weigh the bytes of a line; its inverse takes the weight of a line's place away again.
@@ -50,15 +50,16 @@ class Lines:
         return np.searchsorted(self.spaces, self.starts[b + 1]) - np.searchsorted(self.spaces, self.starts[a] + 1) + 1
 
     def fingerprints(self) -> tuple[np.ndarray, np.ndarray]:
-        """The smallest hash of two lines in every WINDOW of them in a row, and the first line's place.
+        """The smallest hash of three lines in every WINDOW of them in a row, and the first line's place.
 
-        So two texts that share WINDOW + 1 lines in a row share a fingerprint there.
+        So two texts that share WINDOW + 2 lines in a row share a fingerprint there. In
+        texts of one or two lines, each line stands by itself.
         """
-        pairs = self.hashes if len(self.hashes) < 2 else self.hashes[:-1] * np.uint64(3) + self.hashes[1:]
-        size = min(WINDOW, len(pairs))
-        windows = np.lib.stride_tricks.sliding_window_view(pairs, size)
+        own = self.hashes
+        threes = own if len(own) < 3 else own[:-2] * np.uint64(9) + own[1:-1] * np.uint64(3) + own[2:]
+        windows = np.lib.stride_tricks.sliding_window_view(threes, min(WINDOW, len(threes)))
         places = np.unique(np.arange(len(windows)) + windows.argmin(1))
-        return pairs[places].view(np.int64), places
+        return threes[places].view(np.int64), places
 
 
 class Splitter:
