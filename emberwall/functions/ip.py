@@ -313,21 +313,6 @@ def mask_hex_expr(hexkey: str, family: str, prefix_len: str) -> Column:
     )
 
 
-def mask_hex_literal(hexkey: Column, family_value: int, prefix_len: int) -> Column:
-    """Network part of a hex key for a fixed family and prefix length."""
-    width = 8 if family_value == 4 else 32
-    full, rem = divmod(prefix_len, 4)
-    parts = [F.substring(hexkey, 1, full)] if full else []
-    if rem:
-        mask = 15 - ((1 << (4 - rem)) - 1)
-        nibble = F.conv(F.substring(hexkey, full + 1, 1), 16, 10).cast("int").bitwiseAND(F.lit(mask))
-        parts.append(F.lower(F.conv(nibble.cast("string"), 10, 16)))
-    pad = width - full - (1 if rem else 0)
-    if pad:
-        parts.append(F.lit("0" * pad))
-    return F.concat(*parts) if len(parts) > 1 else parts[0]
-
-
 def first_ip_in_text(c) -> Column:
     """Leftmost valid IPv4 or IPv6 literal inside free text, NULL when there is none."""
     c = _col(c)

@@ -124,8 +124,3 @@ def fortigate_events(raw: DataFrame) -> DataFrame:
         rule_id_name(F.col("policyid"), F.col("policyname")).alias("rule_id_name"),
     ]
     return typed.select("*", *derived)
-
-
-def read_fortigate_events(spark, path: str) -> DataFrame:
-    """Typed FortiGate events from a raw log table stored as Parquet."""
-    return fortigate_events(spark.read.parquet(path))
