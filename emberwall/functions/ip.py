@@ -271,6 +271,13 @@ def internal_from_key(hexkey: Column, family: Column) -> Column:
     return F.when(family.isNotNull(), F.coalesce(in_cidrs(hexkey, family, cidrs), F.lit(False)))
 
 
+def direction_from_keys(src_hex: Column, src_family: Column, dst_hex: Column, dst_family: Column) -> Column:
+    """internal, outbound, inbound or external from the two endpoints; NULL unless both are addresses."""
+    src, dst = internal_from_key(src_hex, src_family), internal_from_key(dst_hex, dst_family)
+    return (F.when(src.isNull() | dst.isNull(), F.lit(None).cast("string"))
+            .when(src & dst, F.lit("internal")).when(src, F.lit("outbound")).when(dst, F.lit("inbound")).otherwise(F.lit("external")))
+
+
 def is_internal(c) -> Column:
     """True/False for valid addresses by the internal-network rule, NULL otherwise."""
     c = _col(c)

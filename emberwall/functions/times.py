@@ -15,6 +15,7 @@ DEFAULT_TZ = "-0500"
 
 DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIME_RE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+SLASHED_TIME_RE = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TZ_RE = r"^[+-][0-9]{4}$"
 MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 EDR_TIME_RE = r"^[0-9]{2}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}, [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -38,6 +39,12 @@ def edr_local_time(text: Column) -> Column:
     return F.when(text.rlike(EDR_TIME_RE), local_time_to_utc(date, F.substring(text, 14, 8), F.lit(None).cast("string")))
 
 
+def slashed_utc_time(text: Column) -> Column:
+    """'2026/02/03 13:56:12' in UTC as an instant; NULL for anything else."""
+    date = F.replace(F.substring(text, 1, 10), F.lit("/"), F.lit("-"))
+    return F.when(text.rlike(SLASHED_TIME_RE), local_time_to_utc(date, F.substring(text, 12, 8), F.lit("+0000")))
+
+
 def tz_defaulted(date: Column, time: Column, tz: Column, default_tz: str = DEFAULT_TZ) -> Column:
     """True when the zone was defaulted, NULL when the time itself is unusable."""
     return F.when(local_time_to_utc(date, time, tz, default_tz).isNotNull(), tz.isNull())

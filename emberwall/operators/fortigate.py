@@ -98,13 +98,7 @@ def fortigate_events(raw: DataFrame) -> DataFrame:
     src_int = ipf.internal_from_key(F.col("src_hex"), F.col("src_fam"))
     dst_int = ipf.internal_from_key(F.col("dst_hex"), F.col("dst_fam"))
     both = src_ok.isNotNull() & dst_ok.isNotNull()
-    direction = (
-        F.when(~both, F.lit(None).cast("string"))
-        .when(src_int & dst_int, F.lit("internal"))
-        .when(src_int, F.lit("outbound"))
-        .when(dst_int, F.lit("inbound"))
-        .otherwise(F.lit("external"))
-    )
+    direction = ipf.direction_from_keys(F.col("src_hex"), F.col("src_fam"), F.col("dst_hex"), F.col("dst_fam"))
     derived = [
         route.alias("route"),
         F.coalesce(dataset, F.lit(UNMATCHED)).alias("dataset"),

@@ -93,6 +93,43 @@ def host_inventory(spark: SparkSession, table_dir: str) -> DataFrame:
     return inventory(firewall.unionByName(panos).unionByName(agents))
 
 
+def incidents(alerts: DataFrame, seconds: int = HOUR) -> DataFrame:
+    """Runs of alerts about one private host in which each comes at most `seconds` after the one before.
+
+    Takes (product, host, at) rows. Alerts in the same span of `seconds` always belong
+    together, so they are first summed by host and span: however many alerts a host has,
+    only its spans are put in order.
+    """
+    width = seconds * 1_000_000
+    spans = alerts.where(F.col("host").isNotNull()).groupBy("host", F.floor(F.unix_micros("at") / width).alias("span")).agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("alerts"), F.collect_set("product").alias("products"))
+    private = ipf.add_ip_keys(spans, {"own": "host"}).where(ipf.in_cidrs(F.col("own_hex"), F.col("own_fam"), PRIVATE))
+    order = Window.partitionBy("host").orderBy("span")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    numbered = private.withColumn("starts", F.when(pause <= width, 0).otherwise(1)).withColumn("incident", F.sum("starts").over(order))
+    return numbered.groupBy("host", "incident").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("alerts").alias("alerts"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("products")))).alias("products")).drop("incident")
+
+
+def host_incidents(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Alerts of all products about the same internal host, joined into incidents; repeated lines count once."""
+    columns = ["product", "host", "raw", "received_at"]
+    firewall = events(spark, table_dir).where(F.col("route").isin("traffic", "utm") & (F.col("crscore") != ""))
+    firewall = firewall.select(F.lit("fortigate").alias("product"), F.col("source_text").alias("host"), "raw", "received_at")
+    panos = (panos_records(read_table(spark, table_dir, "panos_log")).where(F.col("log_type") == "THREAT")
+             .select(F.lit("panos").alias("product"), F.col("f").getItem(6).alias("host"), "raw", "received_at"))
+    fields, listener = F.col("parsed"), F.col("listener")
+    own = (F.when(listener == "cortex", get(fields, "src"))
+           .when((listener == "fortiedr") & (get(fields, "Message Type") == "Security Event"), get(fields, "Source IP"))
+           .when(listener.isin("fortiweb", "fortiappsec") & (get(fields, "type") == "attack"), get(fields, "dst")))
+    logs = read_table(spark, table_dir, "appliance_log").where(listener.isin("cortex", "fortiedr", "fortiweb", "fortiappsec"))
+    others = boundary(_parsed(logs), {"host": own}).select(listener.alias("product"), *columns[1:])
+    alerts = firewall.unionByName(panos).unionByName(others).where(F.col("host").isNotNull())
+    once = alerts.select("product", "host", F.col("received_at").alias("at"), F.sha2("raw", 256).alias("line")).distinct()
+    return incidents(once)
+
+
 def traffic_around(detections: DataFrame, traffic: DataFrame) -> DataFrame:
     """Add each detection's connections in the hour before and after it, and destinations that are new in the second.
 
