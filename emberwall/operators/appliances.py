@@ -24,6 +24,11 @@ _CEF_HEADER = rf"^CEF:(?:{_CEF_FIELD}\|){{7}}"
 # extension pairs lie between the spaces before a key of letters and digits; values may hold spaces.
 _CEF_NEXT = r"\s+(?=[A-Za-z0-9]+=)"
 
+# A JSON number with what stands before it since the last one; characters of the private use area mark it.
+_JSON_NUMBER = (r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+                r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?![0-9.eE+-])")
+_NUMBER_START, _NUMBER_END = "\ue000", "\ue001"
+
 
 def _unescape_cef(v: Column) -> Column:
     return F.regexp_replace(v, r"\\([\\=|])", "$1")
@@ -64,6 +69,25 @@ def cef_custom_labels(ext: Column) -> Column:
     return entries_to_map(F.array_compact(F.array(*entries)))
 
 
+def json_items(body: Column) -> Column:
+    """A JSON text read as the first of two items of an array, which any text after its first value would break.
+
+    Numbers are read as marked strings, because Spark's reader rewrites decimals.
+    """
+    marked = F.regexp_replace(body, _JSON_NUMBER, f'$1"{_NUMBER_START}$2{_NUMBER_END}"')
+    return F.from_json(F.concat(F.lit("["), marked, F.lit(', {"end of body": ""}]')), "array<map<string,string>>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def json_object(items: Column) -> Column:
+    """Top-level keys and values, from json_items, of a text that is exactly one JSON object, else NULL; numbers stay as written."""
+    whole = (F.size(items) == 2) & F.map_contains_key(items.getItem(1), "end of body")
+    # in nested values the quotes around a marked number are still there
+    value = lambda v: F.regexp_replace(v, f'"?{_NUMBER_START}|{_NUMBER_END}"?', "")
+    entries = F.transform(F.map_entries(items.getItem(0)), lambda e: F.struct(e["key"].alias("k"), value(e["value"]).alias("v")))
+    return F.when(whole, entries_to_map(entries))
+
+
 def appliance_fields(raw: DataFrame) -> DataFrame:
     """Add 'body' and the product's field map 'fields' (NULL map for invalid JSON bodies)."""
     lst = F.col("listener")
@@ -71,16 +95,14 @@ def appliance_fields(raw: DataFrame) -> DataFrame:
             .when(lst == "cortex", F.when(F.instr(F.col("raw"), "CEF:") > 0,
                                           F.substring(F.col("raw"), F.instr(F.col("raw"), "CEF:"), 1 << 30)))
             .otherwise(strip_priority(F.col("raw"))))
-    staged = raw.select("*", body.alias("body"))
     b = F.col("body")
-    json_ok = F.coalesce(b.rlike(r"^\s*\{.*\}\s*$"), F.lit(False))
-    json_map = F.when(json_ok, F.from_json(b, "map<string,string>"))
+    staged = raw.select("*", body.alias("body")).select("*", F.when(lst == "fortiweb", json_items(b)).alias("__json"))
     fields = (F.when(lst == "fortiadc", comma_kv(b))
               .when(lst == "fortiedr", semicolon_kv(b))
-              .when(lst == "fortiweb", json_map)
+              .when(lst == "fortiweb", json_object(F.col("__json")))
               .when(lst == "cortex", cef_parts(F.col("raw"))["extension"])
               .otherwise(space_kv(b)))
-    return staged.select("*", fields.alias("fields"))
+    return staged.select("*", fields.alias("fields")).drop("__json")
 
 
 def appliance_dataset(fields: Column, listener: Column) -> Column:

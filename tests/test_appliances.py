@@ -82,3 +82,16 @@ def test_panos_placeholder_shift_and_quotes(spark):
                                    "network_bytes", "dataset").collect()
     for r in rows:
         assert tuple(r) == ("TRAFFIC", "10.0.0.1", 443, "ipv6-icmp", 77, 1234, "panos.traffic")
+
+
+def test_json_bodies_are_exactly_one_object_with_numbers_as_written(spark):
+    """The bodies are made up, most of them deliberately broken."""
+    long = "1.50 and, 2 " * 20_000
+    good = {'{"a":1.50,"b":true,"c":"x 1.50, 2","d":[1.0,{"e":"2.50"}],"f":null,"g":1e5}':
+                {"a": "1.50", "b": "true", "c": "x 1.50, 2", "d": '[1.0,{"e":"2.50"}]', "f": None, "g": "1e5"},
+            ' {"a":12345678901234567890.10, "a" : -0.0} ': {"a": "-0.0"}, "{}": {}, '{"q\\"7":"\\"8\\""}': {'q"7': '"8"'},
+            '{"long":"' + long + '","n":' + "7" * 5000 + "}": {"long": long, "n": "7" * 5000}}
+    bad = ['{"a":1} {"b":2}', '{"a":1}} {}', '{"a":1}] {}', '{"a":01}', '{"a":1},{}', '{"a":1', '{"a":1.}', "{'a':1}", '{"a":NaN}', "[1]", "7", "", "null"]
+    rows = spark.createDataFrame([("<7>" + text, "fortiweb") for text in [*good, *bad]], "raw string, listener string")
+    got = {r.raw[3:]: r.fields for r in ap.appliance_fields(rows).collect()}
+    assert got == {**good, **dict.fromkeys(bad)}
