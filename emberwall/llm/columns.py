@@ -4,10 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """body(value) with the value computed once per row, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with as many underscores behind it as keep it apart from the table's own columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -122,7 +122,8 @@ def languages(spark: SparkSession, table_dir: str) -> mixing.Domains:
 
 
 def word_count(text: Column) -> Column:
-    return F.size(F.split(F.btrim(F.coalesce(text, F.lit(""))), "\\s+")).cast("double")
+    """Words between white space, as a double; null and empty texts have none."""
+    return F.size(F.filter(F.split(F.coalesce(text, F.lit("")), "\\s+"), lambda word: word != "")).cast("double")
 
 
 def mix_languages(spark: SparkSession, table_dir: str) -> DataFrame:

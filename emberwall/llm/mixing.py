@@ -22,8 +22,8 @@ GRAM, BITS = 3, 14
 STRETCH = 200
 #: Decimals of a membership; texts with the same one are fitted as one row.
 ROUNDED = 3
-#: A fit ends when every domain is this near its target, and fails after so many steps or when one changes nothing.
-NEAR, STEPS = 0.001, 60
+#: A fit ends when every domain is this near its target, and fails when so many steps in a row bring them no nearer.
+NEAR, PATIENCE = 0.001, 10
 
 
 @dataclass(frozen=True)
@@ -124,17 +124,18 @@ def fit_rates(spark: SparkSession, df: DataFrame, tokens: str, membership: str,
     aimed = want > 0
     total, inverse = have[aimed].sum(), np.linalg.pinv(gram[np.ix_(aimed, aimed)], hermitian=True)
     steps: list[list[float]] = []
-    off = np.inf
+    nearest, idle = np.inf, 0
     while True:
         if least >= 1:
             total = (have[aimed] / want[aimed]).max()
         missing = (want * total - have)[aimed]
-        before, off = off, np.abs(missing / (want[aimed] * total)).max()
+        off = np.abs(missing / (want[aimed] * total)).max()
         if off <= NEAR:
             return steps
-        if len(steps) == STEPS or abs(before - off) < NEAR / 1000:
+        nearest, idle = (off, 0) if off < nearest - NEAR / 1000 else (nearest, idle + 1)
+        if idle == PATIENCE:
             shares = dict(zip(np.array(names)[aimed].tolist(), (have[aimed] / have[aimed].sum()).round(4).tolist()))
-            raise ValueError(f"no rates found that give domains their weights; after {STEPS} steps their shares are {shares}")
+            raise ValueError(f"no rates found that give domains their weights; after {len(steps)} steps their shares are {shares}")
         step = np.zeros(len(names))
         step[aimed] = inverse @ missing
         steps.append(step.tolist())

@@ -155,7 +155,8 @@ def pack(spark: SparkSession, pieces: DataFrame, keys: list[str], length: str, c
     share a key or have none. A block is packed on several islands; after each round
     every island passes its best packings to the next, and the best of all wins. Only
     numbers and lengths are packed; the other columns are joined back by the number.
-    Lengths must lie between 1 and `capacity`. An empty table stays empty.
+    Lengths must lie between 1 and `capacity`. An empty table stays empty. Columns that
+    were called sequence_id or offset before are replaced.
     """
     numbered = stored(spark, pieces.withColumn("packed_number", F.monotonically_increasing_id()), "numbered_pieces")
     blocks = max(1, -(-numbered.count() // BLOCK))
@@ -198,4 +199,4 @@ def pack(spark: SparkSession, pieces: DataFrame, keys: list[str], length: str, c
     rows = dealt.join(placed, "block").select("block", F.explode(F.arrays_zip("items", "plan", "offsets")).alias("row"))
     places = rows.select(F.col("row.items.number").alias("packed_number"), (F.shiftleft("block", 32) + F.col("row.plan")).alias("sequence_id"),
                          F.col("row.offsets").alias("offset"))
-    return numbered.join(places, "packed_number").drop("packed_number")
+    return numbered.drop("sequence_id", "offset").join(places, "packed_number").drop("packed_number")

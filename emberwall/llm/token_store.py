@@ -134,7 +134,7 @@ def write_store(spark: SparkSession, df: DataFrame, key: str, text: str, tokeniz
     Files go under the shared folder, which needs a file system that pyarrow
     opens. A task writes each of its files under a new name and reports it when
     done, so files of a lost or repeated task are in no manifest. Null texts count
-    as empty; rows without a key are stored under the smallest long.
+    as empty; rows without a key are stored under the smallest long, and read back as null.
     """
     folder = run_dir(spark, "token_store")
 
@@ -191,4 +191,7 @@ def read_store(manifest: DataFrame) -> DataFrame:
                         pa.array(keys[i:i + 1024]), pa.array(start + starts[part]), pa.array(starts[part + 1] - starts[part]),
                         pa.array([file.ids(d) for d in part.tolist()], pa.binary())], names=["key", "start", "n_tokens", "ids"])
 
-    return placed.repartition("file").mapInArrow(read, "key long, start long, n_tokens long, ids binary")
+    # a given number of tasks, or Spark would join these few rows into one
+    spread = placed.repartitionByRange(max(1, manifest.count()), "start")
+    documents = spread.mapInArrow(read, "key long, start long, n_tokens long, ids binary")
+    return documents.withColumn("key", F.nullif("key", F.lit(NO_KEY)))

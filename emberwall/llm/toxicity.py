@@ -21,8 +21,6 @@ from emberwall.sources.tables import stored
 SIZES = (4, 5, 6)
 #: Most labelled texts that a model is fitted on; they are picked by the hash of their key.
 SAMPLE = 12_000
-#: Most n-grams in a model, the most telling first.
-FEATURES = 4096
 #: Standard errors by which a log-count ratio must differ from 0 to count as more than chance.
 TELLING = 3.0
 #: Bits of the table that rules most n-grams out before the exact search.
@@ -60,7 +58,7 @@ def _sieve(grams: np.ndarray) -> np.ndarray:
 
 
 def _ratios(sample: DataFrame) -> list[tuple[int, float]]:
-    """(code, log-count ratio) of the most telling n-grams: how much likelier a labelled text contains them."""
+    """(code, log-count ratio) of the telling n-grams: how much likelier a labelled text contains them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
@@ -76,8 +74,7 @@ def _ratios(sample: DataFrame) -> list[tuple[int, float]]:
     counts = sample.mapInArrow(count, "gram long, ones long, zeros long").groupBy("gram").agg(F.sum("ones").alias("ones"), F.sum("zeros").alias("zeros"))
     ratio = F.log((F.col("ones") + 1) / (ones + 2)) - F.log((F.col("zeros") + 1) / (rows - ones + 2))
     error = F.sqrt(1 / (F.col("ones") + 1) + 1 / (F.col("zeros") + 1))
-    best = (counts.select("gram", ratio.alias("ratio"), F.abs(ratio / error).alias("telling")).where(F.col("telling") >= TELLING)
-            .orderBy(F.desc("telling"), "gram").limit(FEATURES))
+    best = counts.select("gram", ratio.alias("ratio")).where(F.abs(ratio / error) >= TELLING)  # of SAMPLE texts
     return [(r["gram"], r["ratio"]) for r in best.collect()]
 
 
