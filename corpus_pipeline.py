@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberwall.llm import jobs, line_dedup, mixing, packing, simhash, toxicity
+from emberwall.llm.columns import free_name
 from emberwall.sources.tables import read_table, stored
 
 #: Words that a worker remembers: fewer than in a job of its own, as workers also hold what earlier stages left.
@@ -17,9 +18,10 @@ REMEMBERED = 120_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Documents whose toxicity score, learned from the labelled ones, is under one half."""
-    scored = toxicity.add_scores(docs, "text", jobs.toxicity_model(spark, table_dir), "toxicity_score")
-    return scored.where(F.col("toxicity_score") < 0.5).select(docs.columns)
+    """Documents whose toxicity score, learned from the labelled ones, is under one half; one without text gets the score of no words."""
+    score = free_name(docs, "toxicity_score")
+    scored = toxicity.add_scores(docs, "text", jobs.toxicity_model(spark, table_dir), score)
+    return scored.where(F.col(score) < 0.5).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -30,20 +32,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, table_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest doc_id."""
+    """Of each group of near copies the document with the smallest doc_id; rows that share this doc_id all stay."""
     groups = simhash.near_duplicates(spark, docs, "doc_id", "text")
     gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """All documents, those in rarer languages repeated until every language has its weight."""
+    """All documents, those in rarer languages repeated until every language has its weight; one without text stays as it is or repeats."""
     known = jobs.languages(spark, table_dir)
-    judged = mixing.add_membership(docs.withColumn("word_count", jobs.word_count(F.col("text"))), "text", known)
-    sums = stored(spark, judged.select("word_count", "membership"), "membership")
-    steps = mixing.fit_rates(spark, sums, "word_count", "membership", known.names, jobs.LANGUAGE_WEIGHTS, least=1.0)
-    taken = judged.withColumn("rate", mixing.rate(steps, 1.0)).withColumn("copies", mixing.copies("doc_id", "rate"))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    words, membership, rate, copy = [free_name(docs, name) for name in ("word_count", "membership", "rate", "copy")]
+    judged = mixing.add_membership(docs.withColumn(words, jobs.word_count(F.col("text"))), "text", known, membership)
+    steps = mixing.fit_rates(spark, stored(spark, judged.select(words, membership), "membership"), words, membership, known.names,
+                             jobs.LANGUAGE_WEIGHTS, least=1.0)
+    taken = judged.withColumn(rate, mixing.rate(steps, 1.0, membership))
+    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), mixing.copies("doc_id", rate)))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
