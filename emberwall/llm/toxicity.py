@@ -101,8 +101,10 @@ def fit(spark: SparkSession, texts: DataFrame, labels: DataFrame, key: str, text
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_present(t, grams, sieve).astype(str).tolist() for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), batch.column(1)], names=["grams", "label"])
+            for i in range(0, batch.num_rows, 64):  # a text may hold thousands of them
+                part = batch.slice(i, 64)
+                found = [_present(t, grams, sieve).astype(str).tolist() for t in part.column(0).to_pylist()]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), part.column(1)], names=["grams", "label"])
 
     seen = stored(spark, sample.mapInArrow(look, "grams array<string>, label int"), "toxicity_features")
     counted = CountVectorizerModel.from_vocabulary([str(i) for i in range(len(grams))], inputCol="grams", outputCol="present").transform(seen)

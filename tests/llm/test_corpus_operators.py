@@ -12,6 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from emberwall.llm.columns import free_name
+from emberwall.llm.jobs import word_count
 from emberwall.llm import (chat, hash_tree, host_rules, line_dedup, mixing, packing, permutation_index, simhash, token_store,
                            toxicity)
 
@@ -161,6 +163,19 @@ def test_token_files_give_every_document_back(spark):
     assert found.tolist() == [-1, -1]
 
 
+def test_missing_keys_clashing_columns_and_empty_texts(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = spark.createDataFrame([(None, "a b"), (3, None), (1, "c")], "doc_id long, text string")
+    read = token_store.read_store(token_store.write_store(spark, docs, "doc_id", "text", file, 2)).orderBy("start").collect()
+    assert [r.key for r in read] == [None, 1, 3]
+    pieces = spark.createDataFrame([(1, 5, "x"), (2, 6, "y")], "doc_id long, length long, `offset` string")
+    packed = packing.pack(spark, pieces, ["doc_id"], "length", 16)
+    assert packed.columns.count("offset") == 1 and sorted(r.offset + r.length for r in packed.collect())[-1] == 11
+    texts = spark.createDataFrame([(t,) for t in ("", None, " ", " a\tb ")], "text string")
+    assert [r[0] for r in texts.select(word_count(F.col("text"))).collect()] == [0, 0, 0, 2]
+    assert free_name(docs, "rate") == "rate" and free_name(docs.withColumn("Rate", F.lit(1)), "rate") == "rate_"
+
+
 def test_mixing_meets_its_targets(spark):
     words = {"a": ["alo", "bela", "cara"], "b": ["xuq", "zuk", "wuz"]}  # two made-up languages
     rows = [(i, " ".join(RNG.choice(words["ab"[i % 5 == 0]]) for _ in range(200)), "ab"[i % 5 == 0]) for i in range(500)]
