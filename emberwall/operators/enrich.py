@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberwall.functions import ip as ipf
-from emberwall.functions.kv import split_list
+from emberwall.functions.kv import SPACE_PAIR, split_list
 
 # UTM subtype -> event category.
 UTM_CATEGORY = {
@@ -100,7 +100,7 @@ def stream_id(ev: DataFrame) -> Column:
 def reject_tags(ev: DataFrame) -> DataFrame:
     """tags[] of parse failures ('_envelope_failure', '_kv_failure', '_time_failure') and '_tz_defaulted'."""
     env_fail = F.col("priority").isNull()
-    kv_fail = F.size(F.col("fields")) == 0
+    kv_fail = ~F.coalesce(F.col("message"), F.lit("")).rlike(SPACE_PAIR)
     time_fail = F.col("event_time").isNull()
     tags = F.array_compact(F.array(
         F.when(env_fail, F.lit("_envelope_failure")),

@@ -54,6 +54,17 @@ def test_quotes_repeats_and_truncation(spark):
     assert rows[3].fields == {}
 
 
+def test_typed_fields_agree_with_the_field_map(spark):
+    # made up for the test: text between pairs, and characters that mean something to JSON or in a pattern
+    values = ['a"b', "it's", "back\\slash", "\\u0027", "$1", "{x:1,}", '"two words"glued=1', '"', '""', "", "é=ü", '"open to the end']
+    lines = [f"<189>\x0b noise ==  \x0b action={v}\x0bx y=1 user=u{i}\tuser='{i}" for i, v in enumerate(values)]
+    rows = fortigate_events(raw_frame(spark, lines)).select("fields", "action", "user", "raw").collect()
+    assert len(rows) == len(values)
+    for row in rows:
+        assert (row.action, row.user) == (row.fields.get("action"), row.fields.get("user"))
+    assert {r.action for r in rows} >= {'a"b', "it's", "back\\slash", "\\u0027", "$1", "{x:1,}", "two words", "", "é=ü"}
+
+
 def test_event_time_default_zone_and_calendar(spark):
     from emberwall.functions.times import local_calendar
 
