@@ -35,6 +35,18 @@ def test_a_new_raw_file_is_the_only_one_parsed(spark):
     assert feed.feed_id(feed.landed_files(spark, raw)) == feed_id
 
 
+def test_stored_events_hold_no_second_copy_of_the_line(spark):
+    stored = fortigate_fields.stored_columns(raw_frame(spark, ["type=event"]))
+    assert "raw" in stored.columns and not {"pairs", "fields", "message"} & set(stored.columns)
+
+
+def test_large_files_are_dealt_to_more_tasks_than_cores():
+    landed = lambda count, size: [(0, f"part-{n}", size) for n in range(count)]
+    assert fortigate_fields.parsing_tasks(landed(1, 1000), 4) == 4
+    assert fortigate_fields.parsing_tasks(landed(2, 1 << 30), 4) == 64
+    assert fortigate_fields.parsing_tasks(landed(4, 1 << 30), 4) is None
+
+
 def test_time_ranges_and_routes_skip_partitions(spark, small_dir):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = exploration.event_selection(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
