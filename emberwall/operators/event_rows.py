@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emberwall.functions.kv import get
 from emberwall.functions.times import epoch_seconds_text, local_time_to_utc, slashed_utc_time
 from emberwall.operators.appliances import appliance_dataset, appliance_fields
+from emberwall.operators.fortigate import fortigate_labels
 from emberwall.operators.panos import layout_field, panos_records
 
 # Times in front of EDR messages and of endpoint alerts, like '2026-02-02T08:26:49Z' and 'Feb 02 2026 01:17:13'.
@@ -15,9 +16,8 @@ _ISO_HEADER = r"^<[0-9]{1,3}>1 (\S+) "
 _ALERT_HEADER = r"^<[0-9]{1,3}>([A-Z][a-z]{2} [0-9]{2} [0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}) "
 
 
-def fortigate_rows(events: DataFrame) -> DataFrame:
-    """Takes typed FortiGate events."""
-    return events.select(F.lit("fortigate").alias("product"), "dataset", "raw", "received_at", "event_time")
+def fortigate_rows(raw: DataFrame) -> DataFrame:
+    return fortigate_labels(raw).select(F.lit("fortigate").alias("product"), "dataset", "raw", "received_at", "event_time")
 
 
 def panos_rows(raw: DataFrame) -> DataFrame:

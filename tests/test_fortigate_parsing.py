@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emberwall.functions import ip as ipf
 from emberwall.functions.flow import community_id
-from emberwall.operators import enrich
+from emberwall.operators import enrich, event_rows
 from emberwall.operators.fortigate import fortigate_events
 
 GOLDEN = ('<189>1 2024-01-01T05:00:07Z fw-1 - - - - logid="0000000013" type="traffic" subtype="forward" vd="root" '
@@ -171,3 +171,10 @@ def test_community_id_needs_ports_for_tcp(spark):
 def test_first_ip_in_text(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(ipf.first_ip_in_text(F.col("t")).alias("ip")).first().ip == expected
+
+
+def test_event_rows_need_only_raw_lines(spark):
+    # made-up lines: with a type but no subtype, and without pairs
+    raw = raw_frame(spark, [GOLDEN, GOLDEN.replace("tz=", 'date=2024-01-01 time=00:00:07 tz='), '<189>type="traffic" srcip=10.1.2.3', "no pairs"])
+    columns = ["dataset", "raw", "received_at", "event_time"]
+    assert event_rows.fortigate_rows(raw).select(columns).collect() == fortigate_events(raw).select(columns).collect()
