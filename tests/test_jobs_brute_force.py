@@ -266,6 +266,13 @@ def test_traffic_metrics(spark, table_dir):
         assert got[key].failed_share == pytest.approx(sum(r.action in behaviour.FAILED_ACTIONS for r in rows) / len(rows))
 
 
+def test_pairs_have_one_destination_without_a_sketch(spark, small_dir):
+    metrics = behaviour.traffic_metrics(spark, small_dir)
+    plan = metrics._jdf.queryExecution().analyzed().toString().splitlines()
+    assert sorted("hll_sketch_agg" in line for line in plan if "Aggregate [scope" in line) == [False, True]
+    assert {r.destinations for r in metrics.where("scope = 'pair'").select("destinations").distinct().collect()} == {1}
+
+
 def test_blast_radius(spark, table_dir):
     ev = fortigate_fields.events(spark, table_dir).where("event_time is not null").collect()
     since = {}
