@@ -71,3 +71,17 @@ def test_ndjson_export_omits_excluded_and_null_fields(spark):
     lines = [json.loads(line) for p in os.listdir(folder) if p.endswith(".json")
              for line in open(os.path.join(folder, p)) if line.strip()]
     assert lines == [{"url_domain": "h", "url_path": "/p"}]
+
+
+def test_a_report_of_few_columns_keeps_only_these(spark, tmp_path):
+    """Until the whole event table holds all files, a narrower one serves a report, with the same values."""
+    line = '<189>Feb 02 08:00:00 fw date=2026-02-02 time=08:00:00 tz="+0000" type="traffic" subtype="forward" srcip=10.0.0.{} dstip=2001:db8::1 dstport=22'
+    lines = [line.format(i) for i in range(5)] + ["no fields", None]  # made up for the test
+    raw_frame(spark, lines).coalesce(1).write.parquet(str(tmp_path / "fgt_log.parquet"))
+    columns = ["route", "srcip", "dst_fam", "dstport_n", "event_time"]
+    narrow = fortigate_fields.events(spark, str(tmp_path), columns)
+    kept = os.path.dirname(narrow.inputFiles()[0].split("/route=")[0].removeprefix("file:"))
+    assert set(spark.read.parquet(f"{kept}/events").columns) == {*columns, "event_date"}
+    whole = fortigate_fields.events(spark, str(tmp_path)).select(*columns)
+    assert narrow.count() == 7 and narrow.exceptAll(whole).isEmpty() and whole.exceptAll(narrow).isEmpty()
+    assert not set(fortigate_fields.events(spark, str(tmp_path), columns).inputFiles()) & set(narrow.inputFiles())
